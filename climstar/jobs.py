@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climstar.plans import cleaning, reports, star
+from climstar.operators import series as series_ops
+from climstar.plans import cleaning, climate, feed_audit, geo, normalize, reports, star
 from climstar.sources.tables import Sources
 
 
@@ -154,3 +155,185 @@ def decade_means_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_rank_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.country_rank_by_decade(clean_country_readings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- city series analyses
+
+def _series(spark: SparkSession, tables_dir: str):
+    src = Sources(spark, tables_dir)
+    return series_ops.latest_city_series(src.city_temps, src.city_sites), src
+
+
+def latest_city_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current table: latest usable revision per known city and month."""
+    return _series(spark, tables_dir)[0].select("city_id", "dt", "avg_temp", "avg_temp_unc", "row_index")
+
+
+def city_monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.monthly_climatology(_series(spark, tables_dir)[0])
+
+
+def city_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.anomalies(_series(spark, tables_dir)[0])
+
+
+def warming_trend_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.warming_trend_by_city(_series(spark, tables_dir)[0])
+
+
+def trend_forecast_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.trend_forecast_by_city(_series(spark, tables_dir)[0])
+
+
+def extreme_months_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.extreme_months_by_city(_series(spark, tables_dir)[0])
+
+
+def rolling_annual_mean_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.rolling_annual_mean_by_city(_series(spark, tables_dir)[0])
+
+
+def record_highs_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.record_highs_by_year(_series(spark, tables_dir)[0])
+
+
+def global_monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.global_monthly_anomalies(clean_global_readings(spark, tables_dir))
+
+
+def seasonal_amplitude_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.seasonal_amplitude_by_city(_series(spark, tables_dir)[0])
+
+
+def warmest_city_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series, src = _series(spark, tables_dir)
+    return climate.warmest_city_per_country(series, src.city_sites)
+
+
+def city_country_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series, src = _series(spark, tables_dir)
+    return climate.city_country_gap(series, src.city_sites, src.country_temps)
+
+
+def latitude_band_decade_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series, src = _series(spark, tables_dir)
+    return climate.latitude_band_decade_means(series, src.city_sites)
+
+
+def uncertainty_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.uncertainty_by_decade(_series(spark, tables_dir)[0])
+
+
+def city_global_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series, src = _series(spark, tables_dir)
+    return climate.city_global_correlation(series, cleaning.clean_global_readings(src.global_temps))
+
+
+def heat_runs_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.heat_runs_by_city(_series(spark, tables_dir)[0])
+
+
+def seasonal_model_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.seasonal_model_by_city(_series(spark, tables_dir)[0])
+
+
+def gap_fill_from_country_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series, src = _series(spark, tables_dir)
+    return climate.gap_fill_from_country_model(series, src.city_sites, src.country_temps)
+
+
+def outlier_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.outlier_readings(_series(spark, tables_dir)[0])
+
+
+def approx_city_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.approx_city_quantiles(_series(spark, tables_dir)[0])
+
+
+def approx_global_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.approx_global_percentiles(_series(spark, tables_dir)[0])
+
+
+def approx_reporting_cities_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.approx_reporting_cities_by_year(Sources(spark, tables_dir).city_temps)
+
+
+# ---------------------------------------------------------------- feed audits
+
+def dedupe_landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.dedupe_landed_readings(Sources(spark, tables_dir).city_temps)
+
+
+def watermark_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.watermark_history(Sources(spark, tables_dir).city_temps)
+
+
+def batch_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = Sources(spark, tables_dir)
+    return feed_audit.batch_quality_summary(src.city_temps, src.city_sites)
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.late_arrivals_report(Sources(spark, tables_dir).city_temps)
+
+
+def revised_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.revised_readings(Sources(spark, tables_dir).city_temps)
+
+
+def orphan_city_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = Sources(spark, tables_dir)
+    return feed_audit.orphan_city_readings(src.city_temps, src.city_sites)
+
+
+def city_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = Sources(spark, tables_dir)
+    return feed_audit.city_coverage_report(src.city_temps, src.city_sites)
+
+
+def missing_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.missing_month_gaps(Sources(spark, tables_dir).city_temps)
+
+
+def country_name_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = Sources(spark, tables_dir)
+    return feed_audit.country_name_reconciliation(src.city_sites, src.country_temps, src.country_names)
+
+
+def coordinate_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.coordinate_faults(Sources(spark, tables_dir).city_sites)
+
+
+def city_name_ambiguity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.city_name_ambiguity(Sources(spark, tables_dir).city_sites)
+
+
+# ---------------------------------------------------------------- raw city file
+
+def validate_city_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of the raw city file: line_no, field, bad_value."""
+    return normalize.quarantine(Sources(spark, tables_dir).city_obs)
+
+
+def normalize_city_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indexed readings of the valid lines with their city's attributes."""
+    return normalize.normalize_city_file(Sources(spark, tables_dir).city_obs)[0]
+
+
+def city_coordinate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.coordinate_history(Sources(spark, tables_dir).city_obs)
+
+
+# ---------------------------------------------------------------- geography
+
+def nearest_city_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo.nearest_city_pairs(Sources(spark, tables_dir).city_sites, 100.0)
+
+
+def city_neighbour_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo.city_neighbour_components(Sources(spark, tables_dir).city_sites, 300.0)
+
+
+def neighbour_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series, src = _series(spark, tables_dir)
+    return geo.neighbour_gap_fill(series, src.city_sites, 300.0)
