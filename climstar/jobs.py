@@ -8,10 +8,14 @@ session's ``spark.checkpoint.dir`` in a folder of their own.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from climstar.operators import series as series_ops
-from climstar.plans import cleaning, climate, feed_audit, geo, normalize, reports, star
+from climstar.plans import (cleaning, climate, feed_audit, geo, incremental, normalize, reports,
+                            star, warehouse)
+from climstar.session import fresh_work_dir
 from climstar.sources.tables import Sources
 
 
@@ -337,3 +341,82 @@ def city_neighbour_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def neighbour_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     series, src = _series(spark, tables_dir)
     return geo.neighbour_gap_fill(series, src.city_sites, 300.0)
+
+
+# ---------------------------------------------------------------- incremental runs and warehouse
+
+def _run_time(spark: SparkSession):
+    """One wall-clock stamp per job run (UTC, no zone)."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def snapshot_city_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the whole city snapshot, replacing the landed copy; return it."""
+    target = f"{fresh_work_dir(spark, 'snapshot_city_sites')}/city_sites"
+    Sources(spark, tables_dir).city_sites.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _extract(spark: SparkSession, batch: DataFrame, purpose: str, cursor: str,
+             time_cursor: bool = False) -> DataFrame:
+    area = incremental.LandingArea(spark, fresh_work_dir(spark, purpose), cursor, time_cursor)
+    bid, _ = area.land(batch)
+    return spark.read.parquet(f"{area.data_path}/batch_id={bid}")
+
+
+def extract_city_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First extraction of the city feed (no mark) into a fresh landing area."""
+    src = Sources(spark, tables_dir).city_temps
+    batch = incremental.extract_after_key(src, "row_index", None, _run_time(spark))
+    return _extract(spark, batch, "extract_city_readings", "row_index")
+
+
+def extract_country_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First extraction of the country feed (no mark) into a fresh landing area."""
+    src = Sources(spark, tables_dir).country_temps
+    batch = incremental.extract_after_key(src, "row_index", None, _run_time(spark))
+    return _extract(spark, batch, "extract_country_readings", "row_index")
+
+
+def extract_global_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First extraction of the global feed (no date mark) into a fresh landing area."""
+    src = Sources(spark, tables_dir).global_temps
+    batch = incremental.extract_after_date(src, None, _run_time(spark))
+    return _extract(spark, batch, "extract_global_readings", "dt", time_cursor=True)
+
+
+def clean_feed_by_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.clean_feed_by_batches(Sources(spark, tables_dir).city_temps)
+
+
+def country_key_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = Sources(spark, tables_dir)
+    store = incremental.KeyStore(spark, fresh_work_dir(spark, "country_keys"), ["country"], "country_id")
+    return incremental.country_key_resume(src.city_sites, src.country_temps, store)
+
+
+def _source_tables(spark: SparkSession, tables_dir: str) -> warehouse.SourceTables:
+    src = Sources(spark, tables_dir)
+    return warehouse.SourceTables(src.city_sites, src.city_temps, src.country_temps,
+                                  src.global_temps, src.country_names)
+
+
+def load_warehouse_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the full-load fact to a new, empty warehouse with identity keys."""
+    wh = warehouse.Warehouse(spark, f"{fresh_work_dir(spark, 'warehouse')}/warehouse")
+    return warehouse.load_warehouse_fact(StarInputs(spark, tables_dir).fact(), wh, 0)
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental run into a new warehouse; returns the stored fact."""
+    root = fresh_work_dir(spark, "refresh")
+    warehouse.refresh_warehouse(spark, _source_tables(spark, tables_dir), root)
+    wh = warehouse.Warehouse(spark, f"{root}/warehouse")
+    return wh.read("temperature_fact").drop("load_id")
+
+
+def resume_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop a refresh after each step in turn, restart it, and compare the
+    final warehouse with an uninterrupted run: table, step, rows, matches."""
+    return warehouse.verify_resume(spark, _source_tables(spark, tables_dir),
+                                   fresh_work_dir(spark, "resume"))
