@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from climstar.operators import series as series_ops
-from climstar.plans import (cleaning, climate, feed_audit, geo, incremental, normalize, reports,
+from climstar.plans import (cleaning, climate, feed_audit, geo, incremental, models, normalize, reports,
                             star, warehouse)
 from climstar.session import fresh_work_dir
 from climstar.sources.tables import Sources
@@ -420,3 +420,19 @@ def resume_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     final warehouse with an uninterrupted run: table, step, rows, matches."""
     return warehouse.verify_resume(spark, _source_tables(spark, tables_dir),
                                    fresh_work_dir(spark, "resume"))
+
+
+# ---------------------------------------------------------------- models
+
+def climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.climate_clusters(_series(spark, tables_dir)[0])
+
+
+def warming_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.warming_changepoints(_series(spark, tables_dir)[0])
+
+
+def multivariate_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    series, src = _series(spark, tables_dir)
+    return models.anomaly_model(series, src.city_sites, src.country_temps,
+                                cleaning.clean_global_readings(src.global_temps))

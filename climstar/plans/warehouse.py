@@ -256,15 +256,24 @@ def refresh_warehouse(spark: SparkSession, sources: SourceTables, root: str,
 
 
 def warehouse_summary(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
-    """table, rows, checksum of each warehouse table (order-independent)."""
+    """table, rows, checksum of each warehouse table (order-independent).
+
+    Identity keys may be given in any order, so the fact's checksum covers
+    its other columns plus the range and count of distinct temp_id values.
+    """
     wh = Warehouse(spark, f"{root.rstrip('/')}/warehouse", database)
     wh.declare()
     parts = []
     for name, cols in WAREHOUSE_TABLES.items():
-        df = wh.read(name).select(*[c for c, _ in cols])
-        digest = F.xxhash64(*[F.col(c) for c, _ in cols])
+        names = [c for c, _ in cols if c != "temp_id"]
+        df = wh.read(name)
+        digest = F.sum(F.xxhash64(*[F.col(c) for c in names]).cast("decimal(38,0)")).cast("string")
+        if name == "temperature_fact":
+            digest = F.concat_ws("|", digest, F.min("temp_id").cast("string"),
+                                 F.max("temp_id").cast("string"),
+                                 F.countDistinct("temp_id").cast("string"))
         parts.append(df.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"),
-                            F.sum(digest.cast("decimal(38,0)")).cast("string").alias("checksum")))
+                            digest.alias("checksum")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
