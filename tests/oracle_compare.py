@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("city_obs", "city_sites", "city_temps", "country_temps", "global_temps", "country_names")
@@ -15,46 +16,54 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
+class Result:
+    """Column names and rows (plain Python values) of a DuckDB statement."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = columns
+        self.rows = rows
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+
+def duckdb_frame(sql: str, tables_dir: str) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Result(cols, cur.fetchall())
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if v is None or v is pd.NaT:
         return ("0null",)
+    if isinstance(v, bool):
+        return ("5val", v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("1nan",)
         return ("2num", v)
-    if isinstance(v, (int,)) and not isinstance(v, bool):
+    if isinstance(v, int):
         return ("2num", float(v))
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return ("3ts", v.to_pydatetime().replace(tzinfo=None))
+    if isinstance(v, (list, tuple)):
+        return ("4list", tuple(_norm(x) for x in v))
     if hasattr(v, "isoformat") and not isinstance(v, str):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ("3ts", ts.to_pydatetime())
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        return ("4list", tuple(_norm(x) for x in list(v)))
+    if v is pd.NA:
+        return ("0null",)
     return ("5val", v)
 
 
-def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist")
-                                        and pd.isna(x) and not isinstance(x, float)) else x)
-                         for x in rec))
-    return sorted(out, key=lambda r: repr([(k[0], k[1] if len(k) > 1 else None) for k in r]))
-
-
 def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if a[0] != b[0]:
         return False
@@ -76,17 +85,18 @@ def _key(row):
     return parts
 
 
-def compare(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-9) -> list[str]:
+def compare(spark_df, expected: Result, rel: float = 1e-9, abs_: float = 1e-9) -> list[str]:
     """Problems found (empty when the results agree as multisets of rows)."""
-    got = spark_df.toPandas()
     cols = list(expected.columns)
-    if list(got.columns) != cols:
-        return [f"columns differ: {list(got.columns)} vs {cols}"]
+    if list(spark_df.columns) != cols:
+        return [f"columns differ: {list(spark_df.columns)} vs {cols}"]
+    got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
+    exp = [tuple(_norm(x) for x in r) for r in expected.rows]
     problems = []
-    if len(got) != len(expected):
-        problems.append(f"row count {len(got)} vs {len(expected)}")
-    g = sorted(_rows(got, cols), key=_key)
-    e = sorted(_rows(expected, cols), key=_key)
+    if len(got) != len(exp):
+        problems.append(f"row count {len(got)} vs {len(exp)}")
+    g = sorted(got, key=_key)
+    e = sorted(exp, key=_key)
     for i, (x, y) in enumerate(zip(g, e)):
         if not all(_close(a, b, rel, abs_) for a, b in zip(x, y)):
             problems.append(f"row {i}: spark {x} vs duckdb {y}")
