@@ -24,35 +24,42 @@ def known_cities(readings: DataFrame, sites: DataFrame, key: str = "city_id") ->
 def latest_city_series(city_temps: DataFrame, city_sites: DataFrame) -> DataFrame:
     """One row per (city_id, dt): the latest usable revision of a known city.
 
+    The highest row_index wins; when one row_index was landed more than once
+    with different values, its earliest landing wins (a repeated landing never
+    replaces what was stored).
     Columns: city_id, dt, avg_temp, avg_temp_unc, row_index.
     """
     usable = city_temps.where(F.col("city_id").isNotNull() & is_usable("avg_temp"))
     usable = known_cities(usable, city_sites)
+    order = F.struct(F.col("row_index"), -F.unix_micros(F.col("ingested_at")))
     latest = (usable.groupBy("city_id", "dt")
-              .agg(F.max_by(F.struct("row_index", "avg_temp", "avg_temp_unc"),
-                            F.col("row_index")).alias("w")))
+              .agg(F.max_by(F.struct("row_index", "avg_temp", "avg_temp_unc"), order).alias("w")))
     return latest.select("city_id", "dt", "w.avg_temp", "w.avg_temp_unc", "w.row_index")
 
 
-def latest_by_key(rows: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
-    """For each key, the values of the row with the highest ``order``."""
+def latest_by_key(rows: DataFrame, keys: list[str], order: str, cols: list[str],
+                  tie_break: str | None = None) -> DataFrame:
+    """For each key, the values of the row with the highest ``order`` (on ties,
+    the lowest ``tie_break``)."""
+    rank = F.col(order) if tie_break is None else F.struct(F.col(order), -F.col(tie_break))
     return (rows.groupBy(*keys)
-            .agg(F.max_by(F.struct(order, *cols), F.col(order)).alias("w"))
+            .agg(F.max_by(F.struct(order, *cols), rank).alias("w"))
             .select(*keys, *[F.col(f"w.{c}").alias(c) for c in cols], F.col(f"w.{order}").alias(order)))
 
 
 def first_landing(feed: DataFrame, key: str = "row_index", time_col: str = "ingested_at") -> DataFrame:
-    """Collapse repeated landings: one row per source row with the earliest
-    landing time.  Copies of a source row carry equal values, so any copy
-    supplies them."""
+    """Collapse repeated landings: one row per source row, with the values and
+    time of its earliest landing (copies within one landing are equal)."""
     value_cols = [c for c in feed.columns if c not in (key, time_col)]
     return (feed.groupBy(key)
-            .agg(F.min(time_col).alias(time_col),
-                 *[F.first(c, ignorenulls=False).alias(c) for c in value_cols])
-            .select(key, *value_cols, time_col))
+            .agg(F.min_by(F.struct(*value_cols), F.col(time_col)).alias("w"),
+                 F.min(time_col).alias(time_col))
+            .select(key, *[F.col(f"w.{c}").alias(c) for c in value_cols], time_col))
 
 
 def one_per_row_index(feed: DataFrame, key: str = "row_index") -> DataFrame:
-    """One copy of each source row, without its landing time."""
-    cols = [c for c in feed.columns if c != "ingested_at"]
-    return feed.select(*cols).dropDuplicates([key])
+    """One row per source row with the values of its earliest landing, without
+    the landing time."""
+    if "ingested_at" not in feed.columns:
+        return feed.dropDuplicates([key])
+    return first_landing(feed, key).drop("ingested_at")

@@ -1,11 +1,11 @@
 -- Cleaned readings of known cities with the id of the city's country.
 WITH c_city AS (SELECT * FROM (
-WITH batch AS (
+WITH first_landings AS (
     SELECT row_index, city_id, dt, avg_temp, avg_temp_unc
     FROM city_temps
-    WHERE city_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY ingested_at) = 1
 ),
+batch AS (SELECT * FROM first_landings WHERE city_id IS NOT NULL),
 stats AS (
     SELECT city_id,
            bool_or(isnan(avg_temp)) AS has_nan,
@@ -28,12 +28,12 @@ SELECT row_index, city_id, dt,
 FROM filled
 )),
 c_country AS (SELECT * FROM (
-WITH batch AS (
+WITH first_landings AS (
     SELECT row_index, country, dt, avg_temp, avg_temp_unc
     FROM country_temps
-    WHERE country IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY ingested_at) = 1
 ),
+batch AS (SELECT * FROM first_landings WHERE country IS NOT NULL),
 stats AS (
     SELECT country,
            bool_or(isnan(avg_temp)) AS has_nan,

@@ -3,7 +3,7 @@ WITH c_global AS (SELECT * FROM (
 WITH gbatch AS (
     SELECT dt, land_avg, land_avg_unc, land_max, land_max_unc, land_min, land_min_unc, land_ocean_avg, land_ocean_avg_unc
     FROM global_temps
-    QUALIFY row_number() OVER (PARTITION BY dt ORDER BY ingested_at) = 1
+    QUALIFY row_number() OVER (PARTITION BY dt ORDER BY ingested_at, land_avg NULLS FIRST, land_avg_unc NULLS FIRST, land_max NULLS FIRST, land_max_unc NULLS FIRST, land_min NULLS FIRST, land_min_unc NULLS FIRST, land_ocean_avg NULLS FIRST, land_ocean_avg_unc NULLS FIRST) = 1
 ),
 gmeans AS (
     SELECT CASE WHEN count(CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END) > 0 THEN CAST(sign(sum(CAST(round((CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END) * 1000) AS BIGINT))) * ((2 * abs(sum(CAST(round((CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END) * 1000) AS BIGINT))) + count(CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END)) // (2 * count(CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END))) AS DOUBLE) / 1000 END AS land_avg_mean,

@@ -1,12 +1,12 @@
 -- Country rows with the global row of their month (or global alone), then with
 -- every city row of the same month and country; unmatched city rows alone.
 WITH c_city AS (SELECT * FROM (
-WITH batch AS (
+WITH first_landings AS (
     SELECT row_index, city_id, dt, avg_temp, avg_temp_unc
     FROM city_temps
-    WHERE city_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY ingested_at) = 1
 ),
+batch AS (SELECT * FROM first_landings WHERE city_id IS NOT NULL),
 stats AS (
     SELECT city_id,
            bool_or(isnan(avg_temp)) AS has_nan,
@@ -29,12 +29,12 @@ SELECT row_index, city_id, dt,
 FROM filled
 )),
 c_country AS (SELECT * FROM (
-WITH batch AS (
+WITH first_landings AS (
     SELECT row_index, country, dt, avg_temp, avg_temp_unc
     FROM country_temps
-    WHERE country IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY ingested_at) = 1
 ),
+batch AS (SELECT * FROM first_landings WHERE country IS NOT NULL),
 stats AS (
     SELECT country,
            bool_or(isnan(avg_temp)) AS has_nan,
@@ -78,7 +78,7 @@ c_global AS (SELECT * FROM (
 WITH gbatch AS (
     SELECT dt, land_avg, land_avg_unc, land_max, land_max_unc, land_min, land_min_unc, land_ocean_avg, land_ocean_avg_unc
     FROM global_temps
-    QUALIFY row_number() OVER (PARTITION BY dt ORDER BY ingested_at) = 1
+    QUALIFY row_number() OVER (PARTITION BY dt ORDER BY ingested_at, land_avg NULLS FIRST, land_avg_unc NULLS FIRST, land_max NULLS FIRST, land_max_unc NULLS FIRST, land_min NULLS FIRST, land_min_unc NULLS FIRST, land_ocean_avg NULLS FIRST, land_ocean_avg_unc NULLS FIRST) = 1
 ),
 gmeans AS (
     SELECT CASE WHEN count(CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END) > 0 THEN CAST(sign(sum(CAST(round((CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END) * 1000) AS BIGINT))) * ((2 * abs(sum(CAST(round((CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END) * 1000) AS BIGINT))) + count(CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END)) // (2 * count(CASE WHEN land_avg IS NOT NULL AND NOT isnan(land_avg) THEN land_avg END))) AS DOUBLE) / 1000 END AS land_avg_mean,

@@ -2,7 +2,7 @@ WITH series AS (
     SELECT city_id, dt, avg_temp, avg_temp_unc, row_index
     FROM city_temps
     WHERE city_id IN (SELECT city_id FROM city_sites) AND avg_temp IS NOT NULL AND NOT isnan(avg_temp)
-    QUALIFY row_number() OVER (PARTITION BY city_id, dt ORDER BY row_index DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY city_id, dt ORDER BY row_index DESC, ingested_at) = 1
 ),
 clim AS (
     SELECT city_id, CAST(month(dt) AS INTEGER) AS month, avg(avg_temp) AS baseline_temp, count(*) AS years

@@ -1,11 +1,11 @@
 -- Whole city feed as one batch: zero missing uncertainty, fill a missing
 -- temperature with its city's exact batch mean, round half away from zero.
-WITH batch AS (
+WITH first_landings AS (
     SELECT row_index, city_id, dt, avg_temp, avg_temp_unc
     FROM city_temps
-    WHERE city_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY ingested_at) = 1
 ),
+batch AS (SELECT * FROM first_landings WHERE city_id IS NOT NULL),
 stats AS (
     SELECT city_id,
            bool_or(isnan(avg_temp)) AS has_nan,

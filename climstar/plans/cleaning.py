@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from climstar.functions.coordinates import signed_coordinate
 from climstar.operators.cleaning import (fill_null_constant, impute_column_mean,
                                          impute_group_mean, round_measures)
+from climstar.operators.series import one_per_row_index
 
 GLOBAL_MEASURES = ["land_avg", "land_max", "land_min", "land_ocean_avg"]
 GLOBAL_UNCERTAINTIES = [f"{m}_unc" for m in GLOBAL_MEASURES]
@@ -36,9 +37,10 @@ def batch_after_mark(df: DataFrame, cursor: str, low_mark=None, high_mark=None)
 
 def _clean_keyed_readings(landed: DataFrame, key: str, low_mark, high_mark) -> DataFrame:
     batch = batch_after_mark(landed, "row_index", low_mark, high_mark)
-    batch = (batch.select("row_index", key, "dt", "avg_temp", "avg_temp_unc")
-             .dropDuplicates(["row_index"])
-             .where(F.col(key).isNotNull()))
+    cols = ["row_index", key, "dt", "avg_temp", "avg_temp_unc"]
+    if "ingested_at" in batch.columns:
+        cols.append("ingested_at")
+    batch = one_per_row_index(batch.select(*cols)).where(F.col(key).isNotNull())
     batch = fill_null_constant(batch, ["avg_temp_unc"], 0.0)
     batch = impute_group_mean(batch, [key], "avg_temp")
     batch = round_measures(batch, ["avg_temp", "avg_temp_unc"])
@@ -67,7 +69,9 @@ def clean_country_readings(landed: DataFrame, low_mark: int | None = None,
 
 def first_landed_months(landed: DataFrame) -> DataFrame:
     """One row per month of the global feed: the earliest landing wins, later
-    revisions of a landed month are ignored."""
+    revisions of a landed month are ignored.  Two different rows landed at the
+    same earliest time are ordered by their measures (NULL first), so the
+    choice is repeatable."""
     cols = ["ingested_at"] + GLOBAL_COLUMNS
     return (landed.groupBy("dt")
             .agg(F.min(F.struct(*cols)).alias("w"))

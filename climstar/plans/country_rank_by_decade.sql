@@ -1,10 +1,10 @@
 -- Dense rank of countries within each decade by rounded mean, hottest first.
-WITH batch AS (
+WITH first_landings AS (
     SELECT row_index, country, dt, avg_temp, avg_temp_unc
     FROM country_temps
-    WHERE country IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY ingested_at) = 1
 ),
+batch AS (SELECT * FROM first_landings WHERE country IS NOT NULL),
 stats AS (
     SELECT country,
            bool_or(isnan(avg_temp)) AS has_nan,

@@ -1,4 +1,4 @@
--- One row per row_index with its values and the earliest landing time.
-SELECT row_index, any_value(dt) AS dt, any_value(avg_temp) AS avg_temp, any_value(avg_temp_unc) AS avg_temp_unc,
-       any_value(city_id) AS city_id, min(ingested_at) AS ingested_at
-FROM city_temps GROUP BY row_index
+-- One row per row_index with the values and time of its earliest landing.
+SELECT row_index, dt, avg_temp, avg_temp_unc, city_id, ingested_at
+FROM city_temps
+QUALIFY row_number() OVER (PARTITION BY row_index ORDER BY ingested_at) = 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from climstar.functions.coordinates import coordinate_fault
 from climstar.functions.numeric import is_usable, months_between_firsts
-from climstar.operators.series import first_landing
+from climstar.operators.series import first_landing, one_per_row_index
 
 
 def dedupe_landed_readings(feed: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def batch_quality_summary(feed: DataFrame, sites: DataFrame) -> DataFrame:
 def revised_readings(feed: DataFrame) -> DataFrame:
     """city_id, dt, versions, first_temp, last_temp for months delivered under
     more than one row_index."""
-    rows = (feed.where(F.col("city_id").isNotNull())
-            .select("row_index", "city_id", "dt", "avg_temp").dropDuplicates(["row_index"]))
+    rows = (one_per_row_index(feed.select("row_index", "city_id", "dt", "avg_temp", "ingested_at"))
+            .where(F.col("city_id").isNotNull()))
     return (rows.groupBy("city_id", "dt")
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.min_by("avg_temp", "row_index").alias("first_temp"),
@@ -114,7 +114,7 @@ def revised_readings(feed: DataFrame) -> DataFrame:
 def orphan_city_readings(feed: DataFrame, sites: DataFrame) -> DataFrame:
     """city_id (NULL as one group), readings, first_dt, last_dt for readings
     whose city is missing from the snapshot."""
-    rows = feed.select("row_index", "city_id", "dt").dropDuplicates(["row_index"])
+    rows = one_per_row_index(feed.select("row_index", "city_id", "dt", "ingested_at"))
     orphans = rows.join(sites.select("city_id").distinct(), on="city_id", how="left_anti")
     return (orphans.groupBy("city_id")
             .agg(F.count(F.lit(1)).alias("readings"),

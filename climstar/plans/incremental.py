@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from climstar.operators.cleaning import fill_null_constant, impute_group_mean, round_measures
 from climstar.operators.keys import resume_keys
+from climstar.operators.series import one_per_row_index
 from climstar.plans.cleaning import GLOBAL_COLUMNS
 from climstar.sources.files import exists, write_partition
 
@@ -27,10 +28,13 @@ def extract_after_key(source: DataFrame, cursor: str, mark, run_at: _dt.datetime
     """Source rows with ``cursor > mark`` (all when mark is None), one per
     cursor value, stamped with ``run_at``.  The mark is a literal, so the
     filter is pushed to the source scan (Parquet or JDBC)."""
-    rows = source.drop("ingested_at") if "ingested_at" in source.columns else source
+    rows = source
     if mark is not None:
         rows = rows.where(F.col(cursor) > F.lit(mark))
-    return rows.dropDuplicates([cursor]).withColumn("ingested_at", F.lit(run_at).cast("timestamp"))
+    cols = rows.columns
+    rows = one_per_row_index(rows, cursor)
+    return (rows.select(*[c for c in cols if c != "ingested_at"])
+            .withColumn("ingested_at", F.lit(run_at).cast("timestamp")))
 
 
 def global_source_rows(global_temps: DataFrame) -> DataFrame:

@@ -20,9 +20,8 @@ valid AS (
 cities AS (
     SELECT city, country, first_line, latitude, longitude,
            row_number() OVER (ORDER BY first_line) - 1 AS city_id
-    FROM (SELECT city, country, min(line_no) AS first_line, arg_min(latitude, line_no) AS latitude,
-                 arg_min(longitude, line_no) AS longitude
-          FROM valid GROUP BY city, country)
+    FROM (SELECT city, country, line_no AS first_line, latitude, longitude FROM valid
+          QUALIFY row_number() OVER (PARTITION BY city, country ORDER BY line_no) = 1)
 )
 SELECT row_number() OVER (ORDER BY v.line_no) - 1 AS row_index, v.dt, v.avg_temp, v.avg_temp_unc,
        c.city_id, c.city, c.country, c.latitude, c.longitude

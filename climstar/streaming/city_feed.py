@@ -102,10 +102,14 @@ class CurrentCityReadings:
         rows = (batch.where(F.col("city_id").isNotNull() & is_usable("avg_temp"))
                 .join(self.known, on="city_id", how="left_semi")
                 .select("city_id", "dt", "avg_temp", "avg_temp_unc", "row_index"))
+        # A stored row outranks a new landing of the same row_index: only a
+        # higher row_index replaces what is stored.
+        rows = rows.withColumn("_arrival", F.lit(1))
         current = self.read(before=batch_id)
         if current is not None:
-            rows = current.unionByName(rows)
-        merged = latest_by_key(rows, ["city_id", "dt"], "row_index", ["avg_temp", "avg_temp_unc"])
+            rows = current.withColumn("_arrival", F.lit(0)).unionByName(rows)
+        merged = latest_by_key(rows, ["city_id", "dt"], "row_index", ["avg_temp", "avg_temp_unc"],
+                               tie_break="_arrival")
         write_partition(merged.select("city_id", "dt", "avg_temp", "avg_temp_unc", "row_index"),
                         f"{self.root}/versions", "batch_id", batch_id)
         marker = self.spark.createDataFrame([(batch_id,)], "version long")
