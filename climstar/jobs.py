@@ -80,7 +80,11 @@ class StarInputs:
         return star.global_detail_rows(self.clean_global, 0)
 
     def fact(self) -> DataFrame:
-        return star.build_temperature_fact(self.country_rows(), self.global_rows(), self.city_rows())
+        """The fact built from detail rows written once to the checkpoint
+        folder, so that no branch of the fact plan recomputes the cleaning."""
+        return star.build_temperature_fact(self.country_rows().checkpoint(eager=True),
+                                           self.global_rows(),
+                                           self.city_rows().checkpoint(eager=True))
 
 
 def build_country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +122,8 @@ def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_cities_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = StarInputs(spark, tables_dir)
-    return reports.top_cities_yearly(s.city_rows(), s.sites, 5)
+    # The readings feed both the ranking and the yearly means: write them once.
+    return reports.top_cities_yearly(s.city_rows().checkpoint(eager=True), s.sites, 5)
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,10 +51,13 @@ def first_landing(feed: DataFrame, key: str = "row_index", time_col: str = "inge
     """Collapse repeated landings: one row per source row, with the values and
     time of its earliest landing (copies within one landing are equal)."""
     value_cols = [c for c in feed.columns if c not in (key, time_col)]
+    # One min_by per column keeps every aggregation buffer a fixed-width value,
+    # so Spark plans a hash aggregate (a struct buffer would force a sort-based
+    # one); rows tied on the landing time are copies, so the columns agree.
     return (feed.groupBy(key)
-            .agg(F.min_by(F.struct(*value_cols), F.col(time_col)).alias("w"),
+            .agg(*[F.min_by(c, F.col(time_col)).alias(c) for c in value_cols],
                  F.min(time_col).alias(time_col))
-            .select(key, *[F.col(f"w.{c}").alias(c) for c in value_cols], time_col))
+            .select(key, *value_cols, time_col))
 
 
 def one_per_row_index(feed: DataFrame, key: str = "row_index") -> DataFrame:

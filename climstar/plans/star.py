@@ -1,10 +1,11 @@
 """Star schema: country and city dimensions, three detail dimensions and the fact.
 
 The fact aligns the three reading levels by month and country, keeping the
-readings of every side that find no partner.  Full outer joins cannot have
-skewed partitions split at runtime, so each one is written as an inner (or
-left) join plus anti joins for the unmatched rows; adaptive execution can then
-broadcast small sides and split a hot (month, country) key.
+readings of every side that find no partner.  Adaptive execution cannot split
+skewed partitions of a full outer join, so each full join is written as a left
+join from the larger side plus an anti join for the unmatched rows of the
+smaller side; small sides become broadcasts and a hot (month, country) key is
+split across tasks.
 """
 
 from __future__ import annotations
@@ -107,6 +108,13 @@ def build_temperature_fact(country_rows: DataFrame, global_rows: DataFrame,
     (global months with no country reading stand alone); then every row with a
     country pairs with each city reading of the same month and country.  City
     readings left without a partner stand alone with country and global NULL.
+
+    The city readings, by far the largest input, are streamed once through a
+    left outer join against the aligned country rows (a broadcast when those
+    are small, otherwise a sort-merge join whose skewed partitions adaptive
+    execution can split).  Aligned rows that no city shares are found with an
+    anti join against the distinct (month, country) keys of the cities, which
+    are aggregated map-side first.
     """
     country = country_rows.select("dt", "country_id", "country_detail_id")
     world = global_rows.select("dt", "global_detail_id")
@@ -115,22 +123,18 @@ def build_temperature_fact(country_rows: DataFrame, global_rows: DataFrame,
     # Country rows with the global reading of their month, if any ...
     with_global = country.join(world, on="dt", how="left")
     # ... and global months that no country reading shares.
-    global_alone = (world.join(country.select("dt"), on="dt", how="left_anti")
+    global_alone = (world.join(country.select("dt").distinct(), on="dt", how="left_anti")
                     .select("dt", F.lit(None).cast("long").alias("country_id"),
                             F.lit(None).cast("long").alias("country_detail_id"),
                             "global_detail_id"))
     aligned = with_global.unionByName(global_alone)
 
     keys = ["dt", "country_id"]
-    paired = aligned.join(city, on=keys, how="inner")
-    aligned_alone = (aligned.join(city.select(*keys), on=keys, how="left_anti")
+    # Every city reading once, with its aligned partners or alone; NULL
+    # country ids never match, so such readings stand alone.
+    city_side = city.join(aligned.where(F.col("country_id").isNotNull()), on=keys, how="left")
+    city_keys = city.select(*keys).where(F.col("country_id").isNotNull()).distinct()
+    aligned_alone = (aligned.join(city_keys, on=keys, how="left_anti")
                      .withColumn("city_detail_id", F.lit(None).cast("long")))
-    city_alone = (city.join(aligned.select(*keys), on=keys, how="left_anti")
-                  .select("dt", "country_id",
-                          F.lit(None).cast("long").alias("country_detail_id"),
-                          F.lit(None).cast("long").alias("global_detail_id"),
-                          "city_detail_id"))
     cols = ["dt", "country_detail_id", "global_detail_id", "city_detail_id"]
-    return (paired.select(*cols)
-            .unionByName(aligned_alone.select(*cols))
-            .unionByName(city_alone.select(*cols)))
+    return city_side.select(*cols).unionByName(aligned_alone.select(*cols))
