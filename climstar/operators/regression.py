@@ -16,19 +16,20 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 
 def _solve_batch(xtx: pd.Series, xty: pd.Series) -> pd.Series:
-    out = []
-    for a, b in zip(xtx, xty):
-        p = len(b)
-        m = np.asarray(a, dtype=float).reshape(p, p)
-        v = np.asarray(b, dtype=float)
-        try:
-            if np.linalg.matrix_rank(m) < p:
-                out.append(None)
-                continue
-            out.append(np.linalg.solve(m, v).tolist())
-        except np.linalg.LinAlgError:
-            out.append(None)
-    return pd.Series(out)
+    """Solve a batch of normal equations at once; singular systems give NULL."""
+    if len(xty) == 0:
+        return pd.Series([], dtype=object)
+    p = len(xty.iloc[0])
+    a = np.stack([np.asarray(m, dtype=float) for m in xtx]).reshape(-1, p, p)
+    b = np.stack([np.asarray(v, dtype=float) for v in xty])
+    ranks = np.linalg.matrix_rank(a)
+    full = ranks == p
+    out = [None] * len(b)
+    if full.any():
+        solved = np.linalg.solve(a[full], b[full][..., None])[..., 0]
+        for i, row in zip(np.flatnonzero(full), solved):
+            out[i] = row.tolist()
+    return pd.Series(out, dtype=object)
 
 
 solve_normal_equations = F.pandas_udf(_solve_batch, ArrayType(DoubleType()))

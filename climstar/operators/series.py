@@ -31,10 +31,15 @@ def latest_city_series(city_temps: DataFrame, city_sites: DataFrame) -> DataFram
     """
     usable = city_temps.where(F.col("city_id").isNotNull() & is_usable("avg_temp"))
     usable = known_cities(usable, city_sites)
-    order = F.struct(F.col("row_index"), -F.unix_micros(F.col("ingested_at")))
-    latest = (usable.groupBy("city_id", "dt")
-              .agg(F.max_by(F.struct("row_index", "avg_temp", "avg_temp_unc"), order).alias("w")))
-    return latest.select("city_id", "dt", "w.avg_temp", "w.avg_temp_unc", "w.row_index")
+    # Two hash aggregations with fixed-width buffers: first one row per
+    # row_index (its earliest usable landing), then the highest row_index per
+    # city and month.  Both combine map-side before their shuffle.
+    rows = first_landing(usable.select("row_index", "city_id", "dt", "avg_temp", "avg_temp_unc",
+                                       "ingested_at"))
+    return (rows.groupBy("city_id", "dt")
+            .agg(F.max_by("avg_temp", "row_index").alias("avg_temp"),
+                 F.max_by("avg_temp_unc", "row_index").alias("avg_temp_unc"),
+                 F.max("row_index").alias("row_index")))
 
 
 def latest_by_key(rows: DataFrame, keys: list[str], order: str, cols: list[str],
