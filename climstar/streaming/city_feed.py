@@ -144,7 +144,12 @@ def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     distinct = batch.select("ingested_at", "row_index", "dt", "city_id").dropDuplicates(
         ["ingested_at", "row_index"])
     if seen_prior is not None:
-        seen = seen_prior.select("row_index").distinct().withColumn("relanded", F.lit(True))
+        # Only earlier row indexes inside this batch's range can be relanded;
+        # the range predicate is pushed to the Parquet scan, whose row-group
+        # statistics skip the (sorted) history outside it.
+        low, high = batch.agg(F.min("row_index"), F.max("row_index")).first()
+        seen = (seen_prior.where(F.col("row_index").between(F.lit(low), F.lit(high)))
+                .select("row_index").distinct().withColumn("relanded", F.lit(True)))
         distinct = distinct.join(seen, on="row_index", how="left")
     else:
         distinct = distinct.withColumn("relanded", F.lit(None).cast("boolean"))
@@ -163,7 +168,8 @@ def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
            .select("ingested_at", "rows", "distinct_rows", "relanded", "null_temp", "nan_temp",
                    "null_city", "unknown_city", "late", "min_index", "max_index"))
     write_partition(out, f"{root}/monitor", "batch_id", batch_id)
-    write_partition(batch.select("row_index").distinct(), f"{root}/seen", "batch_id", batch_id)
+    write_partition(batch.select("row_index").distinct().sortWithinPartitions("row_index"),
+                    f"{root}/seen", "batch_id", batch_id)
     write_partition(batch.where(F.col("city_id").isNotNull()).groupBy("city_id")
                     .agg(F.max("dt").alias("max_dt")), f"{root}/city_max", "batch_id", batch_id)
 
