@@ -9,9 +9,10 @@ run continuously.
 
 Two kinds of state are used:
 
-* Spark's state store, for de-duplication and for the watermarked yearly
-  means (set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
-  provider when the state outgrows executor memory);
+* Spark's state store, for de-duplication, for the current table of latest
+  readings and for the watermarked yearly means (set
+  ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider
+  when the state outgrows executor memory);
 * tables partitioned by micro-batch id, written from ``foreachBatch``.  A
   micro-batch only reads partitions of earlier batches and overwrites its own,
   so a replayed micro-batch leaves every table as it was.
@@ -77,11 +78,15 @@ def start_dedupe_city_feed(feed: DataFrame, output_dir: str, checkpoint_dir: str
 # ---------------------------------------------------------------- current table (upsert)
 
 class CurrentCityReadings:
-    """Copy-on-write current table: one committed version per micro-batch.
-
-    Version ``v`` is the merge of version ``v - 1`` with micro-batch ``v``;
-    it is committed by a marker written after the data, and readers take the
-    newest committed version.
+    """The current city table kept by a streaming aggregation.
+
+    Spark's state store holds, per (city_id, dt), the row with the highest
+    row_index (a repeated landing of the same row_index never replaces the
+    stored row, because ties go to the earlier landing).  Each micro-batch
+    emits only the keys it changed; they are written under the micro-batch id
+    (a replayed batch overwrites its own folder), and the current table is the
+    newest emitted row of every key.  Work per micro-batch grows with the
+    batch, not with the table.
     """
 
     def __init__(self, spark: SparkSession, root: str, sites: DataFrame):
@@ -89,36 +94,33 @@ class CurrentCityReadings:
         self.root = root.rstrip("/")
         self.known = sites.select("city_id").distinct()
 
-    def _committed(self) -> list[int]:
-        return sorted(int(v) for v in list_partition_values(self.spark, f"{self.root}/commits", "batch_id"))
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root}/changes"
+
+    def updates(self, feed: DataFrame) -> DataFrame:
+        rows = (feed.where(F.col("city_id").isNotNull() & is_usable("avg_temp"))
+                .join(self.known, on="city_id", how="left_semi"))
+        rank = F.struct(F.col("row_index"), -F.unix_micros(F.col("ingested_at")))
+        return (rows.groupBy("city_id", "dt")
+                .agg(F.max_by(F.struct("avg_temp", "avg_temp_unc", "row_index"), rank).alias("w"))
+                .select("city_id", "dt", "w.avg_temp", "w.avg_temp_unc", "w.row_index"))
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        write_partition(changed, self.changes_path, "batch_id", batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self._committed() if before is None or v < before]
-        if not versions:
+    def read(self) -> DataFrame | None:
+        if not exists(self.spark, self.changes_path):
             return None
-        return self.spark.read.parquet(f"{self.root}/versions/batch_id={versions[-1]}")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.where(F.col("city_id").isNotNull() & is_usable("avg_temp"))
-                .join(self.known, on="city_id", how="left_semi")
-                .select("city_id", "dt", "avg_temp", "avg_temp_unc", "row_index"))
-        # A stored row outranks a new landing of the same row_index: only a
-        # higher row_index replaces what is stored.
-        rows = rows.withColumn("_arrival", F.lit(1))
-        current = self.read(before=batch_id)
-        if current is not None:
-            rows = current.withColumn("_arrival", F.lit(0)).unionByName(rows)
-        merged = latest_by_key(rows, ["city_id", "dt"], "row_index", ["avg_temp", "avg_temp_unc"],
-                               tie_break="_arrival")
-        write_partition(merged.select("city_id", "dt", "avg_temp", "avg_temp_unc", "row_index"),
-                        f"{self.root}/versions", "batch_id", batch_id)
-        marker = self.spark.createDataFrame([(batch_id,)], "version long")
-        write_partition(marker.coalesce(1), f"{self.root}/commits", "batch_id", batch_id)
+        latest = latest_by_key(self.spark.read.parquet(self.changes_path), ["city_id", "dt"], "batch_id",
+                               ["avg_temp", "avg_temp_unc", "row_index"])
+        return latest.select("city_id", "dt", "avg_temp", "avg_temp_unc", "row_index")
 
 
 def start_latest_city_readings(feed: DataFrame, table: CurrentCityReadings, checkpoint_dir: str,
                                available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    writer = feed.writeStream.foreachBatch(lambda df, bid: table.merge(df, bid))
+    writer = (table.updates(feed).writeStream.outputMode("update")
+              .foreachBatch(lambda df, bid: table.store(df, bid)))
     return _start(writer, checkpoint_dir, available_now, interval)
 
 
