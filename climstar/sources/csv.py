@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from climstar.session import fresh_work_dir
+
 CORRUPT = "_corrupt_record"
 
 
@@ -21,9 +23,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
     """Read headed CSV binding fields by position to ``schema``.
 
     A line with an unparsable value or the wrong number of fields is dropped;
-    an empty field is NULL and the line stays.  With ``staging_path`` the
-    validated rows are written there as Parquet and read back, so the check
-    runs at full width exactly once.
+    an empty field is NULL and the line stays.  The validated rows are written
+    as Parquet (to ``staging_path``, or a fresh folder below the checkpoint
+    root) and read back, so the check runs at full width exactly once and
+    every consumer sees the same rows, whatever columns it reads.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -35,11 +38,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
            .option("columnNameOfCorruptRecord", CORRUPT)
            .option("enforceSchema", "true")
            .csv(path))
-    # Without a cache the corrupt-record column may only be read together
-    # with the data columns, which is what this select does.
+    # The corrupt-record column is read together with every data column
+    # here, in the one full-width pass that the staging write performs.
     valid = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
-    if staging_path is None:
-        return valid
+    staging_path = staging_path or f"{fresh_work_dir(spark, 'csv_typed')}/validated"
     valid.write.mode("overwrite").parquet(staging_path)
     return spark.read.parquet(staging_path)
 
