@@ -300,6 +300,12 @@ def city_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.city_coverage_report(src.city_temps, src.city_sites)
 
 
+def country_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage of every country spelling in the country feed, and whether the lookup knows it."""
+    src = Sources(spark, tables_dir)
+    return feed_audit.country_coverage_report(src.country_temps, src.country_names)
+
+
 def missing_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.missing_month_gaps(Sources(spark, tables_dir).city_temps)
 

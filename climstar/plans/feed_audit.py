@@ -137,6 +137,23 @@ def city_coverage_report(feed: DataFrame, sites: DataFrame) -> DataFrame:
                     (months_between_firsts("last_dt", "first_dt") + 1).cast("long").alias("span_months")))
 
 
+def country_coverage_report(feed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """country, in_lookup, first_dt, last_dt, months, with_temp, span_months:
+    reporting coverage of every exact country spelling in the country feed."""
+    months = (feed.where(F.col("country").isNotNull())
+              .groupBy("country", "dt")
+              .agg(F.max(is_usable("avg_temp").cast("int")).alias("usable")))
+    per_country = (months.groupBy("country")
+                   .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
+                        F.count(F.lit(1)).alias("months"),
+                        F.sum("usable").cast("long").alias("with_temp")))
+    listed = lookup.select("country").distinct().withColumn("in_lookup", F.lit(True))
+    return (per_country.join(listed, on="country", how="left")
+            .select("country", F.coalesce("in_lookup", F.lit(False)).alias("in_lookup"), "first_dt",
+                    "last_dt", "months", "with_temp",
+                    (months_between_firsts("last_dt", "first_dt") + 1).cast("long").alias("span_months")))
+
+
 def missing_month_gaps(feed: DataFrame) -> DataFrame:
     """city_id, gap_start, gap_end, months for each run of absent months inside
     a city's span (a month is present with any row, whatever its values)."""
