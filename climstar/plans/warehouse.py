@@ -61,7 +61,7 @@ class Warehouse:
 
     def declare(self) -> None:
         """Create the database and the six tables if they are absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
         for name, cols in WAREHOUSE_TABLES.items():
             ddl = ", ".join(f"{c} {t}" for c, t in cols)
             if name in SNAPSHOT_TABLES:
