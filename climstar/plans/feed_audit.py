@@ -63,10 +63,8 @@ def _landings(feed: DataFrame) -> DataFrame:
 def late_arrivals_report(feed: DataFrame) -> DataFrame:
     """row_index, city_id, dt, ingested_at, prior_max_dt for rows whose month
     is not after months of the same city landed by earlier extractions."""
-    first = (feed.where(F.col("city_id").isNotNull())
-             .groupBy("row_index")
-             .agg(F.min_by(F.struct("ingested_at", "city_id", "dt"), F.col("ingested_at")).alias("w"))
-             .select("row_index", "w.ingested_at", "w.city_id", "w.dt"))
+    first = first_landing(feed.where(F.col("city_id").isNotNull())
+                          .select("row_index", "city_id", "dt", "ingested_at"))
     prior = prior_city_max_dt(feed)
     return (first.join(prior, on=["city_id", "ingested_at"], how="inner")
             .where(F.col("dt") <= F.col("prior_max_dt"))
