@@ -326,13 +326,19 @@ def city_name_ambiguity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw city file
 
 def validate_city_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of the raw city file: line_no, field, bad_value."""
-    return normalize.quarantine(Sources(spark, tables_dir).city_obs)
+    """Load the raw city file (valid lines and quarantine written) and return
+    the quarantine: line_no, field, bad_value."""
+    paths = normalize.load_city_file(Sources(spark, tables_dir).city_obs,
+                                     fresh_work_dir(spark, "city_file"))
+    return spark.read.parquet(paths["quarantine"])
 
 
 def normalize_city_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Indexed readings of the valid lines with their city's attributes."""
-    return normalize.normalize_city_file(Sources(spark, tables_dir).city_obs)[0]
+    """Load the raw city file (city and reading tables written) and return the
+    indexed readings of the valid lines with their city's attributes."""
+    paths = normalize.load_city_file(Sources(spark, tables_dir).city_obs,
+                                     fresh_work_dir(spark, "city_file"))
+    return normalize.readings_with_cities(spark, paths)
 
 
 def city_coordinate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
