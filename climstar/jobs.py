@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climstar.operators import series as series_ops
 from climstar.plans import (cleaning, climate, feed_audit, geo, incremental, models, normalize, reports,
@@ -87,30 +88,57 @@ class StarInputs:
                                            self.city_rows().checkpoint(eager=True))
 
 
+def _written(spark: SparkSession, df: DataFrame, purpose: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as a table in a fresh folder and return the table read back."""
+    path = f"{fresh_work_dir(spark, purpose)}/{purpose}"
+    df.write.mode(mode).parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return StarInputs(spark, tables_dir).country_dim
+    """Country ids from a key store (ids and the next free id recorded), with
+    display names; the dimension is written and returned."""
+    s = StarInputs(spark, tables_dir)
+    store = incremental.KeyStore(spark, fresh_work_dir(spark, "country_keys"), ["country"], "country_id")
+    keys = store.assign(star.country_names_seen(s.clean_sites, s.clean_country), 0)
+    names = s.lookup.select("country", F.col("full_name").alias("display_name"))
+    dim = keys.join(names, on="country", how="left").select("country", "country_id", "display_name")
+    return _written(spark, dim, "country_dimension")
 
 
 def build_city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_city_dimension(StarInputs(spark, tables_dir).clean_sites)
+    """The city dimension, replacing any previous copy in its folder."""
+    return _written(spark, star.build_city_dimension(StarInputs(spark, tables_dir).clean_sites),
+                    "city_dimension")
 
 
 def build_country_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = StarInputs(spark, tables_dir)
-    return star.build_country_detail(s.clean_country, s.country_dim)
+    return _written(spark, star.build_country_detail(s.clean_country, s.country_dim), "country_detail")
 
 
 def build_city_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = StarInputs(spark, tables_dir)
-    return star.build_city_detail(s.clean_city, s.clean_sites, s.country_dim)
+    return _written(spark, star.build_city_detail(s.clean_city, s.clean_sites, s.country_dim),
+                    "city_detail")
 
 
 def build_global_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.build_global_detail(StarInputs(spark, tables_dir).clean_global, 0)
+    """Global detail numbered from a stored counter (0 when none); the table
+    is written and the counter advances by the rows added."""
+    root = fresh_work_dir(spark, "global_detail")
+    counter = f"{root}/counter"
+    detail = star.build_global_detail(StarInputs(spark, tables_dir).clean_global, 0)
+    detail.write.mode("overwrite").parquet(f"{root}/global_detail")
+    written = spark.read.parquet(f"{root}/global_detail")
+    added = written.count()
+    if added:
+        spark.createDataFrame([(added,)], "next_id long").write.mode("append").parquet(counter)
+    return written
 
 
 def build_temperature_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return StarInputs(spark, tables_dir).fact()
+    return _written(spark, StarInputs(spark, tables_dir).fact(), "temperature_fact")
 
 
 # ---------------------------------------------------------------- reports
