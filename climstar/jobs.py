@@ -22,24 +22,43 @@ from climstar.sources.tables import Sources
 
 # ---------------------------------------------------------------- cleaning
 
+def _written(spark: SparkSession, df: DataFrame, purpose: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as a table in a fresh folder and return the table read back."""
+    path = f"{fresh_work_dir(spark, purpose)}/{purpose}"
+    df.write.mode(mode).parquet(path)
+    return spark.read.parquet(path)
+
+
+
+def _clean_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_country_readings(Sources(spark, tables_dir).country_temps)
+
+
+def _clean_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_global_readings(Sources(spark, tables_dir).global_temps)
+
+
 def clean_city_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the whole city feed as one batch (no previous mark)."""
-    return cleaning.clean_city_readings(Sources(spark, tables_dir).city_temps)
+    """Clean the whole city feed as one batch (no previous mark); the clean
+    output is replaced by this batch, even when it is empty."""
+    return _written(spark, cleaning.clean_city_readings(Sources(spark, tables_dir).city_temps),
+                    "clean_city_readings")
 
 
 def clean_country_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the whole country feed as one batch (no previous mark)."""
-    return cleaning.clean_country_readings(Sources(spark, tables_dir).country_temps)
+    """Clean the whole country feed as one batch and replace the clean output."""
+    return _written(spark, _clean_country(spark, tables_dir), "clean_country_readings")
 
 
 def clean_global_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the whole global feed as one batch (no previous mark)."""
-    return cleaning.clean_global_readings(Sources(spark, tables_dir).global_temps)
+    """Clean the whole global feed as one batch and replace the clean output."""
+    return _written(spark, _clean_global(spark, tables_dir), "clean_global_readings")
 
 
 def clean_city_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signed coordinates for the whole city snapshot."""
-    return cleaning.clean_city_sites(Sources(spark, tables_dir).city_sites)
+    """Signed coordinates for the whole city snapshot, replacing the clean copy."""
+    return _written(spark, cleaning.clean_city_sites(Sources(spark, tables_dir).city_sites),
+                    "clean_city_sites")
 
 
 # ---------------------------------------------------------------- star schema
@@ -88,13 +107,6 @@ class StarInputs:
                                            self.city_rows().checkpoint(eager=True))
 
 
-def _written(spark: SparkSession, df: DataFrame, purpose: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a table in a fresh folder and return the table read back."""
-    path = f"{fresh_work_dir(spark, purpose)}/{purpose}"
-    df.write.mode(mode).parquet(path)
-    return spark.read.parquet(path)
-
-
 def build_country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country ids from a key store (ids and the next free id recorded), with
     display names; the dimension is written and returned."""
@@ -155,27 +167,27 @@ def top_cities_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_countries(clean_country_readings(spark, tables_dir), 5)
+    return reports.top_countries(_clean_country(spark, tables_dir), 5)
 
 
 def top_countries_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_countries_yearly(clean_country_readings(spark, tables_dir), 5)
+    return reports.top_countries_yearly(_clean_country(spark, tables_dir), 5)
 
 
 def peak_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.peak_years(clean_global_readings(spark, tables_dir), 5)
+    return reports.peak_years(_clean_global(spark, tables_dir), 5)
 
 
 def peak_year_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.peak_year_months(clean_global_readings(spark, tables_dir))
+    return reports.peak_year_months(_clean_global(spark, tables_dir))
 
 
 def global_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.global_trend(clean_global_readings(spark, tables_dir))
+    return reports.global_trend(_clean_global(spark, tables_dir))
 
 
 def land_ocean_gap_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.land_ocean_gap_yearly(clean_global_readings(spark, tables_dir))
+    return reports.land_ocean_gap_yearly(_clean_global(spark, tables_dir))
 
 
 def city_yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,15 +195,15 @@ def city_yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.country_yearly_means(clean_country_readings(spark, tables_dir))
+    return reports.country_yearly_means(_clean_country(spark, tables_dir))
 
 
 def decade_means_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.decade_means_by_country(clean_country_readings(spark, tables_dir))
+    return reports.decade_means_by_country(_clean_country(spark, tables_dir))
 
 
 def country_rank_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.country_rank_by_decade(clean_country_readings(spark, tables_dir))
+    return reports.country_rank_by_decade(_clean_country(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- city series analyses
@@ -235,7 +247,7 @@ def record_highs_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def global_monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return climate.global_monthly_anomalies(clean_global_readings(spark, tables_dir))
+    return climate.global_monthly_anomalies(_clean_global(spark, tables_dir))
 
 
 def seasonal_amplitude_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
