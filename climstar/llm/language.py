@@ -55,18 +55,22 @@ def fit_kernel_ridge(texts: list[str], languages: list[str], landmarks: int = 20
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    x = np.stack([gram_presence(t) for t in texts]).astype(np.float32)
-    x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
     place = {name: 0 for name in names}
     turn = []
     for i, language in enumerate(languages):
         turn.append((place[language], i))
         place[language] += 1
-    base = x[[i for _, i in sorted(turn)[:landmarks]]]
+
+    def spectra(chosen: list[str]) -> np.ndarray:
+        rows = np.stack([gram_presence(t) for t in chosen]).astype(np.float32)
+        return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
+
+    base = spectra([texts[i] for _, i in sorted(turn)[:landmarks]])
     values, vectors = np.linalg.eigh((base @ base.T).astype(float))
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = (x @ base.T).astype(float) @ root
+    # Texts are compared with the landmarks a few at a time; only the small results are kept.
+    mapped = np.concatenate([spectra(texts[i:i + _ROWS]) @ base.T for i in range(0, len(texts), _ROWS)]) @ root
     target = (np.array(languages)[:, None] == np.array(names)).astype(float)
     # Languages weigh the same however many examples they have.
     weight = 1 / (target.sum(0)[np.argmax(target, 1)] * len(names))
