@@ -53,12 +53,10 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
         table = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
         target = F.when(F.col("source").isNotNull(), F.element_at(table, F.coalesce("source", F.lit(""))))
     aimed = volumes.withColumn("target", target)
-    total = aimed.agg(F.sum("target").alias("targets"),
-                      F.sum(F.when(F.col("target").isNotNull(), F.col("volume"))).alias("total"))
-    # ``total`` is a single row, joined to one row per source.
-    rate = F.col("target") / F.col("targets") * F.col("total") / F.col("volume")
-    return aimed.join(F.broadcast(total), how="left").select(
-        "source", "volume", (F.coalesce(F.when(F.col("targets") > 0, rate), F.lit(1.0)) * passes).alias("rate"))
+    sums = aimed.agg(F.sum("target"), F.sum(F.when(F.col("target").isNotNull(), F.col("volume")))).first()
+    targets, total = (float(x or 0) for x in sums)
+    rate = F.col("target") * (total / targets) / F.col("volume") if targets > 0 else F.lit(None).cast("double")
+    return aimed.select("source", "volume", (F.coalesce(rate, F.lit(1.0)) * passes).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, flatten: float = 0.5,
