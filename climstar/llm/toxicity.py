@@ -115,7 +115,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 40
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
         (F.max("toxic") > 0).cast("int").alias("toxic"))
-    chosen = sample_per_label(known, "toxic", per_label, seed=9)
+    # About 2 * per_label ids, so they go to the texts and no text moves to find its label.
+    chosen = F.broadcast(stored(sample_per_label(known, "toxic", per_label, seed=9), "toxicity-ids"))
     texts = stored(docs.where("text is not null").select("doc_id", "text").join(chosen, on="doc_id")
                    .select("text", "toxic"), "toxicity-sample")
     words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), _SQL_WORDS))).alias("word"))
