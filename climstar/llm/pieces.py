@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CACHED_WORDS = 600_000  # encoded words that a worker keeps between batches
+CACHED_WORDS = 400_000  # encoded words that a worker keeps between batches
 
 
 class PieceCoder:
@@ -87,7 +87,7 @@ class PieceCoder:
 
     def _apart(self, before: str, piece: str) -> bool:
         """Whether merging ``before`` and ``piece`` joined leaves the two as they are."""
-        if len(self.apart) > 500_000:
+        if len(self.apart) > 300_000:
             self.apart.clear()
         known = self.apart[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return known

@@ -36,7 +36,7 @@ from climstar.llm.tables import stored
 from climstar.session import fresh_work_dir
 
 MAGIC = b"TOKS"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 
 class WordCache:
