@@ -16,7 +16,7 @@ from climstar.functions.numeric import col_
 POSITIVE_LETTERS = ("N", "E")
 NEGATIVE_LETTERS = ("S", "W")
 # Unsigned body of a well-formed coordinate: digits, optionally a point and digits.
-COORDINATE_BODY = r"^[0-9]+(\.[0-9]+)?$"
+COORDINATE_BODY = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def signed_coordinate(c: str | Column) -> Column:

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climstar.functions.times import mark_literal
 from climstar.functions.coordinates import signed_coordinate
 from climstar.operators.cleaning import (fill_null_constant, impute_column_mean,
                                          impute_group_mean, round_measures)
@@ -29,9 +30,9 @@ def batch_after_mark(df: DataFrame, cursor: str, low_mark=None, high_mark=None)
     The bounds become literals, so the filter reaches the Parquet scan.
     """
     if low_mark is not None:
-        df = df.where(F.col(cursor) > F.lit(low_mark))
+        df = df.where(F.col(cursor) > mark_literal(low_mark))
     if high_mark is not None:
-        df = df.where(F.col(cursor) <= F.lit(high_mark))
+        df = df.where(F.col(cursor) <= mark_literal(high_mark))
     return df
 
 

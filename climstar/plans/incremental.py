@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from climstar.functions.times import instant, mark_literal, utc_aware
 from climstar.operators.cleaning import fill_null_constant, impute_group_mean, round_measures
 from climstar.operators.keys import resume_keys
 from climstar.operators.series import one_per_row_index
@@ -30,11 +31,11 @@ def extract_after_key(source: DataFrame, cursor: str, mark, run_at: _dt.datetime
     filter is pushed to the source scan (Parquet or JDBC)."""
     rows = source
     if mark is not None:
-        rows = rows.where(F.col(cursor) > F.lit(mark))
+        rows = rows.where(F.col(cursor) > mark_literal(mark))
     cols = rows.columns
     rows = one_per_row_index(rows, cursor)
     return (rows.select(*[c for c in cols if c != "ingested_at"])
-            .withColumn("ingested_at", F.lit(run_at).cast("timestamp")))
+            .withColumn("ingested_at", instant(run_at)))
 
 
 def global_source_rows(global_temps: DataFrame) -> DataFrame:
@@ -50,11 +51,11 @@ def extract_after_date(global_temps: DataFrame, mark: _dt.datetime | None,
     a month with several distinct rows keeps the one landed first."""
     rows = global_source_rows(global_temps)
     if mark is not None:
-        rows = rows.where(F.col("dt") > F.lit(mark).cast("timestamp_ntz"))
+        rows = rows.where(F.col("dt") > mark_literal(mark))
     first = (rows.groupBy("dt")
              .agg(F.min(F.struct("first_landed", *GLOBAL_COLUMNS)).alias("w"))
              .select("dt", *[F.col(f"w.{c}").alias(c) for c in GLOBAL_COLUMNS]))
-    return first.withColumn("ingested_at", F.lit(run_at).cast("timestamp"))
+    return first.withColumn("ingested_at", instant(run_at))
 
 
 class LandingArea:
@@ -80,25 +81,34 @@ class LandingArea:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.marks_path)
 
-    def last_mark(self):
-        """(batch_id, high_mark) of the newest committed batch, or (None, None)."""
-        row = self.marks().orderBy(F.col("batch_id").desc()).limit(1).collect()
+    def last_mark(self, before: int | None = None):
+        """(batch_id, high_mark) of the newest committed batch, or (None, None).
+
+        ``before`` leaves out that batch and later ones."""
+        marks = self.marks() if before is None else self.marks().where(F.col("batch_id") < before)
+        row = marks.orderBy(F.col("batch_id").desc()).limit(1).collect()
         return (row[0]["batch_id"], row[0]["high_mark"]) if row else (None, None)
 
     def land(self, batch: DataFrame, batch_id: int | None = None, landed_at=None):
         """Write ``batch`` as the next batch, then commit its mark.
 
-        Returns (batch_id, high_mark).  An empty batch repeats the previous
-        mark; with no previous mark and no rows no mark is written.
+        Returns (batch_id, high_mark).  Rows up to the mark of the batches
+        before are landed already and left out, so an extraction that is run
+        again from an old mark lands nothing twice, and a retried batch keeps
+        its true previous mark.  An empty batch repeats the previous mark; with
+        no previous mark and no rows no mark is written.
         """
-        last_id, last = self.last_mark()
+        last_id, _ = self.last_mark()
         bid = batch_id if batch_id is not None else (0 if last_id is None else last_id + 1)
+        _, last = self.last_mark(before=bid)
+        if last is not None:
+            batch = batch.where(F.col(self.cursor) > mark_literal(last))
         write_partition(batch, self.data_path, "batch_id", bid)
         written = self.spark.read.parquet(f"{self.data_path}/batch_id={bid}")
         new = written.agg(F.max(self.cursor)).collect()[0][0]
         high = new if new is not None else last
         if high is not None:
-            at = landed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            at = utc_aware(landed_at or _dt.datetime.now(_dt.timezone.utc))
             mark = self.spark.createDataFrame([(bid, high, last, at)], self.schema).drop("batch_id")
             write_partition(mark.coalesce(1), self.marks_path, "batch_id", bid)
         return bid, high

@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climstar.functions.times import mark_literal
+
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                partition_column: str | None = None, lower: int | None = None,
@@ -29,12 +31,12 @@ def read_table(spark: SparkSession, url: str, table: str, properties: dict | Non
 
 def after_key(df: DataFrame, cursor: str, mark: int | None) -> DataFrame:
     """Rows whose integer cursor is strictly above ``mark`` (all when None)."""
-    return df if mark is None else df.where(F.col(cursor) > F.lit(mark))
+    return df if mark is None else df.where(F.col(cursor) > mark_literal(mark))
 
 
 def after_time(df: DataFrame, cursor: str, mark: _dt.datetime | None) -> DataFrame:
     """Rows dated strictly after ``mark``, compared as timestamps (never as text)."""
-    return df if mark is None else df.where(F.col(cursor) > F.lit(mark))
+    return df if mark is None else df.where(F.col(cursor) > mark_literal(mark))
 
 
 def replace_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from climstar.functions.numeric import null_or_nan_to, round3
 from climstar.functions.text import format_timestamp as timestamp_text
 from climstar.functions.text import replace_invalid_utf8 as valid_text
+from climstar.functions.times import instant
 from climstar.operators.cleaning import group_mean as group_mean_op
 from climstar.operators.cleaning import impute_column_mean as column_mean_op
 from climstar.operators.cleaning import impute_group_mean as group_impute_op
@@ -107,7 +108,7 @@ def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows stamped with one landing time for the whole batch."""
     feed = Sources(spark, tables_dir).city_temps.drop("ingested_at")
-    return feed.withColumn("ingested_at", F.lit(_run_time()).cast("timestamp"))
+    return feed.withColumn("ingested_at", instant(_run_time()))
 
 
 def fill_null_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
