@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from climstar.operators import series as series_ops
 from climstar.plans import (cleaning, climate, feed_audit, geo, incremental, models, normalize, reports,
-                            star, warehouse)
+                            revisions, star, warehouse)
 from climstar.session import fresh_work_dir
+from climstar.sources import csv
 from climstar.sources.tables import Sources
 
 
@@ -99,12 +100,23 @@ class StarInputs:
     def global_rows(self) -> DataFrame:
         return star.global_detail_rows(self.clean_global, 0)
 
+    def details(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Country, global and city detail rows, written once to the checkpoint
+        folder so that no table built from them repeats the cleaning."""
+        return (self.country_rows().checkpoint(eager=True), self.global_rows(),
+                self.city_rows().checkpoint(eager=True))
+
     def fact(self) -> DataFrame:
-        """The fact built from detail rows written once to the checkpoint
-        folder, so that no branch of the fact plan recomputes the cleaning."""
-        return star.build_temperature_fact(self.country_rows().checkpoint(eager=True),
-                                           self.global_rows(),
-                                           self.city_rows().checkpoint(eager=True))
+        return star.build_temperature_fact(*self.details())
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The six warehouse tables by name."""
+        country, world, city = self.details()
+        return {"country_dimension": self.country_dim,
+                "city_dimension": star.build_city_dimension(self.clean_sites),
+                "country_detail": country.drop("dt"), "city_detail": city.drop("dt"),
+                "global_detail": world.drop("dt"),
+                "temperature_fact": star.build_temperature_fact(country, world, city)}
 
 
 def build_country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,6 +165,13 @@ def build_temperature_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, StarInputs(spark, tables_dir).fact(), "temperature_fact")
 
 
+def flatten_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table for dashboards: every fact row with the values behind its ids."""
+    s = StarInputs(spark, tables_dir)
+    wide = star.flatten_star(*s.details(), s.country_dim, star.build_city_dimension(s.clean_sites))
+    return _written(spark, wide, "wide_readings")
+
+
 # ---------------------------------------------------------------- reports
 
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,6 +245,37 @@ def city_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.anomalies(_series(spark, tables_dir)[0])
 
 
+def country_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country reading against its country's 1951-1980 mean of the calendar month."""
+    series = series_ops.latest_series(Sources(spark, tables_dir).country_temps, "country")
+    return climate.anomalies(series, key="country")
+
+
+def gridded_land_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area-weighted land anomaly of every month from the city feed, beside the global series."""
+    series, src = _series(spark, tables_dir)
+    return climate.gridded_land_anomaly(series, cleaning.clean_city_sites(src.city_sites),
+                                        _clean_global(spark, tables_dir))
+
+
+def restated_city_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly city means that a later extraction changed after they were published."""
+    src = Sources(spark, tables_dir)
+    return revisions.restated_city_years(src.city_temps, src.city_sites)
+
+
+def reconcile_file_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months that the raw city file and the landed feed lack or give differently, per city."""
+    src = Sources(spark, tables_dir)
+    return revisions.reconcile_file_with_feed(src.city_obs, src.city_temps, src.city_sites)
+
+
+def city_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of every state of each city over the snapshot's deliveries."""
+    history = revisions.SnapshotHistory(spark, fresh_work_dir(spark, "city_snapshot_history"))
+    return revisions.city_snapshot_history(Sources(spark, tables_dir).city_site_snapshots, history)
+
+
 def warming_trend_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.warming_trend_by_city(_series(spark, tables_dir)[0])
 
@@ -443,7 +493,9 @@ def extract_global_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_feed_by_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental.clean_feed_by_batches(Sources(spark, tables_dir).city_temps)
+    """Clean the city feed extraction by extraction; marks and batches are stored."""
+    return incremental.clean_feed_by_batches(Sources(spark, tables_dir).city_temps,
+                                             fresh_work_dir(spark, "clean_feed_by_batches"))
 
 
 def country_key_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,9 +511,28 @@ def _source_tables(spark: SparkSession, tables_dir: str) -> warehouse.SourceTabl
 
 
 def load_warehouse_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the full-load fact to a new, empty warehouse with identity keys."""
+    """Load all six tables into a new, empty warehouse; returns the stored fact
+    with its identity keys."""
     wh = warehouse.Warehouse(spark, f"{fresh_work_dir(spark, 'warehouse')}/warehouse")
-    return warehouse.load_warehouse_fact(StarInputs(spark, tables_dir).fact(), wh, 0)
+    wh.load(StarInputs(spark, tables_dir).tables(), 0)
+    return wh.read("temperature_fact").drop("load_id")
+
+
+def load_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the six warehouse tables as text files, load them into a new
+    warehouse and count what arrived in every column."""
+    root = fresh_work_dir(spark, "staged_load")
+    paths = {}
+    for name, table in StarInputs(spark, tables_dir).tables().items():
+        paths[name] = f"{root}/staged/{name}"
+        csv.stage_table(table, paths[name])
+    return warehouse.load_staged_tables(warehouse.Warehouse(spark, f"{root}/warehouse"), paths)
+
+
+def replay_warehouse_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a new warehouse one extraction at a time; what each run added."""
+    return warehouse.replay_runs(spark, _source_tables(spark, tables_dir),
+                                 fresh_work_dir(spark, "replay"))
 
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

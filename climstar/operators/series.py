@@ -21,27 +21,33 @@ def known_cities(readings: DataFrame, sites: DataFrame, key: str = "city_id") ->
     return readings.join(sites.select(key).distinct(), on=key, how="left_semi")
 
 
-def latest_city_series(city_temps: DataFrame, city_sites: DataFrame) -> DataFrame:
-    """One row per (city_id, dt): the latest usable revision of a known city.
+def latest_series(feed: DataFrame, key: str) -> DataFrame:
+    """One row per (``key``, dt): the latest usable revision of a reading.
 
     The highest row_index wins; when one row_index was landed more than once
     with different values, its earliest landing wins (a repeated landing never
-    replaces what was stored).
-    Columns: city_id, dt, avg_temp, avg_temp_unc, row_index.
+    replaces what was stored).  Rows with a NULL key, or a NULL or NaN
+    temperature take no part.
+    Columns: key, dt, avg_temp, avg_temp_unc, row_index.
     """
-    usable = city_temps.where(F.col("city_id").isNotNull() & is_usable("avg_temp"))
-    usable = known_cities(usable, city_sites)
-    # Two hash aggregations with fixed-width buffers: first one row per
-    # row_index (its earliest usable landing), then the highest row_index per
-    # city and month.  Both combine map-side before their shuffle.
-    rows = first_landing(usable.select("row_index", "city_id", "dt", "avg_temp", "avg_temp_unc",
-                                       "ingested_at"))
-    return (rows.groupBy("city_id", "dt")
+    usable = feed.where(F.col(key).isNotNull() & is_usable("avg_temp"))
+    # Two hash aggregations with fixed-width buffers: first one row per landed
+    # reading (its earliest landing), then the highest row_index per key and
+    # month.  Both combine map-side before their shuffle.
+    rows = (usable.groupBy(key, "dt", "row_index")
+            .agg(F.min_by("avg_temp", "ingested_at").alias("avg_temp"),
+                 F.min_by("avg_temp_unc", "ingested_at").alias("avg_temp_unc")))
+    return (rows.groupBy(key, "dt")
             .agg(F.max_by("avg_temp", "row_index").alias("avg_temp"),
                  F.max_by("avg_temp_unc", "row_index").alias("avg_temp_unc"),
                  F.max("row_index").alias("row_index")))
 
 
+def latest_city_series(city_temps: DataFrame, city_sites: DataFrame) -> DataFrame:
+    """The latest usable revision per known city and month (see :func:`latest_series`)."""
+    return latest_series(known_cities(city_temps, city_sites), "city_id")
+
+
 def latest_by_key(rows: DataFrame, keys: list[str], order: str, cols: list[str],
                   tie_break: str | None = None) -> DataFrame:
     """For each key, the values of the row with the highest ``order`` (on ties,

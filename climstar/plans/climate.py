@@ -13,10 +13,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climstar.functions.coordinates import latitude_value, signed_coordinate
+from climstar.functions.coordinates import latitude_value, longitude_value, signed_coordinate
 from climstar.functions.numeric import exact_mean, is_usable, month_index
 from climstar.operators.regression import ols_by_group
-from climstar.operators.series import latest_by_key
+from climstar.operators.series import latest_series
 
 
 def _year(c="dt"):
@@ -27,23 +27,58 @@ def _month(c="dt"):
     return F.month(c).cast("int")
 
 
-def monthly_climatology(series: DataFrame, from_year: int = 1951, to_year: int = 1980) -> DataFrame:
+def monthly_climatology(series: DataFrame, from_year: int = 1951, to_year: int = 1980,
+                        key: str = "city_id") -> DataFrame:
     """city_id, month, baseline_temp (unrounded mean over the period), years."""
     period = series.where((_year() >= from_year) & (_year() <= to_year))
-    return (period.groupBy("city_id", _month().alias("month"))
+    return (period.groupBy(key, _month().alias("month"))
             .agg(F.avg("avg_temp").alias("baseline_temp"),
                  F.count(F.lit(1)).alias("years")))
 
 
-def anomalies(series: DataFrame, from_year: int = 1951, to_year: int = 1980) -> DataFrame:
-    """city_id, dt, avg_temp, anomaly against the city's calendar-month baseline."""
-    base = monthly_climatology(series, from_year, to_year).select("city_id", "month", "baseline_temp")
+def anomalies(series: DataFrame, from_year: int = 1951, to_year: int = 1980,
+              key: str = "city_id") -> DataFrame:
+    """city_id (or another ``key``), dt, avg_temp, anomaly against the
+    calendar-month baseline of the same series."""
+    base = monthly_climatology(series, from_year, to_year, key).select(key, "month", "baseline_temp")
     return (series.withColumn("month", _month())
-            .join(base, on=["city_id", "month"], how="inner")
-            .select("city_id", "dt", "avg_temp",
+            .join(base, on=[key, "month"], how="inner")
+            .select(key, "dt", "avg_temp",
                     (F.col("avg_temp") - F.col("baseline_temp")).alias("anomaly")))
 
 
+def gridded_land_anomaly(series: DataFrame, clean_sites: DataFrame, clean_global: DataFrame,
+                         cell_degrees: int = 5) -> DataFrame:
+    """dt, cities, cells, anomaly, global_anomaly: the mean city anomaly of
+    each month, with dense regions kept from outweighing empty ones.
+
+    Cities are averaged within cells of ``cell_degrees``; the month's value is
+    the mean of its cells, each weighted by the cosine of its middle latitude
+    (its share of the sphere).  Cities without a usable position take no part.
+    ``global_anomaly`` is the anomaly of the global series, NULL if it has none.
+    """
+    def lower_edge(c, last):
+        return F.least(F.floor(F.col(c) / cell_degrees) * cell_degrees, F.lit(last - cell_degrees))
+
+    cells = (clean_sites.select("city_id", latitude_value("latitude").alias("lat"),
+                                longitude_value("longitude").alias("lon"))
+             .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+             .select("city_id", lower_edge("lat", 90).alias("cell_lat"),
+                     # The meridians at 180 and -180 are the same line.
+                     F.when(F.col("lon") == 180, F.lit(-180))
+                     .otherwise(lower_edge("lon", 180)).alias("cell_lon")))
+    by_cell = (anomalies(series).join(cells, on="city_id", how="inner")
+               .groupBy("dt", "cell_lat", "cell_lon")
+               .agg(F.count(F.lit(1)).alias("n"), F.avg("anomaly").alias("value")))
+    weight = F.cos(F.radians(F.col("cell_lat") + F.lit(cell_degrees / 2)))
+    by_month = by_cell.groupBy("dt").agg(
+        F.sum("n").alias("cities"), F.count(F.lit(1)).alias("cells"),
+        (F.sum(F.col("value") * weight) / F.sum(weight)).alias("anomaly"))
+    world = global_monthly_anomalies(clean_global).select("dt", F.col("anomaly").alias("global_anomaly"))
+    return (by_month.join(world, on="dt", how="left")
+            .select("dt", "cities", "cells", "anomaly", "global_anomaly"))
+
+
 def complete_years(series: DataFrame, from_year: int | None = None) -> DataFrame:
     """city_id, year, annual_mean for calendar years with all 12 monthly values."""
     rows = series if from_year is None else series.where(_year() >= from_year)
@@ -155,9 +190,8 @@ def warmest_city_per_country(series: DataFrame, sites: DataFrame) -> DataFrame:
 
 def country_series(country_temps: DataFrame) -> DataFrame:
     """country, dt, country_temp: latest usable reading per country and month."""
-    usable = country_temps.where(F.col("country").isNotNull() & is_usable("avg_temp"))
-    latest = latest_by_key(usable, ["country", "dt"], "row_index", ["avg_temp"])
-    return latest.select("country", "dt", F.col("avg_temp").alias("country_temp"))
+    return latest_series(country_temps, "country").select(
+        "country", "dt", F.col("avg_temp").alias("country_temp"))
 
 
 def city_country_gap(series: DataFrame, sites: DataFrame, country_temps: DataFrame) -> DataFrame:

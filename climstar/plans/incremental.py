@@ -187,28 +187,38 @@ def country_key_resume(sites: DataFrame, country_temps: DataFrame, store: KeySto
             .select("country", "country_id", F.coalesce("first_run", F.lit(False)).alias("first_run")))
 
 
-def batches_of_feed(feed: DataFrame) -> DataFrame:
-    """Assign each landed row to its extraction's incremental batch.
-
-    Extraction k's batch holds its rows above the largest row_index landed by
-    earlier extractions, one per row_index; a repeated landing adds nothing.
-    Returns the feed rows with ``batch_at`` (the extraction time).
+def extraction_marks(feed: DataFrame) -> DataFrame:
+    """ingested_at, previous_mark, high_mark: the cursor before and after each
+    extraction of the feed; a repeated landing leaves it where it was."""
+    reached = feed.groupBy("ingested_at").agg(F.max("row_index").alias("top"))
+    # One row per extraction, so the single window partition stays small.
+    w = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, 0)
+    marks = reached.select("ingested_at", F.max("top").over(w).alias("high_mark"))
+    return marks.select("ingested_at", F.lag("high_mark").over(Window.orderBy("ingested_at")).alias("previous_mark"),
+                        "high_mark")
+
+
+def clean_feed_by_batches(feed: DataFrame, root: str) -> DataFrame:
+    """Clean every extraction of the feed as its own batch (imputation means per batch).
+
+    An extraction's batch holds its rows above the mark of the extractions
+    before, one per row_index, so a repeated landing adds nothing.  Writes the
+    marks and the clean rows, one ``batch`` partition per extraction, below
+    ``root``, and returns batch_at, row_index, city_id, dt, avg_temp, avg_temp_unc.
     """
-    per_extraction = feed.groupBy("ingested_at").agg(F.max("row_index").alias("batch_max"))
-    w = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    lows = per_extraction.select("ingested_at", F.max("batch_max").over(w).alias("low_mark"))
-    rows = feed.join(lows, on="ingested_at", how="inner")
-    in_batch = F.col("low_mark").isNull() | (F.col("row_index") > F.col("low_mark"))
-    return (rows.where(in_batch).drop("low_mark")
-            .withColumnRenamed("ingested_at", "batch_at")
-            .dropDuplicates(["row_index"]))
-
-
-def clean_feed_by_batches(feed: DataFrame) -> DataFrame:
-    """batch_at, row_index, city_id, dt, avg_temp, avg_temp_unc: every
-    extraction cleaned as its own batch (imputation means per batch)."""
-    batch = batches_of_feed(feed).where(F.col("city_id").isNotNull())
+    spark = feed.sparkSession
+    extraction_marks(feed).coalesce(1).write.mode("overwrite").parquet(f"{root}/marks")
+    # One row per extraction is sent to the feed: a join on the extraction time
+    # would put the first extraction, most of the feed, into one task.
+    marks = F.broadcast(spark.read.parquet(f"{root}/marks").select("ingested_at", "previous_mark"))
+    above = F.col("previous_mark").isNull() | (F.col("row_index") > F.col("previous_mark"))
+    batch = (feed.join(marks, on="ingested_at", how="inner").where(above & F.col("city_id").isNotNull())
+             .select("row_index", "city_id", "dt", "avg_temp", "avg_temp_unc", F.col("ingested_at").alias("batch_at"))
+             .dropDuplicates(["row_index"]))
     batch = fill_null_constant(batch, ["avg_temp_unc"], 0.0)
     batch = impute_group_mean(batch, ["batch_at", "city_id"], "avg_temp")
     batch = round_measures(batch, ["avg_temp", "avg_temp_unc"])
-    return batch.select("batch_at", "row_index", "city_id", "dt", "avg_temp", "avg_temp_unc")
+    (batch.withColumn("batch", F.unix_micros("batch_at"))
+     .write.mode("overwrite").partitionBy("batch").parquet(f"{root}/clean"))
+    return spark.read.parquet(f"{root}/clean").select(
+        "batch_at", "row_index", "city_id", "dt", "avg_temp", "avg_temp_unc")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from climstar.functions.numeric import is_usable
 from climstar.operators.regression import ols_by_group
 from climstar.plans.climate import complete_years, country_series
+from climstar.session import checkpoint_root
 
 MONTHS = list(range(1, 13))
 
@@ -83,39 +84,49 @@ def warming_changepoints(series: DataFrame, min_years: int = 10) -> DataFrame:
 
 def anomaly_model(series: DataFrame, sites: DataFrame, country_temps: DataFrame,
                   clean_global: DataFrame, min_months: int = 36) -> DataFrame:
-    """Score every city reading against a per-city linear model of normal
-    temperature: city = a + b * country + c * global_land + seasonal cycle.
+    """Score every reading of ``series`` against its city's normal temperature.
 
-    Readings whose country has no value that month are scored with the
-    reduced model without the country term.  Returns city_id, dt, avg_temp,
-    expected, residual, score (residual over the model's residual standard
-    deviation) and model ("full" or "reduced").
+    Each city has up to three linear models: ``full`` (country and global
+    temperature of the month, and the season), ``reduced`` (without the
+    country) and ``seasonal`` (the season alone).  A reading is scored with
+    the first one that its month has the values for and that its city has
+    ``min_months`` months to fit.  Where none applies, model, expected,
+    residual and score are NULL, so no reading is lost.
+
+    Returns city_id, dt, avg_temp, expected, residual, score (the residual over
+    the standard deviation of the city's residuals under that model) and model.
     """
     glob = clean_global.where(is_usable("land_avg")).select("dt", F.col("land_avg").alias("global_temp"))
-    rows = (series.join(sites.select("city_id", "country"), on="city_id", how="inner")
-            .join(country_series(country_temps), on=["country", "dt"], how="left")
-            .join(glob, on="dt", how="inner"))
     angle = F.lit(2 * math.pi) * (F.month("dt") - 1) / 12
-    rows = rows.select("city_id", "dt", "avg_temp", "country_temp", "global_temp",
-                       F.cos(angle).alias("c"), F.sin(angle).alias("s"))
-    one = F.lit(1.0)
-    full_feats = [one, F.col("country_temp"), F.col("global_temp"), F.col("c"), F.col("s")]
-    reduced_feats = [one, F.col("global_temp"), F.col("c"), F.col("s")]
-
-    def fitted(df, feats, label):
-        fits = (ols_by_group(df, ["city_id"], F.col("avg_temp"), feats)
-                .where((F.col("n") >= min_months) & F.col("coef").isNotNull()))
-        pred = sum(F.col("coef")[i] * f for i, f in enumerate(feats))
-        scored = df.join(fits.select("city_id", "coef"), on="city_id", how="inner") \
-            .withColumn("expected", pred).withColumn("residual", F.col("avg_temp") - F.col("expected"))
-        spread = scored.groupBy("city_id").agg(F.stddev_pop("residual").alias("sd"))
-        return (scored.join(spread, on="city_id", how="inner")
-                .select("city_id", "dt", "avg_temp", "expected", "residual",
-                        F.when(F.col("sd") > 0, F.col("residual") / F.col("sd")).alias("score"),
-                        F.lit(label).alias("model")))
-
-    with_country = rows.where(F.col("country_temp").isNotNull())
-    full = fitted(with_country, full_feats, "full")
-    reduced = fitted(rows, reduced_feats, "reduced")
-    rest = reduced.join(full.select("city_id", "dt"), on=["city_id", "dt"], how="left_anti")
-    return full.unionByName(rest)
+    rows = (series.join(sites.select("city_id", "country"), on="city_id", how="left")
+            .join(country_series(country_temps), on=["country", "dt"], how="left")
+            .join(glob, on="dt", how="left")
+            .select("city_id", "dt", "avg_temp", "country_temp", "global_temp",
+                    F.cos(angle).alias("c"), F.sin(angle).alias("s")))
+    # Three fits and the scoring read the joined readings: build them once.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+
+    season = [F.lit(1.0), F.col("c"), F.col("s")]
+    models = {"full": season + [F.col("global_temp"), F.col("country_temp")],
+              "reduced": season + [F.col("global_temp")],
+              "seasonal": season}
+    scored = rows
+    for name, features in models.items():
+        complete = rows
+        for feature in features[len(season):]:
+            complete = complete.where(feature.isNotNull())
+        fits = (ols_by_group(complete, ["city_id"], F.col("avg_temp"), features, name)
+                .where(F.col("n") >= min_months).drop("n"))
+        scored = scored.join(fits, on="city_id", how="left")
+    # A missing coefficient or value makes the whole prediction NULL.
+    predictions = {name: sum(F.col(name)[i] * f for i, f in enumerate(features))
+                   for name, features in models.items()}
+    scored = scored.select(
+        "city_id", "dt", "avg_temp", F.coalesce(*predictions.values()).alias("expected"),
+        F.coalesce(*[F.when(p.isNotNull(), F.lit(name)) for name, p in predictions.items()]).alias("model"))
+    scored = scored.withColumn("residual", F.col("avg_temp") - F.col("expected"))
+    spread = scored.groupBy("city_id", "model").agg(F.stddev_pop("residual").alias("sd"))
+    return (scored.join(spread, on=["city_id", "model"], how="left")
+            .select("city_id", "dt", "avg_temp", "expected", "residual",
+                    F.when(F.col("sd") > 0, F.col("residual") / F.col("sd")).alias("score"), "model"))

@@ -100,9 +100,11 @@ def build_global_detail(clean_global: DataFrame, next_id: int = 0) -> DataFrame:
     return global_detail_rows(clean_global, next_id).drop("dt")
 
 
-def build_temperature_fact(country_rows: DataFrame, global_rows: DataFrame,
-                           city_rows: DataFrame) -> DataFrame:
-    """Fact: dt, country_detail_id, global_detail_id, city_detail_id.
+def align_readings(country_rows: DataFrame, global_rows: DataFrame, city_rows: DataFrame,
+                   country_cols: list[str] = (), global_cols: list[str] = (),
+                   city_cols: list[str] = ()) -> DataFrame:
+    """Detail rows of the three levels aligned by month and country: dt,
+    country_id, the three detail ids and the extra columns asked for.
 
     First every country reading pairs with the global reading of its month
     (global months with no country reading stand alone); then every row with a
@@ -116,25 +118,46 @@ def build_temperature_fact(country_rows: DataFrame, global_rows: DataFrame,
     anti join against the distinct (month, country) keys of the cities, which
     are aggregated map-side first.
     """
-    country = country_rows.select("dt", "country_id", "country_detail_id")
-    world = global_rows.select("dt", "global_detail_id")
-    city = city_rows.select("dt", "country_id", "city_detail_id")
+    country = country_rows.select("dt", "country_id", "country_detail_id", *country_cols)
+    world = global_rows.select("dt", "global_detail_id", *global_cols)
+    city = city_rows.select("dt", "country_id", "city_detail_id", *city_cols)
 
     # Country rows with the global reading of their month, if any ...
     with_global = country.join(world, on="dt", how="left")
     # ... and global months that no country reading shares.
-    global_alone = (world.join(country.select("dt").distinct(), on="dt", how="left_anti")
-                    .select("dt", F.lit(None).cast("long").alias("country_id"),
-                            F.lit(None).cast("long").alias("country_detail_id"),
-                            "global_detail_id"))
-    aligned = with_global.unionByName(global_alone)
+    global_alone = world.join(country.select("dt").distinct(), on="dt", how="left_anti")
+    aligned = with_global.unionByName(global_alone, allowMissingColumns=True)
 
     keys = ["dt", "country_id"]
     # Every city reading once, with its aligned partners or alone; NULL
     # country ids never match, so such readings stand alone.
     city_side = city.join(aligned.where(F.col("country_id").isNotNull()), on=keys, how="left")
     city_keys = city.select(*keys).where(F.col("country_id").isNotNull()).distinct()
-    aligned_alone = (aligned.join(city_keys, on=keys, how="left_anti")
-                     .withColumn("city_detail_id", F.lit(None).cast("long")))
-    cols = ["dt", "country_detail_id", "global_detail_id", "city_detail_id"]
-    return city_side.select(*cols).unionByName(aligned_alone.select(*cols))
+    aligned_alone = aligned.join(city_keys, on=keys, how="left_anti")
+    return city_side.unionByName(aligned_alone, allowMissingColumns=True)
+
+
+def build_temperature_fact(country_rows: DataFrame, global_rows: DataFrame,
+                           city_rows: DataFrame) -> DataFrame:
+    """Fact: dt, country_detail_id, global_detail_id, city_detail_id."""
+    return align_readings(country_rows, global_rows, city_rows).select(
+        "dt", "country_detail_id", "global_detail_id", "city_detail_id")
+
+
+def flatten_star(country_rows: DataFrame, global_rows: DataFrame, city_rows: DataFrame,
+                 country_dim: DataFrame, city_dim: DataFrame) -> DataFrame:
+    """The fact with the names, positions and temperatures behind its ids.
+
+    The temperatures travel with the detail rows while the fact is aligned, so
+    the finished fact is not joined back to the detail tables.  A country with
+    several display names shows the first in binary order.
+    """
+    facts = align_readings(
+        country_rows.withColumnRenamed("avg_temp", "country_temp"), global_rows,
+        city_rows.withColumnRenamed("avg_temp", "city_temp"),
+        ["country_temp"], ["land_avg", "land_ocean_avg"], ["city_id", "city_temp"])
+    names = country_dim.groupBy("country_id", "country").agg(F.min("display_name").alias("display_name"))
+    return (facts.join(names, on="country_id", how="left").join(city_dim, on="city_id", how="left")
+            .select("dt", "country_detail_id", "global_detail_id", "city_detail_id", "country",
+                    "display_name", "country_temp", "city_id", "city", "latitude", "longitude",
+                    "city_temp", "land_avg", "land_ocean_avg"))

@@ -17,15 +17,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climstar.operators.keys import dense_index
 from climstar.plans import cleaning, star
 from climstar.plans.incremental import (KeyStore, LandingArea, extract_after_date,
                                         extract_after_key)
+from climstar.sources.csv import read_staged
 from climstar.sources.files import exists, write_partition
 
 # Warehouse tables in load order, with their columns and types.
@@ -43,8 +45,9 @@ WAREHOUSE_TABLES = {
                          ("country_detail_id", "bigint"), ("global_detail_id", "bigint"),
                          ("city_detail_id", "bigint")],
 }
-# The city dimension is a snapshot: each load replaces it.
-SNAPSHOT_TABLES = ("city_dimension",)
+# Replaced by each load: cities follow the present snapshot, and the names of
+# all countries follow the present lookup (their ids come from the key store).
+SNAPSHOT_TABLES = ("country_dimension", "city_dimension")
 
 
 class Warehouse:
@@ -108,12 +111,58 @@ class Warehouse:
         self.append("temperature_fact", keyed, load_id)
 
 
-def load_warehouse_fact(fact: DataFrame, warehouse: Warehouse, load_id: int = 0) -> DataFrame:
-    """Declare the warehouse, append ``fact`` with identity keys and return the
-    stored fact table."""
-    warehouse.declare()
-    warehouse.append_fact(fact, load_id)
-    return warehouse.read("temperature_fact").drop("load_id")
+    def load(self, tables: dict[str, DataFrame], load_id: int) -> None:
+        """Load the given tables in warehouse order: snapshots are replaced,
+        details appended, and fact rows appended with identity keys."""
+        self.declare()
+        for name in WAREHOUSE_TABLES:
+            if name not in tables:
+                continue
+            if name in SNAPSHOT_TABLES:
+                self.replace(name, tables[name])
+            elif name == "temperature_fact":
+                self.append_fact(tables[name], load_id)
+            else:
+                self.append(name, tables[name], load_id)
+
+
+def name_countries(keys: DataFrame, country_names: DataFrame) -> DataFrame:
+    """country, country_id, display_name: every known country with its present
+    display names (one row for each; NULL if it has none)."""
+    names = country_names.select("country", F.col("full_name").alias("display_name"))
+    return keys.join(names, on="country", how="left").select("country", "country_id", "display_name")
+
+
+def store_country_dimension(warehouse: Warehouse, store: KeyStore, sites: DataFrame, country_temps: DataFrame,
+                            country_names: DataFrame, run_id: int) -> DataFrame:
+    """Refresh the stored country dimension: known countries keep their ids,
+    new ones continue the counter, and every display name follows the lookup."""
+    keys = store.assign(star.country_names_seen(sites, country_temps), run_id)
+    warehouse.load({"country_dimension": name_countries(keys, country_names)}, run_id)
+    return warehouse.read("country_dimension")
+
+
+def load_staged_tables(warehouse: Warehouse, paths: dict[str, str], load_id: int = 0) -> DataFrame:
+    """Load staged text files (table name -> folder) and audit what arrived.
+
+    Fields are bound to the declared columns by the names in the headers.
+    Returns table_name, column_name, rows, non_null, distinct_values, counted
+    in the loaded tables.
+    """
+    warehouse.load({name: read_staged(warehouse.spark, path) for name, path in paths.items()}, load_id)
+    audits = [audit_columns(warehouse.read(name).drop("load_id"), name) for name in paths]
+    return reduce(DataFrame.unionByName, audits)
+
+
+def audit_columns(table: DataFrame, name: str) -> DataFrame:
+    """table_name, column_name, rows, non_null and distinct_values of each column."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in table.columns:
+        aggs += [F.count(c).alias(f"{c}_n"), F.count_distinct(c).alias(f"{c}_d")]
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("rows"),
+                                 F.col(f"{c}_n").alias("non_null"), F.col(f"{c}_d").alias("distinct_values"))
+                        for c in table.columns])
+    return table.agg(*aggs).select(F.lit(name).alias("table_name"), F.inline(columns))
 
 
 # ---------------------------------------------------------------- refresh run
@@ -226,26 +275,19 @@ def refresh_warehouse(spark: SparkSession, sources: SourceTables, root: str,
     checkpoint("keys")
 
     # 4. dimensions, details and fact, appended under this run's load id.
-    lookup = sources.country_names.select("country", F.col("full_name").alias("display_name"))
-    country_dim = keys.join(lookup, on="country", how="left").select("country", "country_id",
-                                                                     "display_name")
-    country_rows = star.country_detail_rows(clean["country_temps"], country_dim)
-    city_rows = star.city_detail_rows(clean["city_temps"], clean["city_sites"], country_dim)
-    global_rows = star.global_detail_rows(clean["global_temps"], next_global)
-    global_rows = global_rows.checkpoint(eager=True)
+    # The details feed their own tables and the fact, so they are built once.
+    country_rows = star.country_detail_rows(clean["country_temps"], keys).checkpoint(eager=True)
+    city_rows = star.city_detail_rows(clean["city_temps"], clean["city_sites"], keys).checkpoint(eager=True)
+    global_rows = star.global_detail_rows(clean["global_temps"], next_global).checkpoint(eager=True)
     added_global = global_rows.count()
-    fact = star.build_temperature_fact(country_rows, global_rows, city_rows)
-
-    wh = Warehouse(spark, f"{root}/warehouse", database)
-    wh.declare()
-    new_dim = store.added(run_id).join(lookup, on="country", how="left").select("country", "country_id",
-                                                                      "display_name")
-    wh.append("country_dimension", new_dim, run_id)
-    wh.replace("city_dimension", star.build_city_dimension(clean["city_sites"]))
-    wh.append("country_detail", country_rows, run_id)
-    wh.append("city_detail", city_rows, run_id)
-    wh.append("global_detail", global_rows, run_id)
-    wh.append_fact(fact, run_id)
+    Warehouse(spark, f"{root}/warehouse", database).load({
+        "country_dimension": name_countries(keys, sources.country_names),
+        "city_dimension": star.build_city_dimension(clean["city_sites"]),
+        "country_detail": country_rows,
+        "city_detail": city_rows,
+        "global_detail": global_rows,
+        "temperature_fact": star.build_temperature_fact(country_rows, global_rows, city_rows),
+    }, run_id)
     checkpoint("load")
 
     # 5. commit: marks and counters of this run, written last.
@@ -255,6 +297,42 @@ def refresh_warehouse(spark: SparkSession, sources: SourceTables, root: str,
     return run_id
 
 
+def replay_runs(spark: SparkSession, sources: SourceTables, root: str) -> DataFrame:
+    """Load an empty warehouse below ``root`` run by run: run k takes the k-th
+    extraction of each reading feed (none if the feed has fewer).
+
+    Returns what every run added, counted in the stored tables: run,
+    new_countries, country_rows, city_rows, global_rows, fact_rows and
+    last_temp_id.
+    """
+    feeds = {name: getattr(sources, name) for name in ("city_temps", "country_temps", "global_temps")}
+    # One value per extraction of the feed's history.
+    times = {name: [r.t for r in feed.select(F.unix_micros("ingested_at").alias("t")).distinct()
+                    .orderBy("t").collect()] for name, feed in feeds.items()}
+    runs = max(map(len, times.values()))
+    for k in range(runs):
+        batch = {name: feed.where(F.unix_micros("ingested_at") == times[name][k]) if k < len(times[name])
+                 else feed.where(F.lit(False)) for name, feed in feeds.items()}
+        refresh_warehouse(spark, replace(sources, **batch), root)
+
+    wh = Warehouse(spark, f"{root}/warehouse")
+    stored = spark.read.parquet(f"{root}/keys/country/keys")
+    report = spark.range(runs).select(F.col("id").alias("load_id"))
+    counted = {"new_countries": stored.withColumnRenamed("run_id", "load_id"),
+               "country_rows": wh.read("country_detail"), "city_rows": wh.read("city_detail"),
+               "global_rows": wh.read("global_detail"), "fact_rows": wh.read("temperature_fact")}
+    for name, table in counted.items():
+        added = table.groupBy(F.col("load_id").cast("long").alias("load_id")).agg(F.count(F.lit(1)).alias(name))
+        report = report.join(added, on="load_id", how="left")
+    top = wh.read("temperature_fact").groupBy("load_id").agg(F.max("temp_id").alias("top"))
+    # One row per run, so the single window partition stays small.
+    so_far = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, 0)
+    return report.join(top, on="load_id", how="left").select(
+        (F.col("load_id") + 1).cast("int").alias("run"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in counted],
+        F.max("top").over(so_far).alias("last_temp_id"))
+
+
 def warehouse_summary(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """table, rows, checksum of each warehouse table (order-independent).
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from climstar.functions.text import replace_invalid_utf8
 from climstar.session import fresh_work_dir
 
 CORRUPT = "_corrupt_record"
@@ -54,3 +55,41 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with headed, comma-separated files (one per partition)."""
     df.write.mode("overwrite").option("header", "true").csv(path)
+
+
+# Form of staged tables.  Every field is quoted, so commas, quotes, line breaks
+# and outer blanks survive, and NULL has a mark of its own beside empty text.
+STAGED_NULL = "\\N"
+STAGED_FORMAT = {"header": "true", "quote": '"', "escape": '"', "nullValue": STAGED_NULL,
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def stage_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed text files that :func:`read_staged` reads without loss.
+
+    Text that starts with a backslash gets a second one, so that none can be
+    mistaken for the NULL mark.
+    """
+    fields = []
+    for name, kind in df.dtypes:
+        c = F.col(name)
+        if kind == "string":
+            c = F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
+        fields.append(c.cast("string").alias(name))
+    (df.select(*fields).write.mode("overwrite").options(**STAGED_FORMAT)
+     .option("quoteAll", "true").option("emptyValue", "").csv(path))
+
+
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """Read staged text files; every column is text, named by the header.
+
+    Bytes that are not valid UTF-8 become question marks.  The files are read
+    as single-byte text first, which keeps the original bytes for that check.
+    """
+    raw = (spark.read.options(**STAGED_FORMAT).option("multiLine", "true")
+           .option("encoding", "ISO-8859-1").csv(path))
+    fields = []
+    for name in raw.columns:
+        c = replace_invalid_utf8(F.encode(F.col(f"`{name}`"), "ISO-8859-1").cast("string"))
+        fields.append(F.when(c.startswith("\\"), F.substring(c, F.lit(2), F.length(c))).otherwise(c).alias(name))
+    return raw.select(*fields)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SOURCE_TABLES = ("city_obs", "city_sites", "city_temps", "country_temps",
+SOURCE_TABLES = ("city_obs", "city_sites", "city_site_snapshots", "city_temps", "country_temps",
                  "global_temps", "country_names")
 
 

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("city_obs", "city_sites", "city_temps", "country_temps", "global_temps", "country_names")
+TABLES = ("city_obs", "city_sites", "city_site_snapshots", "city_temps", "country_temps", "global_temps", "country_names")
 
 
 def data_root() -> str:

@@ -126,5 +126,9 @@ def test_anomaly_model_scores_every_modelled_reading(spark, data_root):
     rows = jobs.multivariate_anomaly_model(spark, tables_dir).collect()
     keys = [(r.city_id, r.dt) for r in rows]
     assert len(keys) == len(set(keys))
+    assert any(r.model == "full" for r in rows)
     for r in rows:
-        assert math.isclose(r.residual, r.avg_temp - r.expected, abs_tol=1e-9)
+        if r.model is None:
+            assert r.expected is None and r.score is None
+        else:
+            assert math.isclose(r.residual, r.avg_temp - r.expected, abs_tol=1e-9)
