@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precision used for exact means: 16 integer and 12 fractional digits.  The
-# sum buffer widens to 38 digits, far beyond any temperature total.
-MEAN_DECIMAL = "decimal(28,12)"
+# Precision used for exact means: 22 integer and 12 fractional digits.  Values
+# from EXACT_LIMIT on have no exact decimal here; a group that holds one gets the
+# mean of its doubles, which then carry no decimals anyway.
+MEAN_DECIMAL = "decimal(34,12)"
+EXACT_LIMIT = 1e21
 
 
 def col_(c: str | Column) -> Column:
@@ -38,10 +40,9 @@ def null_or_nan_to(c: str | Column, value: float = 0.0) -> Column:
 
 
 def as_decimal(c: str | Column) -> Column:
-    """Exact decimal form of a finite double (NULL for NULL, NaN and infinities)."""
+    """Exact decimal form of a double (NULL for NULL, NaN and values beyond EXACT_LIMIT)."""
     c = col_(c)
-    finite = is_usable(c) & (F.abs(c) < F.lit(float("inf")))
-    return F.when(finite, c.cast(MEAN_DECIMAL))
+    return F.when(is_usable(c) & (F.abs(c) < EXACT_LIMIT), c.cast(MEAN_DECIMAL))
 
 
 def exact_mean(c: str | Column) -> Column:
@@ -52,7 +53,9 @@ def exact_mean(c: str | Column) -> Column:
 def exact_mean_3(c: str | Column) -> Column:
     """Aggregate: exact mean of usable values, rounded to 3 decimals (halves
     away from zero), as a double.  NULL when the group has no usable value."""
-    return F.round(exact_mean(c), 3).cast("double")
+    usable = usable_or_null(c)
+    return (F.when(F.max(F.abs(usable)) >= EXACT_LIMIT, F.avg(usable))
+            .otherwise(F.round(exact_mean(c), 3).cast("double")))
 
 
 def nan_aware_mean(c: str | Column) -> Column:
@@ -60,8 +63,7 @@ def nan_aware_mean(c: str | Column) -> Column:
     otherwise the exact mean of the non-NULL values (NULL when none)."""
     c = col_(c)
     has_nan = F.max(F.when(F.isnan(c), F.lit(1)).otherwise(F.lit(0))) > 0
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(
-        F.round(exact_mean(c), 3).cast("double"))
+    return F.when(has_nan, F.lit(float("nan"))).otherwise(exact_mean_3(c))
 
 
 def round3(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from climstar.operators import series as series_ops
 from climstar.plans import (cleaning, climate, feed_audit, geo, incremental, models, normalize, reports,
                             revisions, star, warehouse)
-from climstar.session import fresh_work_dir
+from climstar.session import checkpoint_root, fresh_work_dir
 from climstar.sources import csv
 from climstar.sources.tables import Sources
 
@@ -174,15 +174,21 @@ def flatten_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def _clean_known_cities(src: Sources) -> DataFrame:
+    return series_ops.known_cities(cleaning.clean_city_readings(src.city_temps), src.city_sites)
+
+
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = StarInputs(spark, tables_dir)
-    return reports.top_cities(s.city_rows(), s.sites, 5)
+    src = Sources(spark, tables_dir)
+    return reports.top_cities(_clean_known_cities(src), src.city_sites, 5)
 
 
 def top_cities_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = StarInputs(spark, tables_dir)
+    src = Sources(spark, tables_dir)
     # The readings feed both the ranking and the yearly means: write them once.
-    return reports.top_cities_yearly(s.city_rows().checkpoint(eager=True), s.sites, 5)
+    checkpoint_root(spark)
+    readings = _clean_known_cities(src).select("city_id", "dt", "avg_temp").checkpoint(eager=True)
+    return reports.top_cities_yearly(readings, src.city_sites, 5)
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +216,7 @@ def land_ocean_gap_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.city_yearly_means(StarInputs(spark, tables_dir).city_rows())
+    return reports.city_yearly_means(_clean_known_cities(Sources(spark, tables_dir)))
 
 
 def country_yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:

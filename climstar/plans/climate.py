@@ -240,10 +240,14 @@ def city_global_correlation(series: DataFrame, clean_global: DataFrame,
     both = complete_years(series).join(global_complete_years(clean_global), on="year", how="inner")
     stats = (both.groupBy("city_id")
              .agg(F.count(F.lit(1)).cast("int").alias("years"),
-                  F.corr("annual_mean", "global_mean").alias("r"),
-                  F.stddev_pop("annual_mean").alias("sx"),
-                  F.stddev_pop("global_mean").alias("sy")))
-    constant = (F.col("sx") == 0) | (F.col("sy") == 0) | F.isnan(F.col("r"))
+                  # corr() fails on a constant series where errors are on.
+                  F.try_divide(F.covar_pop("annual_mean", "global_mean"),
+                               F.stddev_pop("annual_mean") * F.stddev_pop("global_mean")).alias("r"),
+                  (F.max("annual_mean") - F.min("annual_mean")).alias("city_range"),
+                  (F.max("global_mean") - F.min("global_mean")).alias("global_range")))
+    # Equal years can differ by rounding noise, which has no correlation to report.
+    noise = 1e-9
+    constant = (F.col("city_range") < noise) | (F.col("global_range") < noise)
     return (stats.where(F.col("years") >= min_years)
             .select("city_id", "years", F.when(~constant, F.col("r")).alias("correlation")))
 
@@ -363,8 +367,17 @@ def approx_global_percentiles(series: DataFrame, percentiles=GLOBAL_PERCENTILES,
             .select(F.col("z.pct").cast("int").alias("pct"), F.col("z.temp").alias("temp")))
 
 
-def approx_reporting_cities_by_year(city_temps: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """year, cities: HyperLogLog estimate of distinct reporting city ids."""
-    return (city_temps.where(F.col("city_id").isNotNull())
-            .groupBy(_year().alias("year"))
-            .agg(F.approx_count_distinct("city_id", rsd).alias("cities")))
+def approx_reporting_cities_by_year(city_temps: DataFrame, rsd: float = 0.005,
+                                    exact_below: int = 20) -> DataFrame:
+    """year, cities: HyperLogLog estimate of distinct reporting city ids.
+
+    Years with few cities, where one city more or less shows, are counted
+    exactly: all whose estimate is below twice ``exact_below``.
+    """
+    rows = city_temps.where(F.col("city_id").isNotNull()).select("city_id", _year().alias("year"))
+    estimates = rows.groupBy("year").agg(F.approx_count_distinct("city_id", rsd).alias("estimate"))
+    few = estimates.where(F.col("estimate") < 2 * exact_below).select("year")
+    exact = (rows.join(few, on="year", how="left_semi")
+             .groupBy("year").agg(F.count_distinct("city_id").alias("exact")))
+    return (estimates.join(exact, on="year", how="left")
+            .select("year", F.coalesce("exact", "estimate").alias("cities")))

@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climstar.functions.numeric import as_decimal, is_usable
+from climstar.functions.numeric import MEAN_DECIMAL, as_decimal, is_usable
 from climstar.functions.times import instant, utc_aware
 from climstar.operators.series import known_cities, latest_city_series
 from climstar.plans.normalize import valid_lines
@@ -139,7 +139,7 @@ def restated_city_years(city_temps: DataFrame, city_sites: DataFrame) -> DataFra
                   F.count_if(F.col("top").isNull()).alias("added")))
     series = Window.partitionBy("city_id", "year").orderBy("ingested_at")
     upto = series.rowsBetween(Window.unboundedPreceding, 0)
-    totals = steps.select("*", F.sum("change").over(upto).cast("decimal(28,12)").alias("total"),
+    totals = steps.select("*", F.sum("change").over(upto).cast(MEAN_DECIMAL).alias("total"),
                           F.sum("added").over(upto).alias("new_readings"))
     means = totals.select("*", F.round(F.col("total") / F.col("new_readings").cast("decimal(4,0)"), 3)
                           .cast("double").alias("new_mean"))

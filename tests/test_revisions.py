@@ -7,7 +7,7 @@ import math
 import os
 
 from climstar import jobs
-from climstar.plans import revisions, warehouse
+from climstar.plans import cleaning, climate, revisions, warehouse
 from climstar.plans.incremental import KeyStore
 from climstar.sources import csv
 
@@ -88,3 +88,28 @@ def test_every_current_reading_gets_a_row_in_the_anomaly_model(spark, data_root)
     tables_dir = os.path.join(data_root, "odd")
     assert (jobs.multivariate_anomaly_model(spark, tables_dir).count()
             == jobs.latest_city_readings(spark, tables_dir).count())
+
+
+def test_years_with_few_cities_are_counted_exactly(spark):
+    feed = spark.range(2000 * 19).selectExpr(
+        "id * 7919 AS city_id", "make_timestamp_ntz(CAST(1 + id % 2000 AS int), 1, 1, 0, 0, 0) AS dt")
+    counts = climate.approx_reporting_cities_by_year(feed).groupBy("cities").count().collect()
+    assert [tuple(r) for r in counts] == [(19, 2000)]
+
+
+def test_constant_city_series_has_no_correlation(spark):
+    months = spark.range(12 * 12).selectExpr(
+        "make_timestamp_ntz(CAST(1990 + id DIV 12 AS int), CAST(1 + id % 12 AS int), 1, 0, 0, 0) AS dt", "id")
+    series = months.selectExpr("1L AS city_id", "dt", "0.1 * (id % 12) + 0.03D AS avg_temp")
+    world = months.selectExpr("dt", "CAST(id AS double) AS land_avg")
+    assert [tuple(r) for r in climate.city_global_correlation(series, world).collect()] == [(1, 12, None)]
+
+
+def test_cleaning_keeps_readings_of_any_size(spark):
+    at = day(1)
+    rows = [(1, 7, dt.datetime(1990, 1, 1), 1e17, 0.1, at), (2, 7, dt.datetime(1990, 2, 1), None, 0.1, at),
+            (3, 8, dt.datetime(1990, 1, 1), 4e30, 0.1, at), (4, 8, dt.datetime(1990, 2, 1), None, 0.1, at)]
+    feed = spark.createDataFrame(rows, "row_index long, city_id long, dt timestamp_ntz, avg_temp double, "
+                                       "avg_temp_unc double, ingested_at timestamp")
+    got = {r.row_index: r.avg_temp for r in cleaning.clean_city_readings(feed).collect()}
+    assert got == {1: 1e17, 2: 1e17, 3: 4e30, 4: 4e30}
