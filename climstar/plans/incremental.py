@@ -143,10 +143,6 @@ class KeyStore:
             df = df.where(F.col("run_id") < F.lit(before_run))
         return df.select(*self.key_cols, self.id_col)
 
-    def added(self, run_id: int) -> DataFrame:
-        """Keys first stored by run ``run_id``."""
-        return self.spark.read.parquet(f"{self.root}/keys/run_id={run_id}")
-
     def next_id(self, before_run: int | None = None) -> int:
         path = f"{self.root}/counter"
         if not exists(self.spark, path):
