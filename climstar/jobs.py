@@ -422,10 +422,10 @@ def city_name_ambiguity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw city file
 
 def validate_city_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the raw city file (valid lines and quarantine written) and return
-    the quarantine: line_no, field, bad_value."""
-    paths = normalize.load_city_file(Sources(spark, tables_dir).city_obs,
-                                     fresh_work_dir(spark, "city_file"))
+    """Split the raw city file into valid lines and quarantine (both written)
+    and return the quarantine: line_no, field, bad_value."""
+    paths = normalize.split_city_file(Sources(spark, tables_dir).city_obs,
+                                      fresh_work_dir(spark, "city_file"))
     return spark.read.parquet(paths["quarantine"])
 
 
