@@ -1,23 +1,25 @@
 """Find secrets in texts: fixed patterns, and a conditional random field for the rest.
 
 Patterns find assignments (``password = ...``), access keys and long hexadecimal
-strings.  The field tags tokens as beginning of a secret, inside or outside, from
-a token's shape, its neighbours and the text it stands in; the best tags come
-from Viterbi's algorithm.  It learns from texts whose secrets the patterns know,
-with the telling words hidden half of the time, so that it must also go by shape
-and context.
-
-Plain words (letters with usual punctuation) are outside by definition.  The
-tokens between them form short chains, each with its plain neighbours as context,
-so only a small part of a text reaches the field.
+strings.  The field tags every token of a text as beginning of a secret, inside
+or outside, from the token's shape and word, those of the tokens before and after
+it, and the text it stands in; the best tags come from Viterbi's algorithm.  It
+learns from texts whose secrets the patterns know, with the telling words hidden
+half of the time, so that it must also go by shape and context.
+
+A token's part in the scores is worked out once per distinct token.  Viterbi's
+algorithm runs over the stretches that could add more as a secret than as plain
+text; the other tokens are outside on every best path, so nothing is lost.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +35,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "model")
 
-# A token that may belong to a secret holds a digit or a sign that plain words lack.
-_ODD = re.compile(r"[0-9_=+/\\@:]")
-_TOKEN = re.compile(r"\S+")
+# A token runs to white space or to a quote that closes a value.
+_TOKEN = re.compile(r"""(?:[^\s"'`]++|["'`](?![\s,;:.)\]}>]|\Z))++""")
 _HINT = re.compile(rf"{_KEY}|[Bb]earer|[Cc]redential|[Aa]uth|[Kk]ey")
+_NAME = re.compile(r"[^\W\d_]++(?!\d)")
+_OPENING, _CLOSING = "\"'`([{<,;", ",;.)]}>"
 OUTSIDE, BEGIN, INSIDE = range(3)
-SLOTS = 1 << 12
+SLOTS = 1 << 14
+EDGE = ""  # stands before the first and after the last token of a text
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -52,155 +56,236 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def token_chains(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens (start, end) that are not plain words."""
-    chain: list[tuple[int, int]] = []
-    at = 0
-    while odd := _ODD.search(text, at):
-        start = odd.start()
-        while start > at and not text[start - 1].isspace():
-            start -= 1
-        end = _TOKEN.match(text, start).end()
-        if chain and text[chain[-1][1]:start].strip():
-            yield chain
-            chain = []
-        if not chain:
-            # The word before may be the name of what follows, as in: token = "..."
-            name = re.search(r"\S+\s*$", text[max(0, start - 40):start])
-            if name and _HINT.search(name[0]):
-                first = max(0, start - 40) + name.start()
-                chain.append((first, first + len(name[0].rstrip())))
-        chain.append((start, end))
-        at = end
-    if chain:
-        yield chain
-
-
-def _features(token: str) -> list[str]:
-    core = token.strip("\"'`,;.()[]{}<>")
-    digits, letters = sum(c.isdigit() for c in core), sum(c.isalpha() for c in core)
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", "9", core))[:8]
-    distinct = len(set(core)) / max(1, len(core))
-    return [f"len{min(10, len(core) // 4)}", f"mix{min(9, 10 * digits // max(1, len(core)))}", f"shape{shape}",
-            f"case{core.islower()}{core.isupper()}", f"distinct{int(4 * distinct)}", f"hint{bool(_HINT.search(token))}",
-            f"hex{bool(re.fullmatch('[0-9a-fA-F]+', core))}", f"sign{'=' in token}{':' in token}{'@' in token}{'/' in token}",
-            f"runs{min(6, len(re.findall('[0-9]+', core)))}letters{min(5, letters // 4)}", f"quoted{token[:1] in chr(34) + chr(39)}"]
+def _slot(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "replace")) % SLOTS
 
 
-def chain_features(text: str, chain: list[tuple[int, int]]) -> list[np.ndarray]:
-    """Hashed features of each token: its own, its neighbours' in the chain, and the text's."""
-    own = [_features(text[a:b]) for a, b in chain]
-    file = f"size{min(8, len(text) // 1000)}", f"lines{min(5, int(math.log2(1 + text.count(chr(10)))))}"
-    rows = []
-    for i, features in enumerate(own):
-        names = [*features, *file, "bias", *(f"<{f}" for f in (own[i - 1] if i else ["edge"])),
-                 *(f">{f}" for f in (own[i + 1] if i + 1 < len(own) else ["edge"]))]
-        rows.append(np.array(sorted({_slot(n) for n in names})))
-    return rows
+_shape_slot = lru_cache(10_000)(_slot)
 
 
-_slots: dict[str, int] = {}
+@lru_cache(10_000)
+def _plain_slot(length: int, lower: bool) -> int:
+    return _slot(f"plain{min(10, length)}{lower}")
 
 
-def _slot(name: str) -> int:
-    found = _slots.get(name)
-    if found is None:
-        if len(_slots) > 100_000:
-            _slots.clear()
-        value = 0
-        for byte in name.encode():
-            value = (value * 257 + byte + 1) % 2_147_483_647
-        found = _slots[name] = value % SLOTS
-    return found
+def token_features(token: str, hide_names: bool = False) -> list[int]:
+    """Hashed features of a token's shape and word; ``hide_names`` leaves out what tells the name of a secret."""
+    core = token.strip("\"'`,;.()[]{}<>")
+    hint = bool(_HINT.search(token))
+    if not hint and core.isalpha() and (core.islower() or core.istitle()):
+        return [_plain_slot(len(core) // 4, core.islower()), _slot("word" + core.lower())]
+    digits, letters = sum(map(str.isdigit, core)), sum(map(str.isalpha, core))
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", "9", core))[:8]
+    names = [f"len{min(10, len(core) // 4)}", f"mix{min(9, 10 * digits // max(1, len(core)))}", f"shape{shape}",
+             f"case{core.islower()}{core.isupper()}", f"distinct{4 * len(set(core)) // max(1, len(core))}",
+             f"hex{bool(re.fullmatch('[0-9a-fA-F]+', core))}", f"sign{'=' in token}{':' in token}{'@' in token}{'/' in token}",
+             f"runs{min(6, len(re.findall('[0-9]+', core)))}letters{min(5, letters // 4)}",
+             f"humps{min(3, len(re.findall('[a-z][A-Z]', core)))}", f"quoted{token[:1] in chr(34) + chr(39)}", f"edge{not token}"]
+    slots = [_shape_slot(n) for n in names]
+    if not (hint and hide_names):
+        name = _NAME.match(core)
+        slots += [_shape_slot(f"hint{hint}"), _slot(f"word{name[0].lower() if name else ''}")]
+    return slots
+
+
+def text_features(text: str) -> list[int]:
+    """Hashed features of a text's length and its number of lines, always two."""
+    lines = int(math.log2(1 + text.count("\n")))
+    return [_shape_slot(f"size{min(8, len(text) // 1000)}"), _shape_slot(f"lines{min(5, lines)}")]
+
+
+def _padded(features: list[list[int]]) -> np.ndarray:
+    """One row per list; the slot after the last, whose weight is zero, fills them up."""
+    width = max(map(len, features))
+    return np.array([[*x, *[SLOTS] * (width - len(x))] for x in features])
+
+
+class _TokenScores(dict):
+    """Row number of each token met so far; ``rows`` holds what it adds to its own tags and its neighbours'."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.rows, self.new = np.concatenate([weights, np.zeros((1, 9))]), np.zeros((1024, 9)), []
+
+    def __missing__(self, token: str) -> int:
+        self.new.append(token_features(token))
+        self[token] = row = len(self)
+        return row
+
+    def numbers(self, tokens: list[str]) -> np.ndarray:
+        found = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        if self.new:
+            while len(self.rows) < len(self):
+                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+            first = len(self) - len(self.new)
+            # Plain words have two features and are by far the most.
+            for plain in (True, False):
+                chosen = [i for i, x in enumerate(self.new) if (len(x) == 2) == plain]
+                for start in range(0, len(chosen), 4096):
+                    part = chosen[start:start + 4096]
+                    self.rows[np.array(part) + first] = self.weights[_padded([self.new[i] for i in part])].sum(1)
+            self.new = []
+        return found
 
 
 @dataclass
 class SecretTagger:
-    """A linear-chain conditional random field over outside, begin and inside."""
+    """A linear-chain conditional random field over outside, begin and inside.
 
-    weights: np.ndarray  # SLOTS x 3
-    moves: np.ndarray  # from tag x to tag; the last row starts a chain
+    A feature has nine weights: for the tags of its own token, of the token after
+    it and of the token before it.
+    """
+
+    weights: np.ndarray  # SLOTS x 9
+    moves: np.ndarray  # from tag x to tag; a text starts as after an outside token
+    known: _TokenScores | None = field(default=None, repr=False, compare=False)
 
-    def _emissions(self, rows: list[np.ndarray]) -> np.ndarray:
-        return np.stack([self.weights[r].sum(0) for r in rows])
+    def scores(self, text: str, tokens: list[str]) -> np.ndarray:
+        """Score of each tag for every token, moves left aside."""
+        if self.known is None or len(self.known) > 150_000:
+            self.known = _TokenScores(self.weights)
+        at = self.known.numbers([EDGE, *tokens, EDGE])
+        rows = self.known.rows
+        return (rows[at[1:-1], :3] + rows[at[:-2], 3:6] + rows[at[2:], 6:]
+                + self.weights[text_features(text), :3].sum(0))
 
-    def best_tags(self, rows: list[np.ndarray]) -> list[int]:
+    def best_tags(self, scores: np.ndarray) -> np.ndarray:
         """Viterbi's path; a secret cannot continue where none began."""
-        scores = self._emissions(rows)
-        best, back = self.moves[3] + scores[0], []
+        # The most that a token can add to a run of secrets, against outside all through.
+        moves = self.moves - self.moves[OUTSIDE, OUTSIDE]
+        most = (scores[:, 1:] + moves[:, 1:].max(0)).max(1) - scores[:, OUTSIDE]
+        total = np.concatenate([[0.0], np.cumsum(most)])
+        best_run = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total)[:-1]
+        # Leaving the run may add something too; the rest covers rounding.
+        open_at = np.flatnonzero(best_run >= -max(0.0, moves[1:, OUTSIDE].max()) - 1e-6)
+        tags = np.zeros(len(scores), int)
+        for part in np.split(open_at, np.flatnonzero(np.diff(open_at) > 1) + 1):
+            if len(part):
+                tags[part] = self._path(scores[part], part[-1] + 1 < len(scores))
+        return tags
+
+    def _path(self, scores: np.ndarray, outside_follows: bool) -> list[int]:
+        best, back = self.moves[OUTSIDE] + scores[0], []
         for row in scores[1:]:
-            options = best[:, None] + self.moves[:3]
+            options = best[:, None] + self.moves
             back.append(options.argmax(0))
             best = options.max(0) + row
-        tags = [int(best.argmax())]
+        tags = [int((best + self.moves[:, OUTSIDE] * outside_follows).argmax())]
         for step in reversed(back):
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
-    def gradient(self, rows: list[np.ndarray], tags: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Expected minus observed tags of each token, and of each move, by the forward-backward algorithm."""
-        scores, n = self._emissions(rows), len(rows)
-        total = lambda x, axis: np.log(np.exp(x - (top := x.max(axis, keepdims=True))).sum(axis)) + top.squeeze(axis)
-        forward, backward = [self.moves[3] + scores[0]], [np.zeros(3)]
-        for row in scores[1:]:
-            forward.append(total(forward[-1][:, None] + self.moves[:3], 0) + row)
-        for row in scores[:0:-1]:
-            backward.append(total(self.moves[:3] + row + backward[-1], 1))
-        backward.reverse()
-        norm = total(forward[-1], 0)
-        tokens = np.exp(np.array(forward) + np.array(backward) - norm)
-        moves = np.zeros((4, 3))
-        moves[3] = tokens[0]
-        moves[3, tags[0]] -= 1
-        for i in range(1, n):
-            moves[:3] += np.exp(forward[i - 1][:, None] + self.moves[:3] + scores[i] + backward[i] - norm)
-            moves[tags[i - 1], tags[i]] -= 1
-        tokens[np.arange(n), tags] -= 1
-        return tokens, moves
+    def spans(self, text: str) -> list[tuple[int, int]]:
+        """(start, end) of every secret that the field sees, without quotes and brackets around it."""
+        tokens = _TOKEN.findall(text)
+        if not tokens:
+            return []
+        tags = self.best_tags(self.scores(text, tokens))
+        if not tags.any():
+            return []
+        found: list[tuple[int, int]] = []
+        for tag, token in zip(tags.tolist(), _TOKEN.finditer(text)):
+            if tag == BEGIN:
+                found.append(token.span())
+            elif tag == INSIDE:
+                found[-1] = found[-1][0], token.end()
+        trimmed = []
+        for a, b in found:
+            a = b - len(text[a:b].lstrip(_OPENING))
+            # A closing quote ends the value itself; otherwise the sentence's signs may hang on it.
+            trimmed.append((a, b if text[b:b + 1] in ("'", '"', "`") else a + len(text[a:b].rstrip(_CLOSING))))
+        return [(a, b) for a, b in trimmed if a < b]
 
 
 def untrained() -> SecretTagger:
     """A tagger that finds nothing; begin must come before inside."""
-    moves = np.zeros((4, 3))
-    moves[[OUTSIDE, 3], INSIDE] = -1e3
-    weights = np.zeros((SLOTS, 3))
-    weights[_slot("bias"), OUTSIDE] = 4.0
-    return SecretTagger(weights, moves)
-
-
-def fit_tagger(texts: list[str], passes: int = 12, step: float = 0.3, seed: int = 5) -> SecretTagger:
-    """Fit on ``texts``, taking the pattern matches as the secrets; adaptive gradient steps in random order."""
-    examples = []
-    for text in texts:
-        known = pattern_spans(text)
-        for chain in token_chains(text):
-            tags, open_span = [], None
-            for a, b in chain:
-                span = next((s for s in known if s[0] < b and s[1] > a), None)
-                tags.append(OUTSIDE if span is None else INSIDE if span[:1] == open_span and tags[-1] else BEGIN)
-                open_span = span and span[:1]
-            examples.append((chain_features(text, chain), tags))
+    moves = np.zeros((3, 3))
+    moves[:, BEGIN] = -4.0
+    moves[OUTSIDE, INSIDE] = -1e3
+    return SecretTagger(np.zeros((SLOTS, 9)), moves)
+
+
+def _expected(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each tag (row, token, tag), and expected number of each move, by the forward-backward algorithm."""
+    step, seen = np.exp(moves), np.exp(scores - scores.max(2, keepdims=True))
+    forward, backward = np.empty_like(seen), np.ones_like(seen)
+    last = np.eye(3)[[OUTSIDE] * len(seen)]
+    for i in range(seen.shape[1]):
+        last = (last @ step) * seen[:, i]
+        forward[:, i] = last = last / last.sum(1, keepdims=True)
+    for i in range(seen.shape[1] - 1, 0, -1):
+        back = (seen[:, i] * backward[:, i]) @ step.T
+        backward[:, i - 1] = back / back.sum(1, keepdims=True)
+    tags = forward * backward
+    before = np.concatenate([np.eye(3)[[[OUTSIDE]] * len(seen)], forward[:, :-1]], 1)
+    pairs = before[..., None] * step * (seen * backward)[:, :, None]
+    return tags / tags.sum(2, keepdims=True), (pairs / pairs.sum((2, 3), keepdims=True)).sum((0, 1))
+
+
+def fit_tagger(texts: list[str], passes: int = 12, step: float = 0.3, seed: int = 5, window: int = 32) -> SecretTagger:
+    """Fit on every token of ``texts``, taking the pattern matches as the secrets.
+
+    Adaptive gradient steps, 16 a pass, each over a random part of the stretches of ``window`` tokens.
+    """
+    numbers: dict[str, int] = {EDGE: 0}
+    tokens, tags, files = [0], [OUTSIDE], [0]
+    for n, text in enumerate(texts):
+        known, at, open_span = pattern_spans(text), 0, None
+        for token in _TOKEN.finditer(text):
+            a, b = token.span()
+            while at < len(known) and known[at][1] <= a:
+                at += 1
+            span = at if at < len(known) and known[at][0] < b else None
+            tags.append(OUTSIDE if span is None else INSIDE if span == open_span else BEGIN)
+            open_span = span
+            tokens.append(numbers.setdefault(token[0], len(numbers)))
+            files.append(n)
+        tokens.append(0), tags.append(OUTSIDE), files.append(n)
     tagger, random = untrained(), np.random.default_rng(seed)
-    if not any(any(tags) for _, tags in examples):
+    if not any(tags):
         return tagger
-    hints = {_slot(f"{side}hintTrue") for side in ("", "<", ">")}
-    seen, seen_moves = np.full((SLOTS, 3), 1e-2), np.full((4, 3), 1e-2)
+    # Row n: features of token n; row n + len(numbers): the same without the telling names.
+    lists = [token_features(t, hide) for hide in (False, True) for t in numbers]
+    features = _padded(lists)
+    about = np.array([text_features(t) for t in texts])
+    rows = -(-len(tokens) // window)
+    padded = np.zeros((3, rows * window + 2), int)
+    padded[:, 1:len(tokens) + 1] = tokens, tags, files
+    place = np.arange(rows * window).reshape(rows, window) + 1
+    truth = padded[1][place]
+    truth[truth[:, 0] == INSIDE, 0] = BEGIN
+    weights, seen = np.zeros((SLOTS + 1, 9)), np.full((SLOTS + 1, 9), 1e-2)
+    seen_moves = np.full((3, 3), 1e-2)
     for _ in range(passes):
-        for i in random.permutation(len(examples)):
-            rows, tags = examples[i]
-            if random.random() < 0.5:
-                rows = [r[[x not in hints for x in r.tolist()]] for r in rows]
-            tokens, moves = tagger.gradient(rows, tags)
-            for r, g in zip(rows, tokens):
-                seen[r] += g ** 2
-                tagger.weights[r] -= step * (g / np.sqrt(seen[r]) + 1e-4 * tagger.weights[r])
-            seen_moves += moves ** 2
-            tagger.moves -= step * moves / np.sqrt(seen_moves)
+        for part in np.array_split(random.permutation(rows), min(16, rows)):
+            hidden = len(numbers) * (random.random((len(part), 1)) < 0.5)
+            around = [padded[0][place[part] + shift] + hidden for shift in (0, -1, 1)]
+            used, at = np.unique(np.stack(around), return_inverse=True)
+            at = at.reshape(3, -1)
+            own = weights[features[used]].sum(1)
+            file = padded[2][place[part]].ravel()
+            scores = sum(own[at[k], 3 * k:3 * k + 3] for k in range(3)) + weights[about[file], :3].sum(1)
+            chances, moved = _expected(scores.reshape(len(part), window, 3), tagger.moves)
+            right = truth[part]
+            wrong = (chances - np.eye(3)[right]).reshape(-1, 3)
+            np.subtract.at(moved, (np.c_[np.zeros(len(part), int), right[:, :-1]], right), 1)
+            by_token = np.stack([np.bincount(at[k], wrong[:, t], len(used)) for k in range(3) for t in range(3)], 1)
+            slope = np.zeros_like(weights)
+            np.add.at(slope, features[used], by_token[:, None])
+            by_file = np.stack([np.bincount(file, wrong[:, t], len(texts)) for t in range(3)], 1)
+            np.add.at(slope[:, :3], about, by_file[:, None])
+            slope += 0.02 * weights
+            slope[SLOTS] = 0
+            seen += slope ** 2
+            weights -= step * slope / np.sqrt(seen)
+            moved[OUTSIDE, INSIDE] = 0
+            seen_moves += moved ** 2
+            tagger.moves -= step * moved / np.sqrt(seen_moves)
+    tagger.weights = weights[:SLOTS]
     return tagger
 
 
 def train_secret_tagger(docs: DataFrame, per_kind: int = 300) -> SecretTagger:
-    """Learn from about ``per_kind`` texts with a pattern's secret and as many others that hold odd tokens."""
+    """Learn from about ``per_kind`` texts with a pattern's secret and as many others."""
     text = F.col("text")
     secret = (text.rlike(f"({_KEY})[\"']?\\x20*[:=]") | text.rlike(ACCESS.pattern)).cast("int")
     # A hash picks candidates first, so the patterns run over a share of the texts.
@@ -214,18 +299,7 @@ def train_secret_tagger(docs: DataFrame, per_kind: int = 300) -> SecretTagger:
 def find_secrets(text: str, tagger: SecretTagger) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets in code points: the patterns' and, where they found none, the tagger's."""
     spans = pattern_spans(text)
-    known = list(spans)
-    for chain in token_chains(text):
-        tags = tagger.best_tags(chain_features(text, chain))
-        start = None
-        for i, tag in enumerate([*tags, OUTSIDE]):
-            if start is not None and tag != INSIDE:
-                a, b = chain[start][0], chain[i - 1][1]
-                if not any(s < b and e > a for s, e, _ in known):
-                    spans.append((a, b, "model"))
-                start = None
-            if tag == BEGIN:
-                start = i
+    spans += [(a, b, "model") for a, b in tagger.spans(text) if not any(s < b and e > a for s, e, _ in spans)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -129,6 +129,23 @@ def test_secrets_by_pattern_and_by_tagger(spark):
     assert [r.text for r in secret_scan.redact_secrets(rows, tagger).orderBy("doc_id").collect()] == [None, "", "[SECRET]'"]
 
 
+def test_secrets_of_letters_are_found_by_their_neighbours():
+    # All passwords here are made up for the test.
+    random = np.random.default_rng(4)
+    word = lambda: "".join(random.choice(list("abcdefghijklmnoprstuvw"), 6)).title()
+    plain = "Some plain words about Rain and cats with one = sign"
+    texts = [t for _ in range(150) for t in (f"{plain} password = {word()}{word()}{word()} more", f"{plain} secret: {word()}{word()} end", plain)]
+    tagger = secret_scan.fit_tagger(texts)
+    for text, value in (("then pwd = CorrectHorseBattery came", "CorrectHorseBattery"), ("Authorization: Bearer QWxhZGRpbjpvcGVu", "QWxhZGRpbjpvcGVu")):
+        assert value not in secret_scan.redacted(text, secret_scan.find_secrets(text, tagger), "")
+    assert secret_scan.find_secrets(plain, tagger) == []
+    # The neighbouring words count, and leaving out hopeless tokens changes no path.
+    scores = [tagger.scores(t, t.split())[1] for t in ("secret Rain more", "about Rain more", "about Rain and")]
+    assert len({tuple(s) for s in scores}) == 3
+    noise = random.normal(0, 4, (400, 3)) + [6, 0, 0]
+    assert tagger.best_tags(noise).tolist() == tagger._path(noise, False)
+
+
 def test_mixture_reaches_target_shares(spark):
     from pyspark.sql import functions as F
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"),
