@@ -296,10 +296,21 @@ def train_secret_tagger(docs: DataFrame, per_kind: int = 300) -> SecretTagger:
     return fit_tagger(sorted(r.text for r in picked.toLocalIterator()))
 
 
+def _covered(start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:
+    """Whether ``spans``, ordered by start, leave nothing of start..end open."""
+    for a, b, _ in spans:
+        if a <= start:
+            start = max(start, b)
+    return start >= end
+
+
 def find_secrets(text: str, tagger: SecretTagger) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all secrets in code points: the patterns' and, where they found none, the tagger's."""
-    spans = pattern_spans(text)
-    spans += [(a, b, "model") for a, b in tagger.spans(text) if not any(s < b and e > a for s, e, _ in spans)]
+    """(start, end, kind) of all secrets in code points: the patterns', and the tagger's that reach beyond them.
+
+    A pattern may stop at a sign inside a password, so the two can overlap.
+    """
+    known = pattern_spans(text)
+    spans = known + [(a, b, "model") for a, b in tagger.spans(text) if not _covered(a, b, known)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

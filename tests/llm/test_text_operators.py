@@ -146,6 +146,19 @@ def test_secrets_of_letters_are_found_by_their_neighbours():
     assert tagger.best_tags(noise).tolist() == tagger._path(noise, False)
 
 
+def test_passwords_with_signs_are_redacted_whole():
+    # All passwords here are made up for the test.
+    random = np.random.default_rng(5)
+    key = lambda: "".join(random.choice(list("abcdefgABCDEFG0123456789"), 14))
+    plain = "some plain words about rain in 2019 and 12 cats"
+    tagger = secret_scan.fit_tagger([t for _ in range(150) for t in (f'{plain} password="{key()}" more', f"{plain} token = '{key()}' end", plain)])
+    for text, left in (('so password="Summer24!Rain#9" came', 'so *" came'), ("so token = 'Summer24!Rain#9', then", "so *', then"),
+                       ('so password="Summer24Rain9" came', 'so *" came')):
+        spans = secret_scan.find_secrets(text, tagger)
+        assert secret_scan.redacted(text, spans, "*") == left
+        assert spans[0][2] == "assign" and len(spans) == 1 + ("!" in text)
+
+
 def test_mixture_reaches_target_shares(spark):
     from pyspark.sql import functions as F
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"),
