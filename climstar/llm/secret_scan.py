@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climstar.llm.tables import chance, sample_per_label
+from climstar.llm.tables import sample_per_label, stored
 
 _KEY = "|".join("".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in word)
                 for word in ("password", "passwd", "secret", "token", "api_?key"))
@@ -285,14 +285,18 @@ def fit_tagger(texts: list[str], passes: int = 12, step: float = 0.3, seed: int
 
 
 def train_secret_tagger(docs: DataFrame, per_kind: int = 300) -> SecretTagger:
-    """Learn from about ``per_kind`` texts with a pattern's secret and as many others."""
+    """Learn from about ``per_kind`` texts with a pattern's secret and as many others.
+
+    All texts are searched for secrets, so that rare ones are learned from too.
+    """
     text = F.col("text")
-    secret = (text.rlike(f"({_KEY})[\"']?\\x20*[:=]") | text.rlike(ACCESS.pattern)).cast("int")
-    # A hash picks candidates first, so the patterns run over a share of the texts.
-    total = docs.count()
-    part = docs.where(chance("doc_id", seed=4) < min(1.0, 60 * per_kind / max(total, 1)))
-    rows = part.where(text.rlike("[0-9_=+/@:]")).select("doc_id", "text", secret.alias("secret"))
-    picked = sample_per_label(rows, "secret", per_kind, seed=6).select("text")
+    secret = (text.rlike(ASSIGN.pattern.replace("]+)", "]{6,})")) | text.rlike(ACCESS.pattern)
+              | text.rlike(HEX.pattern)).cast("int")
+    keyed = docs.where("text is not null").withColumn("key", F.xxhash64("doc_id", "text"))
+    rows = stored(keyed.select("key", secret.alias("secret")), "secret-examples")
+    # About 2 * per_kind keys, so they go to the texts and no text moves to be chosen.
+    chosen = F.broadcast(sample_per_label(rows, "secret", per_kind, key="key", seed=6).select("key").distinct())
+    picked = keyed.select("key", "text").join(chosen, on="key").groupBy("key").agg(F.first("text").alias("text"))
     return fit_tagger(sorted(r.text for r in picked.toLocalIterator()))
 
 

@@ -159,6 +159,14 @@ def test_passwords_with_signs_are_redacted_whole():
         assert spans[0][2] == "assign" and len(spans) == 1 + ("!" in text)
 
 
+def test_rare_secrets_are_learned_from(spark):
+    from pyspark.sql import functions as F
+    # The keys are made up for the test: 5 in 60,000 texts.
+    text = F.when(F.col("id") % 12_000 == 5_000, F.concat(F.lit("some token = "), F.sha1(F.col("id").cast("string")))).otherwise("some words")
+    tagger = secret_scan.train_secret_tagger(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")), per_kind=5)
+    assert tagger.weights.any()
+
+
 def test_mixture_reaches_target_shares(spark):
     from pyspark.sql import functions as F
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"),
