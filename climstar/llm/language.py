@@ -123,10 +123,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         run, "doc_id long, lang_pred string, score double")
 
 
-def keep_recognised(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in a known language with at least ``min_score``.
+def keep_recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text :func:`identify_languages` gives a language.
 
-    Rows pass through whole, so repeated rows, null ids and other columns need no join.
+    The score has no part in it, since it falls with the length of a text.  If
+    the model knows no language, all texts with a letter stay.  Rows pass through
+    whole, so repeated rows, null ids and other columns need no join.
     """
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
@@ -134,6 +136,10 @@ def keep_recognised(docs: DataFrame, model: LanguageModel, min_score: float = 0.
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                names, scores = predictions(shared.value, part.column(at).to_pylist())
-                yield part.filter(pa.array((np.array(names) != UNKNOWN) & (scores >= min_score)))
+                texts = part.column(at).to_pylist()
+                if shared.value.languages:
+                    kept = [name != UNKNOWN for name in predictions(shared.value, texts)[0]]
+                else:
+                    kept = [bool(t and _LETTER.search(t)) for t in texts]
+                yield part.filter(pa.array(kept, pa.bool_()))
     return docs.mapInArrow(run, docs.schema)

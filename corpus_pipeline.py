@@ -17,7 +17,7 @@ from climstar.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled documents teach."""
+    """Drop documents that language identification cannot place: those without letters."""
     return language.keep_recognised(docs, language.train_language_model(docs))
 
 

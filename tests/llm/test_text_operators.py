@@ -213,5 +213,12 @@ def test_languages_and_toxicity_on_held_out_rows(spark, data_root):
     assert {r.lang_pred for r in language.identify_languages(odd, model).collect()} == {"und"}
 
 
+def test_short_texts_and_unlabelled_tables_keep_their_rows(spark):
+    rows = spark.createDataFrame([(1, "This."), (2, "Oui"), (3, "42 !"), (4, None), (5, "")], "doc_id long, text string")
+    long = ["the rain in the north was heavy and the river rose " * 9, "la pluie dans le nord et les rivières montent " * 9]
+    for model in (language.fit_kernel_ridge(long, ["en", "fr"]), language.fit_kernel_ridge([], [])):
+        assert {r.doc_id for r in language.keep_recognised(rows, model).collect()} == {1, 2}
+
+
 def test_maximal_segments_match_their_definition():
     assert toxicity.maximal_segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
