@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climstar.llm.components import smallest_reachable
@@ -58,16 +58,21 @@ def text_fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id, fp (the fingerprint as a signed long) of every row of ``docs``."""
+    """doc_id, text_hash, fp (the fingerprint as a signed long) of every row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in texts),
                                 np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fp long")
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view(np.int64))],
+                                             ["doc_id", "text_hash", "fp"])
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash()).mapInArrow(
+        run, "doc_id long, text_hash long, fp long")
 
 
 def covering_masks(radius: int, seed: int = 1) -> list[int]:
@@ -148,6 +153,17 @@ def fingerprint_links(distinct: DataFrame, radius: int = 3, split_above: int = S
             return links
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """doc_id, text_hash, fp, root, component_id of every row; rows of one group share ``root``, a fingerprint."""
+    prints = stored(fingerprints(docs, shingle_words), "simhash-prints")
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    roots = smallest_reachable(fingerprint_links(distinct, radius))
+    rooted = (distinct.join(roots.withColumnRenamed("node", "fp"), on="fp", how="left")
+              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
+    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(groups, on="root").select("fp", "root", "component_id"), on="fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """doc_id, fingerprint, component_id: one row per row of ``docs`` (columns doc_id, text).
 
@@ -158,28 +174,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     bridges, and their component_id is null only if no linked row has an id.
     Other columns of ``docs`` are not read; an empty table gives an empty result.
     """
-    prints = stored(fingerprints(docs, shingle_words), "simhash-prints")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = smallest_reachable(fingerprint_links(distinct, radius))
-    rooted = (distinct.join(roots.withColumnRenamed("node", "fp"), on="fp", how="left")
-              .select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = rooted.join(groups, on="root").select("fp", "component_id")
-    return prints.join(ids, on="fp").select(
+    return _grouped(docs, shingle_words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the row with the smallest doc_id stays.
+    """The rows of ``docs`` without near-duplicates: of each group one row with the smallest doc_id stays.
 
-    Rows that repeat a doc_id count as one document; rows without a doc_id stay.
+    Rows are told apart by doc_id and text, so different texts under one doc_id
+    stay, and of copies without a doc_id one stays if no copy has an id.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
+    rows = stored(_grouped(docs, shingle_words, radius).select("doc_id", "text_hash", "root"), "simhash-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    first = rows.groupBy("root").agg(F.min(order).alias("first"))
     # Stored, so that Spark knows the size and sends the list to the texts only when it is small.
-    removed = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "simhash-removed")
-    kept = docs.join(removed, on="doc_id", how="left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return (kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-            .unionByName(kept.where("doc_id is null")))
+    removed = stored(rows.join(first, on="root").where(~order.eqNullSafe(F.col("first")))
+                     .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct(),
+                     "simhash-removed")
+    hashed = docs.withColumn("text_hash", _text_hash())
+    kept = hashed.join(removed, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash")),
+                       "left_anti")
+    if rows.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+        return kept.select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)

@@ -42,6 +42,14 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert kept.columns == docs.columns and kept.where("doc_id in (3, 4)").count() == 1
 
 
+def test_survivors_are_chosen_by_row(spark):
+    # Made-up rows: an id with two texts, one of them a copy of a smaller id's, and copies without an id.
+    a, b, c = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(1, a), (2, a), (2, b), (2, b), (None, c), (None, c), (None, a)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0, r.text) for r in kept)) == [(0, c), (1, a), (2, b)]
+
+
 def test_crowded_buckets_keep_every_link(spark):
     random = np.random.default_rng(1)
     centre = int(random.integers(1 << 62))
