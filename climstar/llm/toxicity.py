@@ -108,8 +108,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 40
                          prior_words: float = 500.0, telling: float = 3.0, drift: float = -0.3) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 1, 0 or null).
 
-    About ``per_label`` documents of each label are used.  Words are counted once
-    per document.  The ``vocabulary`` words with the largest log-odds of at
+    About ``per_label`` documents of each label are used; the prior counts the
+    words of all labelled documents.  Words are counted once per document.  The ``vocabulary`` words with the largest log-odds of at
     least ``telling`` standard errors are kept.  A document labelled both ways
     counts as toxic.  Without examples of both labels every text scores low.
     """
@@ -119,15 +119,20 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 40
     chosen = F.broadcast(stored(sample_per_label(known, "toxic", per_label, seed=9), "toxicity-ids"))
     texts = stored(docs.where("text is not null").select("doc_id", "text").join(chosen, on="doc_id")
                    .select("text", "toxic"), "toxicity-sample")
-    words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), _SQL_WORDS))).alias("word"))
+    distinct_words = F.explode(F.array_distinct(F.split(F.lower("text"), _SQL_WORDS))).alias("word")
+    words = texts.select("toxic", distinct_words)
     counts = stored(words.where("word <> ''").groupBy("word").agg(
         F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("clean")),
         "toxicity-words")
     totals = counts.agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).first()
     if not totals.t or not totals.c:
         return ToxicityModel(drift=drift)
-    # Half a count for every word, and the labelled documents' own mix on top.
-    prior = 0.5 + F.lit(prior_words) * (F.col("toxic") + F.col("clean")) / (totals.t + totals.c)
+    labelled = docs.where("text is not null").join(known.select("doc_id"), on="doc_id", how="left_semi")
+    mix = stored(labelled.select(distinct_words).where("word <> ''").groupBy("word").agg(
+        F.count(F.lit(1)).alias("documents")), "toxicity-prior")
+    counts = stored(counts.join(mix, on="word"), "toxicity-counts")
+    # Half a count for every word, and the mix of all labelled documents on top.
+    prior = 0.5 + F.lit(prior_words) * F.col("documents") / mix.agg(F.sum("documents")).first()[0]
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
     odds = (F.log(toxic / (totals.t + prior_words - toxic)) - F.log(clean / (totals.c + prior_words - clean)))
     scored = counts.select("word", odds.alias("odds"), F.sqrt(1 / toxic + 1 / clean).alias("error"),

@@ -228,5 +228,17 @@ def test_short_texts_and_unlabelled_tables_keep_their_rows(spark):
         assert {r.doc_id for r in language.keep_recognised(rows, model).collect()} == {1, 2}
 
 
+def test_toxicity_prior_counts_all_labelled_documents(spark):
+    from pyspark.sql import functions as F
+    from climstar.llm.tables import sample_per_label
+    labels = spark.range(600).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    chosen = [r.doc_id for r in sample_per_label(labels, "toxic", 60, seed=9).collect()]
+    text, odds = F.when(F.col("toxic") == 1, "nasty words").otherwise("kind words"), []
+    for others in ("words", "nasty words"):  # only documents outside the sample differ
+        docs = labels.select("doc_id", F.when(F.col("doc_id").isin(chosen), text).otherwise(others).alias("text"))
+        odds.append(toxicity.train_toxicity_model(docs, labels, per_label=60, prior_words=20.0).words["nasty"])
+    assert odds[0] != pytest.approx(odds[1], rel=1e-3)
+
+
 def test_maximal_segments_match_their_definition():
     assert toxicity.maximal_segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
