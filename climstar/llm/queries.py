@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climstar.llm import (language, mixture, pieces, quality, secret_scan, simhash, token_store, topk, toxicity,
-                          warc)
+from climstar.llm import (collision_search, filter_audit, language, mixture, pieces, quality, secret_scan, simhash,
+                          token_store, topk, toxicity, warc)
 from climstar.llm.tables import holdout_fold
 from climstar.sources.tables import read_table
 
@@ -94,3 +94,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document, with cutoffs proven on the labelled ones."""
     return quality.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """query_id, rank, vec_id, score: about the 20 nearest embeddings of every 20th one, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return collision_search.nearest_neighbours(vectors, "vec_id % 20 = 0", k=20)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes at every place in every order, source by source."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
