@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climstar.operators import series as series_ops
-from climstar.plans import (cleaning, climate, feed_audit, geo, incremental, models, normalize, reports,
+from climstar.plans import (cleaning, climate, current_readings, feed_audit, geo, incremental, models, normalize, reports,
                             revisions, star, warehouse)
+from climstar.plans.current_readings import CurrentReadings
 from climstar.session import checkpoint_root, fresh_work_dir
 from climstar.sources import csv
 from climstar.sources.tables import Sources
+from climstar.sources.versions import VersionedTable
 
 
 # ---------------------------------------------------------------- cleaning
@@ -30,6 +32,17 @@ def _written(spark: SparkSession, df: DataFrame, purpose: str, mode: str = "over
     return spark.read.parquet(path)
 
 
+def _replaced(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` the whole of the stored table ``name``, which every run of a
+    stage replaces in one place, and return the table."""
+    table = stored_table(spark, name)
+    return table.read(table.replace(df))
+
+
+def stored_table(spark: SparkSession, name: str) -> VersionedTable:
+    """The table that the stage ``name`` replaces with each run."""
+    return VersionedTable(spark, f"{checkpoint_root(spark)}/climstar/stages/{name}")
+
 
 def _clean_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_country_readings(Sources(spark, tables_dir).country_temps)
@@ -42,24 +55,24 @@ def _clean_global(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_city_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the whole city feed as one batch (no previous mark); the clean
     output is replaced by this batch, even when it is empty."""
-    return _written(spark, cleaning.clean_city_readings(Sources(spark, tables_dir).city_temps),
-                    "clean_city_readings")
+    return _replaced(spark, cleaning.clean_city_readings(Sources(spark, tables_dir).city_temps),
+                     "clean_city_readings")
 
 
 def clean_country_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the whole country feed as one batch and replace the clean output."""
-    return _written(spark, _clean_country(spark, tables_dir), "clean_country_readings")
+    return _replaced(spark, _clean_country(spark, tables_dir), "clean_country_readings")
 
 
 def clean_global_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the whole global feed as one batch and replace the clean output."""
-    return _written(spark, _clean_global(spark, tables_dir), "clean_global_readings")
+    return _replaced(spark, _clean_global(spark, tables_dir), "clean_global_readings")
 
 
 def clean_city_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed coordinates for the whole city snapshot, replacing the clean copy."""
-    return _written(spark, cleaning.clean_city_sites(Sources(spark, tables_dir).city_sites),
-                    "clean_city_sites")
+    return _replaced(spark, cleaning.clean_city_sites(Sources(spark, tables_dir).city_sites),
+                     "clean_city_sites")
 
 
 # ---------------------------------------------------------------- star schema
@@ -131,9 +144,9 @@ def build_country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The city dimension, replacing any previous copy in its folder."""
-    return _written(spark, star.build_city_dimension(StarInputs(spark, tables_dir).clean_sites),
-                    "city_dimension")
+    """The city dimension, replacing the previous one."""
+    return _replaced(spark, star.build_city_dimension(StarInputs(spark, tables_dir).clean_sites),
+                     "city_dimension")
 
 
 def build_country_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,8 +252,19 @@ def _series(spark: SparkSession, tables_dir: str):
 
 
 def latest_city_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current table: latest usable revision per known city and month."""
-    return _series(spark, tables_dir)[0].select("city_id", "dt", "avg_temp", "avg_temp_unc", "row_index")
+    """Current table: the latest usable revision per known city and month, after
+    merging the extractions that are not in it yet (all of them, as it is new)."""
+    src = Sources(spark, tables_dir)
+    current = CurrentReadings(spark, fresh_work_dir(spark, "current_readings"))
+    return current.read(current.merge(src.city_temps, src.city_sites))
+
+
+def withdraw_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of the current table that change when the last extraction but one is taken back out."""
+    src = Sources(spark, tables_dir)
+    current = CurrentReadings(spark, fresh_work_dir(spark, "current_readings"))
+    current.merge(src.city_temps, src.city_sites)
+    return current_readings.withdraw_extraction(current, src.city_temps, src.city_sites)
 
 
 def city_monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,9 +489,7 @@ def _run_time(spark: SparkSession):
 
 def snapshot_city_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the whole city snapshot, replacing the landed copy; return it."""
-    target = f"{fresh_work_dir(spark, 'snapshot_city_sites')}/city_sites"
-    Sources(spark, tables_dir).city_sites.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return _replaced(spark, Sources(spark, tables_dir).city_sites, "snapshot_city_sites")
 
 
 def _extract(spark: SparkSession, batch: DataFrame, purpose: str, cursor: str,

@@ -1,40 +1,40 @@
 """Dense surrogate keys without a single-task window.
 
 ``row_number()`` over an un-partitioned window moves every row to one task.
-Instead rows are range-partitioned on the order key and sorted within each
-partition; a row's position inside its partition comes from
-``monotonically_increasing_id`` (partition index in the upper bits, record
-number in the lower 33), and a running total of the partition sizes (one row
-per partition, so its size is bounded by the partition count) supplies each
-partition's offset.
-
-The positioned rows are written to the reliable checkpoint folder before the
-sizes are counted, so a lost executor or a re-run stage cannot number the same
-row twice in different ways.
+Instead the rows are written as Parquet, range-partitioned and sorted on the
+order key, and numbered from where they lie: a row's position in its file, which
+the Parquet reader supplies, plus the number of rows in the files before it.
+Those totals take one small row per file.
+
+The files never change, so a lost executor or a repeated stage gives every row
+the same number again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climstar.session import checkpoint_root
+from climstar.session import fresh_work_dir
 
-_PARTITION_BITS = 33
+MOST_BYTES, LEAST_BYTES = 128 << 20, 1 << 20  # of one task
 
 
-def _positioned(df: DataFrame, order_cols: list, partitions: int | None) -> DataFrame:
-    if order_cols:
-        n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        df = df.repartitionByRange(int(n), *order_cols).sortWithinPartitions(*order_cols)
-    return df.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id()
-         - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_BITS)).alias("_pos"))
+def tasks_for(df: DataFrame) -> int:
+    """Number of partitions for sorting ``df``, from its plan's estimated size.
+
+    The session's shuffle setting, but fewer for small tables and more for large
+    ones, so that a task stays between LEAST_BYTES and MOST_BYTES.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The estimate of a join can be far too high; 100 times the setting is enough tasks for any table.
+    return min(max(1, math.ceil(size / MOST_BYTES), min(usual, size // LEAST_BYTES)), 100 * usual)
 
 
-def dense_index(df: DataFrame, order_cols: list, name: str, start=0,
+def dense_index(df: DataFrame, order_cols: list, name: str, start: int | Column = 0,
                 partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order_cols`` order.
 
@@ -43,18 +43,22 @@ def dense_index(df: DataFrame, order_cols: list, name: str, start=0,
     partitioning (useful for identity keys where any order will do).
     ``start`` may be a Python int or a long ``Column`` literal.
     """
-    checkpoint_root(df.sparkSession)
-    positioned = _positioned(df, order_cols, partitions).checkpoint(eager=True)
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    start_col = start if not isinstance(start, int) else F.lit(start).cast("long")
-    numbered = positioned.join(F.broadcast(offsets), on="_part", how="inner")
-    return numbered.withColumn(
-        name, (start_col + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos")).cast("long")
-    ).drop("_part", "_pos", "_offset")
+    spark, path = df.sparkSession, fresh_work_dir(df.sparkSession, "numbered")
+    if order_cols:
+        df = df.repartitionByRange(partitions or tasks_for(df), *order_cols).sortWithinPartitions(*order_cols)
+    df.write.parquet(path)
+    # File names start with the number of the task that wrote them and end with that of the file within the task.
+    file = F.col("_metadata.file_name")
+    rows = spark.read.schema(df.schema).parquet(path).select(
+        "*", F.regexp_extract(file, r"^part-(\d+)", 1).cast("int").alias("_task"),
+        F.regexp_extract(file, r"-c(\d+)\.", 1).cast("int").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
+    sizes = rows.groupBy("_task", "_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_task", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_task", "_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    first = F.lit(start).cast("long") if isinstance(start, int) else start
+    return (rows.join(F.broadcast(offsets), on=["_task", "_file"], how="inner")
+            .withColumn(name, (first + F.col("_offset") + F.col("_pos")).cast("long"))
+            .drop("_task", "_file", "_pos", "_offset"))
 
 
 def resume_keys(names: DataFrame, key_cols: list[str], existing: DataFrame | None,

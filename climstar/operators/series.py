@@ -21,14 +21,15 @@ def known_cities(readings: DataFrame, sites: DataFrame, key: str = "city_id") ->
     return readings.join(sites.select(key).distinct(), on=key, how="left_semi")
 
 
-def latest_series(feed: DataFrame, key: str) -> DataFrame:
+def latest_series(feed: DataFrame, key: str, landing: bool = False) -> DataFrame:
     """One row per (``key``, dt): the latest usable revision of a reading.
 
     The highest row_index wins; when one row_index was landed more than once
     with different values, its earliest landing wins (a repeated landing never
     replaces what was stored).  Rows with a NULL key, or a NULL or NaN
     temperature take no part.
-    Columns: key, dt, avg_temp, avg_temp_unc, row_index.
+    Columns: key, dt, avg_temp, avg_temp_unc, row_index; with ``landing`` also the
+    time of that earliest landing, ingested_at.
     """
     usable = feed.where(F.col(key).isNotNull() & is_usable("avg_temp"))
     # Two hash aggregations with fixed-width buffers: first one row per landed
@@ -36,10 +37,12 @@ def latest_series(feed: DataFrame, key: str) -> DataFrame:
     # month.  Both combine map-side before their shuffle.
     rows = (usable.groupBy(key, "dt", "row_index")
             .agg(F.min_by("avg_temp", "ingested_at").alias("avg_temp"),
-                 F.min_by("avg_temp_unc", "ingested_at").alias("avg_temp_unc")))
+                 F.min_by("avg_temp_unc", "ingested_at").alias("avg_temp_unc"),
+                 *[F.min("ingested_at").alias("ingested_at")] * landing))
     return (rows.groupBy(key, "dt")
             .agg(F.max_by("avg_temp", "row_index").alias("avg_temp"),
                  F.max_by("avg_temp_unc", "row_index").alias("avg_temp_unc"),
+                 *[F.max_by("ingested_at", "row_index").alias("ingested_at")] * landing,
                  F.max("row_index").alias("row_index")))
 
 

@@ -35,8 +35,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 
 # Keys whose number of values is bounded by the plan, not by the data: the
-# partition index (dense numbering) and the extraction time (one per run).
-BOUNDED_KEYS = ("_part#", "ingested_at#")
+# files of a numbered table (dense numbering) and the extraction time (one per run).
+BOUNDED_KEYS = ("_task#", "_file#", "ingested_at#")
 
 
 @pytest.mark.parametrize("name", READING_JOBS)
