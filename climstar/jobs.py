@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climstar.operators import series as series_ops
-from climstar.plans import (cleaning, climate, current_readings, feed_audit, geo, incremental, models, normalize, reports,
-                            revisions, star, warehouse)
+from climstar.plans import (cleaning, climate, current_readings, feed_audit, geo, incremental, models, normalize,
+                            published, rejects, reports, revisions, star, warehouse)
 from climstar.plans.current_readings import CurrentReadings
 from climstar.session import checkpoint_root, fresh_work_dir
 from climstar.sources import csv
@@ -546,17 +546,36 @@ def load_warehouse_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("temperature_fact").drop("load_id")
 
 
-def load_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the six warehouse tables as text files, load them into a new
-    warehouse and count what arrived in every column."""
-    root = fresh_work_dir(spark, "staged_load")
+def _staged_tables(spark: SparkSession, tables_dir: str, root: str) -> dict[str, str]:
+    """The six warehouse tables as text files below ``root``: the folder of each."""
     paths = {}
     for name, table in StarInputs(spark, tables_dir).tables().items():
         paths[name] = f"{root}/staged/{name}"
         csv.stage_table(table, paths[name])
+    return paths
+
+
+def load_staged_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the six warehouse tables as text files, load them into a new
+    warehouse and count what arrived in every column."""
+    root = fresh_work_dir(spark, "staged_load")
+    paths = _staged_tables(spark, tables_dir, root)
     return warehouse.load_staged_tables(warehouse.Warehouse(spark, f"{root}/warehouse"), paths)
 
 
+def load_with_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the six warehouse tables as text, load what keeps the declared
+    limits into a new warehouse, and return the rows set aside."""
+    root = fresh_work_dir(spark, "checked_load")
+    paths = _staged_tables(spark, tables_dir, root)
+    return rejects.load_with_rejects(warehouse.Warehouse(spark, f"{root}/warehouse"), paths)
+
+
+def publish_reports_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standing reports after every run of a warehouse loaded one extraction at a time."""
+    return published.publish_by_run(spark, _source_tables(spark, tables_dir), fresh_work_dir(spark, "published"))
+
+
 def replay_warehouse_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load a new warehouse one extraction at a time; what each run added."""
     return warehouse.replay_runs(spark, _source_tables(spark, tables_dir),

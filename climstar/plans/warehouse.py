@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -28,7 +30,7 @@ from climstar.plans import cleaning, star
 from climstar.plans.incremental import (KeyStore, LandingArea, extract_after_date,
                                         extract_after_key)
 from climstar.sources.csv import read_staged
-from climstar.sources.files import exists, write_partition
+from climstar.sources.files import exists, list_names, publish_text, write_partition
 
 # Warehouse tables in load order, with their columns and types.
 WAREHOUSE_TABLES = {
@@ -50,6 +52,14 @@ WAREHOUSE_TABLES = {
 SNAPSHOT_TABLES = ("country_dimension", "city_dimension")
 
 
+# Declared limits: the most bytes of UTF-8 that a text may have, and the id of a
+# row, which is never NULL and never repeats.
+MOST_BYTES = {"country": 256, "display_name": 256, "city": 256, "latitude": 100, "longitude": 100}
+ROW_IDS = {"country_dimension": "country_id", "country_detail": "country_detail_id",
+           "city_detail": "city_detail_id", "global_detail": "global_detail_id"}
+NEVER_NULL = {**{name: [column] for name, column in ROW_IDS.items()}, "temperature_fact": ["dt"]}
+
+
 class Warehouse:
     """The six warehouse tables below ``root``, declared in ``database``."""
 
@@ -66,7 +76,9 @@ class Warehouse:
         """Create the database and the six tables if they are absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
         for name, cols in WAREHOUSE_TABLES.items():
-            ddl = ", ".join(f"{c} {t}" for c, t in cols)
+            notes = {c: f" COMMENT 'at most {n} bytes'" for c, n in MOST_BYTES.items()}
+            notes |= {c: " COMMENT 'never NULL'" for c in NEVER_NULL.get(name, [])}
+            ddl = ", ".join(f"{c} {t}{notes.get(c, '')}" for c, t in cols)
             if name in SNAPSHOT_TABLES:
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({ddl}) "
                                f"USING parquet LOCATION '{self.root}/{name}'")
@@ -170,6 +182,10 @@ def audit_columns(table: DataFrame, name: str) -> DataFrame:
 STEPS = ("land", "clean", "keys", "load", "commit")
 
 
+class RunInProgress(RuntimeError):
+    """Another refresh of the same warehouse holds or has just finished this run."""
+
+
 class StopRun(RuntimeError):
     """Raised to stop a refresh after a chosen step (used to test restarts)."""
 
@@ -202,6 +218,29 @@ class RefreshState:
                 .orderBy(F.col("run_id").desc()).limit(1).collect())
         return rows[0] if rows else None
 
+    @contextmanager
+    def claim(self, run_id: int, take_over: bool = False) -> Iterator[None]:
+        """Hold ``run_id`` for the time of the ``with`` block, or raise :class:`RunInProgress`.
+
+        A claim ends with its block, also when the run fails.  One that was left
+        by a run whose process died needs ``take_over``.
+        """
+        claims = f"{self.path.rpartition('/')[0]}/claims/{run_id}"
+        names = list_names(self.spark, claims)
+        attempts = [n for n in names if n.isdigit()]
+        if not take_over and any(f"{n}.over" not in names for n in attempts):
+            raise RunInProgress(f"run {run_id} is under way; if its process has died, start again with take_over")
+        mine = f"{claims}/{len(attempts)}"
+        if not publish_text(self.spark, mine, _dt.datetime.now(_dt.timezone.utc).isoformat()):
+            raise RunInProgress(f"run {run_id} was started by another process at the same time")
+        try:
+            last = self.last()
+            if last is not None and last["run_id"] >= run_id:
+                raise RunInProgress(f"run {run_id} was committed by another process meanwhile")
+            yield
+        finally:
+            publish_text(self.spark, f"{mine}.over", "")
+
     def commit(self, run_id: int, **values) -> None:
         row = (run_id, values["city_mark"], values["country_mark"], values["global_mark"],
                values["next_country_id"], values["next_global_id"],
@@ -212,9 +251,23 @@ class RefreshState:
 
 def refresh_warehouse(spark: SparkSession, sources: SourceTables, root: str,
                       run_at: _dt.datetime | None = None, stop_after: str | None = None,
-                      database: str | None = None) -> int:
+                      database: str | None = None, take_over: bool = False) -> int:
     """One incremental run from the landed sources into the warehouse.
 
+    Of several runs started at the same time one goes on and the others raise
+    :class:`RunInProgress` before they write anything.  ``take_over`` continues a
+    run whose process has died.  See :func:`_refresh` for the steps.
+    """
+    state = RefreshState(spark, root)
+    last = state.last()
+    with state.claim(0 if last is None else last["run_id"] + 1, take_over):
+        return _refresh(spark, sources, root, state, run_at, stop_after, database)
+
+
+def _refresh(spark: SparkSession, sources: SourceTables, root: str, state: RefreshState,
+             run_at: _dt.datetime | None, stop_after: str | None, database: str | None) -> int:
+    """The steps of a refresh.
+
     Land the city snapshot and the rows above each feed's committed mark,
     clean the new batches, extend the country keys, build dimensions, details
     and fact, append them under this run's load id and commit the run.
@@ -223,7 +276,6 @@ def refresh_warehouse(spark: SparkSession, sources: SourceTables, root: str,
     """
     root = root.rstrip("/")
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    state = RefreshState(spark, root)
     last = state.last()
     run_id = 0 if last is None else last["run_id"] + 1
     city_low = None if last is None else last["city_mark"]
@@ -297,6 +349,19 @@ def refresh_warehouse(spark: SparkSession, sources: SourceTables, root: str,
     return run_id
 
 
+def extraction_runs(sources: SourceTables) -> Iterator[SourceTables]:
+    """The sources of successive runs: run k sees the k-th extraction of each
+    reading feed (none if the feed has fewer), and the other tables whole."""
+    feeds = {name: getattr(sources, name) for name in ("city_temps", "country_temps", "global_temps")}
+    # One value per extraction of the feed's history.
+    times = {name: [r.t for r in feed.select(F.unix_micros("ingested_at").alias("t")).distinct()
+                    .orderBy("t").collect()] for name, feed in feeds.items()}
+    for k in range(max(map(len, times.values()))):
+        yield replace(sources, **{
+            name: feed.where(F.unix_micros("ingested_at") == times[name][k]) if k < len(times[name])
+            else feed.where(F.lit(False)) for name, feed in feeds.items()})
+
+
 def replay_runs(spark: SparkSession, sources: SourceTables, root: str) -> DataFrame:
     """Load an empty warehouse below ``root`` run by run: run k takes the k-th
     extraction of each reading feed (none if the feed has fewer).
@@ -305,15 +370,10 @@ def replay_runs(spark: SparkSession, sources: SourceTables, root: str) -> DataFr
     new_countries, country_rows, city_rows, global_rows, fact_rows and
     last_temp_id.
     """
-    feeds = {name: getattr(sources, name) for name in ("city_temps", "country_temps", "global_temps")}
-    # One value per extraction of the feed's history.
-    times = {name: [r.t for r in feed.select(F.unix_micros("ingested_at").alias("t")).distinct()
-                    .orderBy("t").collect()] for name, feed in feeds.items()}
-    runs = max(map(len, times.values()))
-    for k in range(runs):
-        batch = {name: feed.where(F.unix_micros("ingested_at") == times[name][k]) if k < len(times[name])
-                 else feed.where(F.lit(False)) for name, feed in feeds.items()}
-        refresh_warehouse(spark, replace(sources, **batch), root)
+    runs = 0
+    for batch in extraction_runs(sources):
+        refresh_warehouse(spark, batch, root)
+        runs += 1
 
     wh = Warehouse(spark, f"{root}/warehouse")
     stored = spark.read.parquet(f"{root}/keys/country/keys")
