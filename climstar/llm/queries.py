@@ -86,7 +86,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, held_out, score, predicted, passages of every document; a fifth of the ids is never learned from."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    model = toxicity.train_toxicity_model(docs, labels.where(holdout_fold("doc_id") != 0))
+    learned = [t.where(holdout_fold("doc_id") != 0) for t in (docs, labels)]
+    model = toxicity.train_toxicity_model(*learned)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", F.coalesce(holdout_fold("doc_id") == 0, F.lit(False)).alias("held_out"), "score", "predicted", "passages")
 

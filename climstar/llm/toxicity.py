@@ -1,7 +1,7 @@
 """Toxic passages by maximum-scoring segments of token log-odds.
 
 A word scores the log of its odds in toxic against clean documents.  A Dirichlet
-prior drawn from all labelled documents keeps rare words near zero, and a fixed
+prior drawn from all documents keeps rare words near zero, and a fixed
 cost per word makes clean text drift downwards.  One pass over a document finds
 all its maximal segments: the passages whose words add up to more than any way
 of shortening or extending them.
@@ -109,8 +109,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 40
     """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 1, 0 or null).
 
     About ``per_label`` documents of each label are used; the prior counts the
-    words of all labelled documents.  Words are counted once per document.  The ``vocabulary`` words with the largest log-odds of at
-    least ``telling`` standard errors are kept.  A document labelled both ways
+    words of all of ``docs``, labelled or not, so pass only those that may be
+    learned from.  Words are counted once per document.  The ``vocabulary`` words
+    with the largest log-odds of at least ``telling`` standard errors are kept.  A document labelled both ways
     counts as toxic.  Without examples of both labels every text scores low.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
@@ -127,11 +128,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 40
     totals = counts.agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).first()
     if not totals.t or not totals.c:
         return ToxicityModel(drift=drift)
-    labelled = docs.where("text is not null").join(known.select("doc_id"), on="doc_id", how="left_semi")
-    mix = stored(labelled.select(distinct_words).where("word <> ''").groupBy("word").agg(
+    mix = stored(docs.where("text is not null").select(distinct_words).where("word <> ''").groupBy("word").agg(
         F.count(F.lit(1)).alias("documents")), "toxicity-prior")
     counts = stored(counts.join(mix, on="word"), "toxicity-counts")
-    # Half a count for every word, and the mix of all labelled documents on top.
+    # Half a count for every word, and the mix of all documents on top.
     prior = 0.5 + F.lit(prior_words) * F.col("documents") / mix.agg(F.sum("documents")).first()[0]
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
     odds = (F.log(toxic / (totals.t + prior_words - toxic)) - F.log(clean / (totals.c + prior_words - clean)))

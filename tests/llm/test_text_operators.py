@@ -228,7 +228,7 @@ def test_short_texts_and_unlabelled_tables_keep_their_rows(spark):
         assert {r.doc_id for r in language.keep_recognised(rows, model).collect()} == {1, 2}
 
 
-def test_toxicity_prior_counts_all_labelled_documents(spark):
+def test_toxicity_prior_counts_all_documents(spark):
     from pyspark.sql import functions as F
     from climstar.llm.tables import sample_per_label
     labels = spark.range(600).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
