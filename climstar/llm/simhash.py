@@ -185,15 +185,13 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int
     stay, and of copies without a doc_id one stays if no copy has an id.
     """
     rows = stored(_grouped(docs, shingle_words, radius).select("doc_id", "text_hash", "root"), "simhash-groups")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
-    first = rows.groupBy("root").agg(F.min(order).alias("first"))
-    # Stored, so that Spark knows the size and sends the list to the texts only when it is small.
-    removed = stored(rows.join(first, on="root").where(~order.eqNullSafe(F.col("first")))
-                     .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct(),
-                     "simhash-removed")
-    hashed = docs.withColumn("text_hash", _text_hash())
-    kept = hashed.join(removed, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash")),
-                       "left_anti")
-    if rows.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
-        return kept.select(*docs.columns)
-    return kept.dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
+    order = F.struct(F.col("doc_id").isNull().alias("last"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash")
+    survivors = rows.groupBy("root").agg(F.min(order).alias("row")).select("row.*")
+    # The documents travel as one value, so that their columns cannot clash with the key's.
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").isNull().alias("last"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), _text_hash())
+    # The same join at every size: texts move once, to where the short list of survivors is hashed.
+    kept = keyed.join(survivors.hint("shuffle_hash"), on=["last", "id", "text_hash"], how="left_semi")
+    if not rows.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["last", "id", "text_hash"])  # lies in the same partitions already
+    return kept.select("doc.*")

@@ -50,6 +50,12 @@ def test_survivors_are_chosen_by_row(spark):
     assert sorted(((r.doc_id or 0, r.text) for r in kept)) == [(0, c), (1, a), (2, b)]
 
 
+def test_survivors_keep_columns_of_any_name(spark):
+    rows = [(1, "one two three four", "a", "b", "c"), (2, "one two three four", "d", "e", "f"), (3, "other words here now", "g", "h", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash string, last string, gone_id string")
+    assert sorted(map(tuple, simhash.keep_one_of_each_group(docs).collect())) == [rows[0], rows[2]]
+
+
 def test_crowded_buckets_keep_every_link(spark):
     random = np.random.default_rng(1)
     centre = int(random.integers(1 << 62))
