@@ -94,6 +94,10 @@ class SnapshotHistory:
 
     def read(self) -> DataFrame:
         """city_id, version, the four attributes, valid_from, valid_to, is_current."""
+        if not self.merged():
+            return self.spark.createDataFrame(
+                [], f"city_id long, version int, {', '.join(f'{c} string' for c in SITE_ATTRIBUTES)}, "
+                    "valid_from timestamp, valid_to timestamp, is_current boolean")
         last = self.merged()[-1]
         ended = self.spark.read.parquet(self.versions_path).where(F.col("valid_to").isNotNull())
         current = self._state(last).where("present")

@@ -14,7 +14,7 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 if HERE not in sys.path:
     sys.path.insert(0, HERE)
 
-from climstar.session import build_session  # noqa: E402
+from climstar.session import build_session
 
 
 @pytest.fixture(scope="session")
