@@ -7,8 +7,8 @@ since 2 q.x = |q|^2 + |x|^2 - d(q,x)^2.  Candidates are scored in the order of
 their upper bounds until the next bound lies below the k-th best score, so the
 result is exact and whatever comes after is never scored.
 
-Vectors are packed into blocks of rows.  A task holds one block of queries and
-one of candidates at a time, so memory does not grow with either table.
+Queries and candidates meet in tiles of a bounded size (see ``vector_tiles``).
+Each tile hands on its k best rows of every query, and the best of those win.
 """
 
 from __future__ import annotations
@@ -17,120 +17,96 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climstar.llm.tables import stored
+from climstar.llm.vector_tiles import matrix, one_row_per_id, sides, tiles
 
-QUERY_BLOCK, CANDIDATE_BLOCK, SCORED_AT_ONCE = 1024, 8192, 512
-_BLOCK = "n int, dims int, ids binary, vectors binary, distances binary"
+QUERY_ROWS = 8192   # queries of one tile: all candidates are sent once for each such group
+SCORED_FIRST = 512  # candidates scored before the first test of the bound; doubled each time
 
 
-def _pack(pivots: dict[int, np.ndarray], rows: int):
-    """Turn rows (id, vector) into blocks of equally long vectors with their pivot distances."""
-    def block(ids: list[np.ndarray], vectors: list[np.ndarray]) -> pa.RecordBatch:
-        x, keys = np.concatenate(vectors), np.concatenate(ids)
-        table = pivots.get(x.shape[1], np.zeros((0, x.shape[1])))
-        apart = np.stack([np.sqrt(((x - p) ** 2).sum(1)) for p in table], 1) if len(table) else np.zeros((len(x), 0))
-        return pa.RecordBatch.from_pydict({"n": pa.array([len(x)], pa.int32()), "dims": pa.array([x.shape[1]], pa.int32()),
-                                           "ids": [keys.tobytes()], "vectors": [x.astype("<i8").tobytes()],
-                                           "distances": [apart.astype("<f8").tobytes()]})
-
+def _pivot_table(pivots: dict[int, np.ndarray]):
+    """Add to rows (vec_id, vector) the distances to the pivots of the vector's length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[list, list]] = {}
         for batch in batches:
-            ids, lists = batch.column(0).to_numpy(), batch.column(1)
-            sizes, flat = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            for dims in np.unique(sizes).tolist():
-                at = np.flatnonzero(sizes == dims)
-                vectors = flat[starts[at][:, None] + np.arange(dims)].reshape(len(at), dims)
-                for i in range(0, len(at), rows):
-                    keys, parts = held.setdefault(dims, ([], []))
-                    keys.append(ids[at[i:i + rows]])
-                    parts.append(vectors[i:i + rows])
-                    if sum(map(len, keys)) >= rows:
-                        yield block(*held.pop(dims))
-        for keys, parts in held.values():
-            yield block(keys, parts)
+            sizes = pc.list_value_length(batch["vector"])
+            for dims in pc.unique(sizes).to_pylist():
+                rows = pa.Table.from_batches([batch.filter(pc.equal(sizes, dims))])
+                x, table = matrix(rows["vector"]).astype(float), pivots.get(dims, np.zeros((0, dims)))
+                apart = np.array([np.sqrt(((x - p) ** 2).sum(1)) for p in table]).reshape(len(table), len(x)).T
+                ends = np.arange(len(x) + 1, dtype=np.int32) * len(table)
+                distances = pa.ListArray.from_arrays(ends, apart.ravel())
+                yield from rows.append_column("distances", distances).to_batches()
     return run
 
 
-def _unpack(batch: pa.RecordBatch, prefix: str, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n, dims = batch[f"{prefix}_n"][row].as_py(), batch[f"{prefix}_dims"][row].as_py()
-    read = lambda name, kind: np.frombuffer(batch[f"{prefix}_{name}"][row].as_py(), kind)
-    return read("ids", "<i8"), read("vectors", "<i8").reshape(n, dims), read("distances", "<f8").reshape(n, -1)
-
-
-def best_of_block(q: np.ndarray, query_id: int, to_pivots: np.ndarray, ids: np.ndarray, x: np.ndarray,
-                  squares: np.ndarray, table: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """The k best (score, id) of one block for one query among scores of at least ``floor``."""
-    apart = np.abs(table - to_pivots).max(1) if table.shape[1] else np.zeros(len(x))
+def best_of_tile(q: np.ndarray, query_id: int, to_pivots: np.ndarray, ids: np.ndarray, x: np.ndarray,
+                 squares: np.ndarray, table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best (score, id) for one query; ``table`` has one row per pivot, one column per candidate."""
+    apart = np.abs(table - to_pivots[:, None]).max(0, initial=0)
+    size = q @ q + squares
     # The margin covers the rounding of the distances; scores themselves are integers.
-    bound = ((q @ q) + squares - apart ** 2) / 2 * (1 + 1e-12) + 1
-    order = np.flatnonzero((bound >= floor) & (ids != query_id))
-    order = order[np.argsort(-bound[order], kind="stable")]
-    scores, found = np.empty(0, x.dtype), np.empty(0, np.int64)
-    for start in range(0, len(order), SCORED_AT_ONCE):
-        if bound[order[start]] < floor:
-            break
-        part = order[start:start + SCORED_AT_ONCE]
-        scores, found = np.concatenate([scores, x[part] @ q]), np.concatenate([found, ids[part]])
+    bound = (size - apart ** 2) / 2 + 1 + 1e-12 * (size + to_pivots.max(initial=0) ** 2)
+    bound[ids == query_id] = -np.inf
+    order = np.argsort(-bound)[:len(ids) - np.count_nonzero(ids == query_id)]
+    scores, found, floor = np.empty(0), np.empty(0, np.int64), -np.inf
+    start, step = 0, SCORED_FIRST
+    while start < len(order) and bound[order[start]] >= floor:
+        part = order[start:start + step]
+        new = x[part] @ q
+        scores, found = np.concatenate([scores, new[new >= floor]]), np.concatenate([found, ids[part[new >= floor]]])
         best = np.lexsort((found, -scores))[:k]
         scores, found = scores[best], found[best]
         if len(scores) == k:
-            floor = max(floor, scores[-1])
+            floor = scores[-1]
+        start, step = start + step, step * 2
     return scores, found
 
 
 def _search(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        floors: dict[int, np.ndarray] = {}  # the k-th best scores so far of each query block
-        for batch in batches:
-            for row in range(batch.num_rows):
-                query_ids, queries, from_queries = _unpack(batch, "q", row)
-                ids, x, table = _unpack(batch, "c", row)
-                # Products below 2^53 are exact in doubles, which multiply faster than integers.
-                if float(np.abs(queries).max(initial=0)) * float(np.abs(x).max(initial=0)) * x.shape[1] < 2 ** 53:
-                    queries, x = queries.astype(float), x.astype(float)
-                squares = np.einsum("ij,ij->i", x, x)
-                floor = floors.setdefault(batch["block"][row].as_py(), np.full(len(query_ids), -np.inf))
-                out: tuple[list, list, list] = ([], [], [])
-                for i, query_id in enumerate(query_ids.tolist()):
-                    scores, found = best_of_block(queries[i], query_id, from_queries[i], ids, x, squares, table, k, floor[i])
-                    if len(scores) == k:
-                        floor[i] = max(floor[i], scores[-1])
-                    for column, values in zip(out, (np.full(len(found), query_id), found, scores.astype(np.int64))):
-                        column.append(values)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out],
-                                                 ["query_id", "vec_id", "score"])
+    def run(tile: pa.Table) -> pa.Table:
+        queries, candidates = sides(tile)
+        out: tuple[list, list, list] = ([np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)])
+        if queries.num_rows and candidates.num_rows:
+            ids, q, x = candidates["vec_id"].to_numpy(), matrix(queries["vector"]), matrix(candidates["vector"])
+            # Products below 2^53 are exact in doubles, which multiply faster than integers.
+            if float(np.abs(q).max(initial=0)) * float(np.abs(x).max(initial=0)) * x.shape[1] < 2 ** 53:
+                q, x = q.astype(float), x.astype(float)
+            squares = np.einsum("ij,ij->i", x, x)
+            from_queries, table = matrix(queries["distances"]), np.ascontiguousarray(matrix(candidates["distances"]).T)
+            for i, query_id in enumerate(queries["vec_id"].to_pylist()):
+                scores, found = best_of_tile(q[i], query_id, from_queries[i], ids, x, squares, table, k)
+                for column, values in zip(out, (np.full(len(found), query_id), found, scores.astype(np.int64))):
+                    column.append(values)
+        return pa.table([np.concatenate(c) for c in out], names=["query_id", "vec_id", "score"])
     return run
 
 
-def top_matches(candidates: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 32) -> DataFrame:
+def top_matches(candidates: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 32,
+                query_rows: int = QUERY_ROWS) -> DataFrame:
     """query_id, rank, vec_id, score: the k best candidates of every query by integer inner product.
 
     Both tables have vec_id (long) and vector (array<long>).  A candidate with
     the query's own vec_id is left out; equal scores go to the smaller vec_id; a
     query with fewer than k candidates returns them all.  Rows with a null in
     either column take no part, and only vectors of equal length are compared.
+    Of rows that repeat a vec_id the one with the smallest vector counts.  Other
+    columns are not read; an empty table gives an empty result.
     Pivots are ``pivots`` candidates picked by a hash of their ids.
     """
-    usable = [t.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-              .where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
-              for t in (candidates, queries)]
+    usable = [one_row_per_id(t.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+                             .where("vector is not null and not exists(vector, x -> x is null)"))
+              for t in (queries, candidates)]
     chosen: dict[int, list] = {}
-    for row in usable[0].orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect():
+    for row in usable[1].orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect():
         chosen.setdefault(len(row.vector), []).append(row.vector)
     tables = {dims: np.array(rows, float).reshape(len(rows), dims) for dims, rows in chosen.items()}
-    packed = [stored(t.mapInArrow(_pack(tables, rows), _BLOCK), "pivot-table")
-              for t, rows in zip(usable, (CANDIDATE_BLOCK, QUERY_BLOCK))]
-    named = [t.select(*[F.col(c).alias(f"{side}_{c}") for c in t.columns]) for t, side in zip(packed, "cq")]
-    numbered = stored(named[1].withColumn("block", F.monotonically_increasing_id()), "query-blocks")
-    # Every block of candidates meets every block of queries with vectors of its length.
-    spread = numbered.select("block", "q_dims").join(named[0], F.col("q_dims") == F.col("c_dims")).drop("q_dims")
-    pairs = spread.repartition("block", F.xxhash64("c_ids") % 64).join(numbered, on="block")
-    found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    measured = [stored(t.mapInArrow(_pivot_table(tables), "vec_id long, vector array<long>, distances array<double>"),
+                       "pivot-table") for t in usable]
+    found = tiles(*measured, query_rows=query_rows).applyInArrow(_search(k), "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.withColumn("rank", place).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

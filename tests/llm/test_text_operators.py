@@ -196,10 +196,31 @@ def test_top_matches_equal_brute_force(spark):
     vectors = random.integers(-9, 9, (400, 6))
     rows = spark.createDataFrame([*((i, v.tolist()) for i, v in enumerate(vectors)), (900, None), (None, [1] * 6), (901, [1])],
                                  "vec_id long, vector array<long>")
-    found = topk.top_matches(rows, rows.where("vec_id % 50 = 0"), k=5).orderBy("query_id", "rank").collect()
     expected = [(q, r + 1, int(i), int(vectors[i] @ vectors[q])) for q in range(0, 400, 50) for r, i in enumerate(
         sorted((i for i in range(400) if i != q), key=lambda i: (-(vectors[i] @ vectors[q]), i))[:5])]
-    assert [tuple(r) for r in found] == expected
+    # Neither the partitions of the input nor repeated rows nor the size of the query groups change the result.
+    for table, query_rows in ((rows.repartition(64), 8192), (rows.union(rows.where("vec_id < 60")), 3)):
+        found = topk.top_matches(table, table.where("vec_id % 50 = 0"), k=5, query_rows=query_rows)
+        assert [tuple(r) for r in found.orderBy("query_id", "rank").collect()] == expected
+    assert topk.top_matches(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_bounds_stop_the_search_early():
+    random = np.random.default_rng(6)
+    centres = random.integers(-900, 900, (40, 16))
+    x = (centres[np.arange(8000) % 40] + random.integers(-9, 9, (8000, 16))).astype(float)
+    table = np.array([np.sqrt(((x - p) ** 2).sum(1)) for p in x[:32]])
+
+    class Counted(np.ndarray):
+        scored = 0
+
+        def __getitem__(self, rows):
+            Counted.scored += len(rows)
+            return np.asarray(self)[rows]
+    scores, ids = topk.best_of_tile(x[7], 7, table[:, 7], np.arange(8000), x.view(Counted), (x ** 2).sum(1), table, 5)
+    expected = sorted((i for i in range(8000) if i != 7), key=lambda i: (-(x[i] @ x[7]), i))[:5]
+    assert ids.tolist() == expected and scores.tolist() == [x[i] @ x[7] for i in expected]
+    assert Counted.scored < 4000
 
 
 def test_archives_read_back(spark, tmp_path):
