@@ -11,7 +11,6 @@ and a batch of texts is scored by a single matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,10 +23,14 @@ from climstar.llm.tables import sample_per_label
 
 SLOTS = 1 << 16  # n-grams are hashed into this many presence bits
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _ROWS = 64
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; digits of any kind, such as fractions, are none."""
+    return any(map(str.isalpha, text))
+
+
 def gram_presence(text: str, longest: int = 4) -> np.ndarray:
     """Which hashed n-grams of length 1 to ``longest`` occur in the whole lower-cased text."""
     seen = np.zeros(SLOTS, bool)
@@ -85,7 +88,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, landmarks
     rows = sample_per_label(usable.select("doc_id", "text", "lang"), "lang", per_language).select("text", "lang")
     texts, languages = [], []
     for row in rows.toLocalIterator():
-        if _LETTER.search(row.text):
+        if has_letter(row.text):
             texts.append(row.text)
             languages.append(row.lang)
     return fit_kernel_ridge(texts, languages, landmarks)
@@ -94,7 +97,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, landmarks
 def predictions(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; see :func:`identify_languages`."""
     names, best = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    spoken = [i for i, t in enumerate(texts) if t and model.languages and _LETTER.search(t)]
+    spoken = [i for i, t in enumerate(texts) if t and model.languages and has_letter(t)]
     if spoken:
         scores = model.scores([texts[i] for i in spoken])
         best[spoken] = np.clip(scores.max(1), 0, 1)
@@ -140,6 +143,6 @@ def keep_recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if shared.value.languages:
                     kept = [name != UNKNOWN for name in predictions(shared.value, texts)[0]]
                 else:
-                    kept = [bool(t and _LETTER.search(t)) for t in texts]
+                    kept = [bool(t and has_letter(t)) for t in texts]
                 yield part.filter(pa.array(kept, pa.bool_()))
     return docs.mapInArrow(run, docs.schema)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from climstar.llm.tables import stored
 
 BROADCAST_SOURCES = 10_000  # more sources than this are joined by a shuffle
+LARGEST_RATE = 500.0  # higher rates are split: a sum of Poisson numbers is one again
 
 
 def _poisson_steps(rate: Column) -> Column:
@@ -68,17 +69,23 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
     texts weigh one character; repeated rows draw the same number of copies;
     an empty table stays empty.  See :func:`repetition_rates` for the weights.
     """
-    columns = [c for c in docs.columns if c != "copy"]
     rates = stored(repetition_rates(docs, weights, flatten, passes)
-                   .select(F.col("source").alias("_of"), _poisson_steps(F.col("rate")).alias("_steps")), "mixture-rates")
+                   .select("source", F.ceil(F.greatest(F.col("rate") / LARGEST_RATE, F.lit(1.0))).alias("draws"), "rate")
+                   .select("source", "draws", _poisson_steps(F.col("rate") / F.col("draws")).alias("steps")),
+                   "mixture-rates")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    key = F.xxhash64("doc_id", "source", "text", F.lit(seed))
-    chance = key.bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    drawn = F.transform(F.array(chance), lambda u: F.size(F.filter("_steps", lambda step: step <= u)))[0]
-    copies = (docs.join(rates, docs["source"].cast("string").eqNullSafe(rates["_of"]), "left")
-              .withColumn("_copies", drawn)
-              .select(*columns, F.explode(F.when(F.col("_copies") > 0, F.sequence(F.lit(1), F.col("_copies"))))
-                      .alias("copy")))
-    order = F.xxhash64("copy", "doc_id", F.length("text"), F.lit(seed + 1))
-    return (copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order"))
+    # A row travels as one column, so its names cannot clash with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"]).alias("row"),
+                       F.col("source").cast("string").alias("of"), F.xxhash64("doc_id", "source", "text", F.lit(seed)).alias("key"))
+
+    def drawn(key: Column) -> Column:
+        keys = F.transform(F.sequence(F.lit(1), F.col("draws")), lambda i: F.when(i == 1, key).otherwise(F.xxhash64(key, i)))
+        chances = F.transform(keys, lambda k: k.bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
+        return F.aggregate(chances, F.lit(0), lambda n, u: n + F.size(F.filter("steps", lambda step: step <= u)))
+
+    copies = (rows.join(rates, rows["of"].eqNullSafe(rates["source"]), "left")
+              .select("row", drawn(F.col("key")).alias("copies"))
+              .select("row", F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))).alias("copy")))
+    order = F.xxhash64("copy", "row.doc_id", F.length("row.text"), F.lit(seed + 1))
+    return (copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy"))

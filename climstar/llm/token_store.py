@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -37,6 +39,9 @@ from climstar.session import fresh_work_dir
 
 MAGIC = b"TOKS"
 CACHED_WORDS = 400_000
+BYTES_PER_FILE = 64 << 20  # of text, about
+_END_SIGNS = ".,;:!?#$%&*"
+_ENDED_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{_END_SIGNS}]+)")
 
 
 class WordCache:
@@ -44,7 +49,11 @@ class WordCache:
 
     Only for vocabularies that drop white space: there a text's ids are those of
     its words in a row.  Words not seen before are encoded together, set apart
-    by a sign (NUL) whose id ends no other word.
+    by a sign (NUL) whose id ends no other word.  Where the vocabulary also sets
+    signs apart from letters, a word with signs at its end is put together from both.
+
+    Beyond CACHED_WORDS the words that have not come up again since they were
+    stored, or since the last such clearance, make room; common words stay.
     """
 
     def __init__(self, vocabulary: str):
@@ -52,31 +61,56 @@ class WordCache:
         with open(vocabulary, encoding="utf-8") as file:
             self.lower = '"Lowercase"' in json.dumps(json.load(file).get("normalizer"))
         self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
+        split = self.tokenizer.pre_tokenizer
+        self.signs_apart = split is not None and all(
+            len(split.pre_tokenize_str(f"ab{sign}")) == 2 for sign in _END_SIGNS)
         self.cache: dict[str, bytes] = {}
+        self.idle: set[str] = set()
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _lowered(self, text: str) -> str:
+        """Lower case where Python and the tokenizer agree on it: in texts of Latin-1 characters."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        return text.lower()
+
+    def _add(self, words: list[str]) -> None:
+        cache = self.cache
+        alone = [w for w in words if "\0" in w or len(self.mark) != 1]
+        for word in alone:
+            cache[word] = self._encode(word).tobytes()
+        together = [w for w in words if w not in cache] if alone else words
+        for start in range(0, len(together), 100):
+            part = together[start:start + 100]
+            ids = self._encode(" \0 ".join(part))
+            data, marks = ids.tobytes(), (np.flatnonzero(ids == self.mark[0]) * 4).tolist()
+            cache.update(zip(part, [data[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(data)])]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cache = self.cache
         if len(cache) > CACHED_WORDS:
-            cache.clear()
-        # str.split() also splits at four control signs that are no white space to the tokenizer.
+            for word in self.idle:
+                del cache[word]
+            self.idle = set(cache)
         if self.lower:
-            texts = [text.lower() if text.isascii() else text for text in texts]
+            texts = [self._lowered(text) for text in texts]
+        # str.split() also splits at four control signs that are no white space to the tokenizer.
         rows = [text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else [text] for text in texts]
-        missing = sorted({word for row in rows for word in row if word not in cache})
-        alone = [w for w in missing if "\0" in w or len(self.mark) != 1]
-        for word in alone:
-            cache[word] = self._encode(word).tobytes()
-        together = [w for w in missing if w not in cache]
-        for start in range(0, len(together), 100):
-            words = together[start:start + 100]
-            ids = self._encode(" \0 ".join(words))
-            cache.update(zip(words, (part.tobytes() if not i else part[1:].tobytes() for i, part in enumerate(
-                np.split(ids, np.flatnonzero(ids == self.mark[0]))))))
-        return [b"".join([cache[word] for word in row]) for row in rows]
+        words = set().union(*rows)
+        self.idle -= words
+        new = [word for word in words if word not in cache]
+        ended = {word: m.groups() for word in new if (m := _ENDED_WORD.fullmatch(word))} if self.signs_apart else {}
+        parts = {part for pair in ended.values() for part in pair}.union(word for word in new if word not in ended)
+        added = [part for part in parts if part not in cache]
+        self._add(added)
+        cache.update((word, cache[stem] + cache[signs]) for word, (stem, signs) in ended.items())
+        self.idle.update(new, added)
+        return [b"".join(map(cache.__getitem__, row)) for row in rows]
 
 
 _encoders: dict[str, WordCache] = {}
@@ -107,6 +141,7 @@ def write_ids(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 2, sa
 
     ``docs`` has doc_id and text.  ``end_id`` closes each document.  Null texts
     count as empty; rows without a doc_id come first; repeated rows are repeated.
+    Unless ``partitions`` is given, the number of files grows with the volume of text.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -140,7 +175,8 @@ def write_ids(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 2, sa
             yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [uri],
                                               "n_docs": [len(ids)], "n_tokens": [sum(counts)]})
 
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    volume = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(volume / BYTES_PER_FILE))
     written = (rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
                .mapInArrow(run, "part long, file string, n_docs long, n_tokens long"))
     files = stored(written, "token-files")

@@ -191,6 +191,43 @@ def test_mixture_reaches_target_shares(spark):
     assert mixed.columns == ["doc_id", "text", "source", "copy"] and mixture.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_mixture_keeps_columns_of_any_name_and_reaches_high_rates(spark):
+    from pyspark.sql import functions as F
+    names = ["of", "key", "row", "copies", "steps", "draws", "order", "rate", "volume"]
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"),
+                                    F.when(F.col("id") > 0, "big").alias("source"), *[F.lit(n).alias(n) for n in names])
+    mixed = mixture.mix_sources(rows)
+    assert mixed.columns == [*rows.columns, "copy"]
+    assert {tuple(r) for r in mixed.select(*names).distinct().collect()} == {tuple(names)}
+    # One short document should fill half of a large mix; repeated rows and null texts draw like others.
+    few = spark.createDataFrame([(1, "a", "small"), (2, "b" * 120_000, "big"), (3, None, None), (3, None, None)],
+                                "doc_id long, text string, source string")
+    counts = {r.doc_id: r["count"] for r in mixture.mix_sources(few, {"small": 1, "big": 1}).groupBy("doc_id").count().collect()}
+    assert counts[1] == pytest.approx(60_000, rel=0.03)
+    assert counts.get(3, 0) % 2 == 0
+
+
+def test_copies_follow_the_poisson_distribution(spark):
+    from math import exp, factorial
+    from pyspark.sql import functions as F
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"), F.lit("a").alias("source"))
+    drawn = mixture.mix_sources(rows, passes=1.7).groupBy("doc_id").count().groupBy(F.col("count").alias("copies")).count()
+    found = {r.copies: r["count"] for r in drawn.collect()}
+    for copies in range(1, 6):
+        assert found[copies] == pytest.approx(20_000 * exp(-1.7) * 1.7 ** copies / factorial(copies), rel=0.12)
+
+
+def test_common_words_outlive_rare_ones(monkeypatch):
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 300)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    cache, library = token_store.WordCache(vocabulary), Tokenizer.from_file(vocabulary)
+    for i in range(40):
+        text = " ".join(f"Common{chr(97 + k)}, É{chr(97 + k)}! rare{i}x{k}" for k in range(20)) + " it's J\u030c \u0130 ΑΣ."
+        assert cache.encode([text]) == [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert len(cache.cache) < 600
+    assert "Commona," in cache.cache and "rare0x0" not in cache.cache
+
+
 def test_top_matches_equal_brute_force(spark):
     random = np.random.default_rng(2)
     vectors = random.integers(-9, 9, (400, 6))
@@ -244,7 +281,7 @@ def test_languages_and_toxicity_on_held_out_rows(spark, data_root):
     assert right.first()[0] > 0.97
     scored = toxicity.score_toxicity(docs.where(held), toxicity.train_toxicity_model(docs, labels.where(~held)))
     assert scored.join(labels, "doc_id").selectExpr("avg(int(predicted = toxic))").first()[0] > 0.9
-    odd = spark.createDataFrame([(1, None), (2, ""), (None, "42 !")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (None, "42 !"), (3, "½ ² 5")], "doc_id long, text string")
     assert {r.lang_pred for r in language.identify_languages(odd, model).collect()} == {"und"}
 
 
