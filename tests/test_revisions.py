@@ -7,7 +7,7 @@ import math
 import os
 
 from climstar import jobs
-from climstar.plans import cleaning, climate, revisions, warehouse
+from climstar.plans import cleaning, climate, normalize, revisions, warehouse
 from climstar.plans.incremental import KeyStore
 from climstar.sources import csv
 
@@ -113,3 +113,28 @@ def test_cleaning_keeps_readings_of_any_size(spark):
                                        "avg_temp_unc double, ingested_at timestamp")
     got = {r.row_index: r.avg_temp for r in cleaning.clean_city_readings(feed).collect()}
     assert got == {1: 1e17, 2: 1e17, 3: 4e30, 4: 4e30}
+
+
+def test_coordinate_history_does_not_depend_on_line_ranges(spark):
+    # Most lines lack a city name; places change, return and go on across the borders of ranges.
+    rows = []
+    for n in range(240):
+        city = "Ao" if n % 5 == 0 else None if n % 2 else ""
+        place = (None if n // 35 % 3 == 2 else f"{n // 35 % 3}N", "1E" if n < 150 else None)
+        rows.append((n, (dt.date(1990, 1, 1) + dt.timedelta(n)).isoformat(), "1.5", "0.1", city, "X", *place))
+    obs = spark.createDataFrame(rows, "line_no long, dt string, avg_temp string, avg_temp_unc string, "
+                                      "city string, country string, latitude string, longitude string")
+    expected = []
+    for city in ("Ao", None):
+        lines, version = [r for r in rows if (r[4] or None) == city], 0
+        for before, line in zip([None, *lines], lines):
+            if before is None or before[6:] != line[6:]:
+                version += 1
+                expected.append([city, "X", version, *line[6:], line[1], line[1], 0])
+            expected[-1][6] = line[1]
+            expected[-1][7] += 1
+    for range_lines in (1, 7, 60, 1_000_000):
+        history = normalize.coordinate_history(obs, range_lines)
+        got = [[*r[:5], r.valid_from.date().isoformat(), r.valid_to.date().isoformat(), r.lines] for r in history.collect()]
+        assert sorted(got, key=str) == sorted(expected, key=str)
+    assert normalize.coordinate_history(obs.limit(0)).count() == 0
