@@ -15,6 +15,7 @@ text; the other tokens are outside on every best path, so nothing is lost.
 from __future__ import annotations
 
 import math
+import base64
 import re
 import zlib
 from collections.abc import Iterator
@@ -284,10 +285,31 @@ def fit_tagger(texts: list[str], passes: int = 12, step: float = 0.3, seed: int
     return tagger
 
 
+def vary_secrets(texts: list[str], share: float = 0.5, seed: int = 7) -> list[str]:
+    """``texts`` with about ``share`` of the assigned values swapped for made-up ones.
+
+    The secrets of one corpus tend to look alike, say all hexadecimal.  Joined
+    words, words with digits and Base64 keep the tagger from learning that look alone.
+    """
+    random = np.random.default_rng(seed)
+
+    def word() -> str:
+        return "".join(random.choice(list("abcdefghijklmnoprstuvwyz"), random.integers(4, 9))).title()
+
+    def other(found: re.Match) -> str:
+        if len(found[2]) < 6 or random.random() >= share:
+            return found[0]
+        value = (word() + word() + word(), word() + str(random.integers(10, 9999)),
+                 base64.b64encode(random.bytes(18)).decode())[random.integers(3)]
+        return found[0][:found.start(2) - found.start()] + value
+    return [ASSIGN.sub(other, text) for text in texts]
+
+
 def train_secret_tagger(docs: DataFrame, per_kind: int = 300) -> SecretTagger:
     """Learn from about ``per_kind`` texts with a pattern's secret and as many others.
 
-    All texts are searched for secrets, so that rare ones are learned from too.
+    All texts are searched for secrets, so that rare ones are learned from too;
+    see :func:`vary_secrets` for their values.
     """
     text = F.col("text")
     secret = (text.rlike(ASSIGN.pattern.replace("]+)", "]{6,})")) | text.rlike(ACCESS.pattern)
@@ -297,7 +319,7 @@ def train_secret_tagger(docs: DataFrame, per_kind: int = 300) -> SecretTagger:
     # About 2 * per_kind keys, so they go to the texts and no text moves to be chosen.
     chosen = F.broadcast(sample_per_label(rows, "secret", per_kind, key="key", seed=6).select("key").distinct())
     picked = keyed.select("key", "text").join(chosen, on="key").groupBy("key").agg(F.first("text").alias("text"))
-    return fit_tagger(sorted(r.text for r in picked.toLocalIterator()))
+    return fit_tagger(vary_secrets(sorted(r.text for r in picked.toLocalIterator())))
 
 
 def _covered(start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:

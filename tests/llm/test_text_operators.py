@@ -160,6 +160,21 @@ def test_secrets_of_letters_are_found_by_their_neighbours():
     assert tagger.best_tags(noise).tolist() == tagger._path(noise, False)
 
 
+def test_passwords_unlike_those_of_the_corpus_are_found():
+    # All keys and passwords here are made up for the test; the corpus only holds hexadecimal ones.
+    random = np.random.default_rng(8)
+    key = lambda: "".join(random.choice(list("0123456789abcdef"), 20))
+    plain = "Some plain words about Rain and cats: none of them secret, at 10:30 = noon"
+    texts = [t for _ in range(100) for t in (f"{plain} password={key()} more", f'{plain} token = "{key()}" end', plain)]
+    varied = secret_scan.vary_secrets(texts)
+    changed = sum(a != b for a, b in zip(texts, varied))
+    assert 60 < changed < 140 and varied[2::3] == texts[2::3]
+    tagger = secret_scan.fit_tagger(varied)
+    for text, left in (("then pwd = CorrectHorseBattery came", "then pwd =  came"), ("then pwd = Sunflower42 came", "then pwd =  came")):
+        assert secret_scan.redacted(text, secret_scan.find_secrets(text, tagger), "") == left
+    assert secret_scan.find_secrets(plain, tagger) == []
+
+
 def test_passwords_with_signs_are_redacted_whole():
     # All passwords here are made up for the test.
     random = np.random.default_rng(5)
