@@ -164,14 +164,16 @@ def test_passwords_unlike_those_of_the_corpus_are_found():
     # All keys and passwords here are made up for the test; the corpus only holds hexadecimal ones.
     random = np.random.default_rng(8)
     key = lambda: "".join(random.choice(list("0123456789abcdef"), 20))
-    plain = "Some plain words about Rain and cats: none of them secret, at 10:30 = noon"
-    texts = [t for _ in range(100) for t in (f"{plain} password={key()} more", f'{plain} token = "{key()}" end', plain)]
+    plain = "Some plain words about Rain in 2019 and 12 cats, at 10:30 today"
+    texts = [t for _ in range(150) for t in (f"{plain} password={key()} more", f'{plain} token = "{key()}" end', plain)]
     varied = secret_scan.vary_secrets(texts)
     changed = sum(a != b for a, b in zip(texts, varied))
-    assert 60 < changed < 140 and varied[2::3] == texts[2::3]
+    assert 110 < changed < 190 and varied[2::3] == texts[2::3]
     tagger = secret_scan.fit_tagger(varied)
-    for text, left in (("then pwd = CorrectHorseBattery came", "then pwd =  came"), ("then pwd = Sunflower42 came", "then pwd =  came")):
-        assert secret_scan.redacted(text, secret_scan.find_secrets(text, tagger), "") == left
+    # New values under a name that no pattern knows: words, words with digits and Base64.
+    new = [t.replace("token", "pwd") for t in secret_scan.vary_secrets(['then token = "123456" came'] * 200, share=1, seed=99)]
+    found = [t.split('"')[1] not in secret_scan.redacted(t, secret_scan.find_secrets(t, tagger), "") for t in new]
+    assert sum(found) >= 190
     assert secret_scan.find_secrets(plain, tagger) == []
 
 
