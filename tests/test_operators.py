@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from climstar.operators.geo import pairs_within
 from climstar.operators.keys import dense_index
-from climstar.plans.geo import connected_components
+from climstar.plans.geo import city_neighbour_components, connected_components, neighbour_gap_fill
 
 
 def test_dense_index_is_dense_ordered_and_independent_of_partitioning(spark):
@@ -93,3 +94,21 @@ def test_first_landing_keeps_earliest_values(spark):
     got = {r.row_index: (r.v, r.ingested_at) for r in first_landing(feed).collect()}
     assert got == {1: (5.0, t1), 2: (7.0, t2)}
     assert F is not None
+
+
+def test_crowded_positions_are_compared_once(spark):
+    # 3,000 cities at one position, 10 at another 111 km away, and one far off.
+    where = [("10.00N", "20.00E")] * 3000 + [("11.00N", "20.00E")] * 10 + [("50.00S", "20.00E")]
+    sites = spark.createDataFrame([(i, *at) for i, at in enumerate(where)], "city_id long, latitude string, longitude string")
+    found = {r.city_id: (r.component_id, r["size"]) for r in city_neighbour_components(sites).collect()}
+    assert found == {i: (0, 3010) if i < 3010 else (3010, 1) for i in range(3011)}
+
+    jan, feb, mar = (dt.datetime(1900, m, 1) for m in (1, 2, 3))
+    rows = [(i, m, float(i)) for i in (0, 1, 2, 3000, 3010) for m in (jan, feb, mar) if (i, m) not in ((0, feb), (1, feb), (3010, feb))]
+    series = spark.createDataFrame(rows, "city_id long, dt timestamp_ntz, avg_temp double")
+    filled = {r.city_id: r for r in neighbour_gap_fill(series, sites).collect()}
+    km = math.radians(1) * 6371.0
+    assert set(filled) == {0, 1}  # nobody is near the far city
+    for r in filled.values():
+        assert r.dt == feb and r.donors == 2
+        assert math.isclose(r.filled_temp, (2 / 1 + 3000 / km) / (1 + 1 / km))
