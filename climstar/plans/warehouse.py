@@ -167,14 +167,16 @@ def load_staged_tables(warehouse: Warehouse, paths: dict[str, str], load_id: int
 
 
 def audit_columns(table: DataFrame, name: str) -> DataFrame:
-    """table_name, column_name, rows, non_null and distinct_values of each column."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in table.columns:
-        aggs += [F.count(c).alias(f"{c}_n"), F.count_distinct(c).alias(f"{c}_d")]
-    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("rows"),
-                                 F.col(f"{c}_n").alias("non_null"), F.col(f"{c}_d").alias("distinct_values"))
-                        for c in table.columns])
-    return table.agg(*aggs).select(F.lit(name).alias("table_name"), F.inline(columns))
+    """table_name, column_name, rows, non_null and distinct_values of each column.
+
+    Each column is counted on its own, so only its values are read and moved;
+    counting all columns together would repeat every row once per column.
+    """
+    def audit(column: str) -> DataFrame:
+        return table.select(column).agg(F.count(F.lit(1)).alias("rows"), F.count(column).alias("non_null"),
+                                        F.count_distinct(column).alias("distinct_values"))
+    audits = [audit(c).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*") for c in table.columns]
+    return reduce(DataFrame.unionByName, audits)
 
 
 # ---------------------------------------------------------------- refresh run

@@ -138,3 +138,22 @@ def test_coordinate_history_does_not_depend_on_line_ranges(spark):
         got = [[*r[:5], r.valid_from.date().isoformat(), r.valid_to.date().isoformat(), r.lines] for r in history.collect()]
         assert sorted(got, key=str) == sorted(expected, key=str)
     assert normalize.coordinate_history(obs.limit(0)).count() == 0
+
+
+def test_staged_tables_load_by_header_and_every_column_is_counted(spark, tmp_path):
+    tables = {
+        "country_dimension": ([("Aland", 1, "Åland"), ("Bland", 2, None), (None, 3, None)],
+                              "display_name string, country_id long, country string"),
+        "country_detail": ([(5, 1.5, None, 1), (6, 1.5, 0.2, 1), (7, None, 0.2, 2), (8, math.nan, 0.3, 2)],
+                           "country_detail_id long, avg_temp double, avg_temp_unc double, country_id long")}
+    paths = {name: f"{tmp_path}/staged/{name}" for name in tables}
+    for name, (rows, schema) in tables.items():
+        csv.stage_table(spark.createDataFrame(rows, schema), paths[name])
+    loaded = warehouse.Warehouse(spark, f"{tmp_path}/warehouse")
+    found = {tuple(r) for r in warehouse.load_staged_tables(loaded, paths).collect()}
+    assert found == {
+        ("country_dimension", "display_name", 3, 2, 2), ("country_dimension", "country_id", 3, 3, 3),
+        ("country_dimension", "country", 3, 1, 1), ("country_detail", "country_detail_id", 4, 4, 4),
+        ("country_detail", "avg_temp", 4, 3, 2), ("country_detail", "avg_temp_unc", 4, 3, 2),
+        ("country_detail", "country_id", 4, 4, 2)}
+    assert {r.country for r in loaded.read("country_dimension").collect()} == {"Åland", None}
