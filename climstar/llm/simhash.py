@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climstar.llm.components import smallest_reachable
+from climstar.operators.components import smallest_reachable
 from climstar.llm.tables import stored
 
 BITS = 64

@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climstar.session import fresh_work_dir
+from climstar.session import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    The written copy cuts the lineage, so a lost executor never repeats the
-    costly part, and rows that depend on task layout stay as they were written.
-    """
-    path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["chance", "holdout_fold", "sample_per_label", "stored"]
 
 
 def holdout_fold(id_col: str | Column, folds: int = 5) -> Column:

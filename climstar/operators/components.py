@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climstar.session import checkpoint_root
+from climstar.session import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -39,11 +39,10 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns ``a`` and ``b`` of one orderable type; direction,
     repeats and loops do not matter, and edges with a null end are ignored.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    edges = stored(edges.select("a", "b").where("a <> b").distinct(), "components")
     before, after = None, _digest(edges)
     while after[0] and before != after:
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = stored(_small_star(_large_star(edges)), "components")
         before, after = after, _digest(edges)
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
             .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from climstar.operators.geo import pairs_within
 from climstar.operators.keys import dense_index
-from climstar.plans.geo import city_neighbour_components, connected_components, neighbour_gap_fill
+from climstar.plans.geo import city_neighbour_components, connected_components, district_links, neighbour_gap_fill
 
 
 def test_dense_index_is_dense_ordered_and_independent_of_partitioning(spark):
@@ -112,3 +112,20 @@ def test_crowded_positions_are_compared_once(spark):
     for r in filled.values():
         assert r.dt == feb and r.donors == 2
         assert math.isclose(r.filled_temp, (2 / 1 + 3000 / km) / (1 + 1 / km))
+
+
+def test_districts_link_like_all_pairs_but_in_bounded_number(spark):
+    rng = random.Random(23)
+    # A crowded plain, a chain across the date line, a pole and lone positions.
+    at = [(rng.uniform(0, 3), rng.uniform(0, 3)) for _ in range(400)]
+    at += [(0.0, (170 + 2.5 * i + 180) % 360 - 180) for i in range(10)]
+    at += [(89.9 - rng.random(), rng.uniform(-180, 180)) for _ in range(30)]
+    at += [(rng.uniform(-60, -20), rng.uniform(-180, 180)) for _ in range(60)]
+    spots = spark.createDataFrame([(i, *p) for i, p in enumerate(at)], "place long, lat double, lon double")
+    near = [(i, j) for i in range(len(at)) for j in range(i) if _haversine(at[i], at[j]) <= 300]
+    districts, links = district_links(spots, 300.0)
+    home = {r.place: r.district for r in districts.collect()}
+    found = [(r.src, r.dst) for r in links.collect()]
+    assert {frozenset(p) for p in found} == {frozenset((home[i], home[j])) for i, j in near if home[i] != home[j]}
+    assert all(_haversine(at[i], at[j]) <= 300 for i in home for j in range(i) if home[i] == home[j])
+    assert len(near) > 70_000 and len(found) < 600
