@@ -7,14 +7,11 @@ skips an extraction.  It makes no difference whether extractions arrive one by
 one or several in the same micro-batch: jobs that compare an extraction with
 earlier ones order them by their time, inside a micro-batch too.
 
-Two kinds of state are used:
-
-* Spark's state store, for de-duplication and for the current table of latest
-  readings (set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
-  provider when the state outgrows executor memory);
-* tables partitioned by micro-batch id, written from ``foreachBatch``.  A
-  micro-batch only reads partitions of earlier batches and overwrites its own,
-  so a replayed micro-batch leaves every table as it was.
+What a job must remember lies in tables, written from ``foreachBatch`` and
+partitioned by micro-batch id.  A micro-batch only reads partitions of earlier
+batches and overwrites its own, so a replayed micro-batch leaves every table as
+it was.  No state has to fit into the memory of executors or be loaded when a
+job starts again.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from climstar.functions.numeric import is_usable
 from climstar.operators.cleaning import fill_null_constant, impute_group_mean, round_measures
-from climstar.operators.series import first_landing, known_cities, latest_by_key
+from climstar.operators.series import first_landing, known_cities, latest_series
 from climstar.plans.incremental import extraction_marks
 from climstar.sources.files import exists, list_partition_values, write_partition
 
@@ -59,69 +56,6 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
 
 
-# ---------------------------------------------------------------- de-duplication
-
-def dedupe_city_feed(feed: DataFrame) -> DataFrame:
-    """Each source row once, at its first landing (state keyed by row_index)."""
-    return feed.dropDuplicates(["row_index"])
-
-
-def start_dedupe_city_feed(feed: DataFrame, output_dir: str, checkpoint_dir: str,
-                           available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    writer = dedupe_city_feed(feed).writeStream.format("parquet").outputMode("append") \
-        .option("path", output_dir)
-    return _start(writer, checkpoint_dir, available_now, interval)
-
-
-# ---------------------------------------------------------------- current table (upsert)
-
-class CurrentCityReadings:
-    """The current city table kept by a streaming aggregation.
-
-    Spark's state store holds, per (city_id, dt), the row with the highest
-    row_index (a repeated landing of the same row_index never replaces the
-    stored row, because ties go to the earlier landing).  Each micro-batch
-    emits only the keys it changed; they are written under the micro-batch id
-    (a replayed batch overwrites its own folder), and the current table is the
-    newest emitted row of every key.  Work per micro-batch grows with the
-    batch, not with the table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, sites: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.known = sites.select("city_id").distinct()
-
-    @property
-    def changes_path(self) -> str:
-        return f"{self.root}/changes"
-
-    def updates(self, feed: DataFrame) -> DataFrame:
-        rows = (feed.where(F.col("city_id").isNotNull() & is_usable("avg_temp"))
-                .join(self.known, on="city_id", how="left_semi"))
-        rank = F.struct(F.col("row_index"), -F.unix_micros(F.col("ingested_at")))
-        return (rows.groupBy("city_id", "dt")
-                .agg(F.max_by(F.struct("avg_temp", "avg_temp_unc", "row_index"), rank).alias("w"))
-                .select("city_id", "dt", "w.avg_temp", "w.avg_temp_unc", "w.row_index"))
-
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        write_partition(changed, self.changes_path, "batch_id", batch_id)
-
-    def read(self) -> DataFrame | None:
-        if not exists(self.spark, self.changes_path):
-            return None
-        latest = latest_by_key(self.spark.read.parquet(self.changes_path), ["city_id", "dt"], "batch_id",
-                               ["avg_temp", "avg_temp_unc", "row_index"])
-        return latest.select("city_id", "dt", "avg_temp", "avg_temp_unc", "row_index")
-
-
-def start_latest_city_readings(feed: DataFrame, table: CurrentCityReadings, checkpoint_dir: str,
-                               available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    writer = (table.updates(feed).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: table.store(df, bid)))
-    return _start(writer, checkpoint_dir, available_now, interval)
-
-
 # ---------------------------------------------------------------- what earlier extractions delivered
 
 def _seen_before(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
@@ -160,6 +94,65 @@ def _best_so_far(values: DataFrame, keys: list[str], value: str, stored: DataFra
     return rows.join(best, on=keys, how="left").select(*keys, "ingested_at", F.greatest("before", "stored").alias("before"))
 
 
+# ---------------------------------------------------------------- de-duplication
+
+def dedupe_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Store the source rows of the micro-batch that no earlier one delivered, each at its first landing.
+
+    The stored rows are the memory of the stream: a restart has nothing to load.
+    """
+    rows = first_landing(batch)
+    seen = _earlier(spark, output_dir, batch_id)
+    if seen is not None:
+        low, high = batch.agg(F.min("row_index"), F.max("row_index")).first()
+        # As in _seen_before; a row without an index is passed on once too.
+        seen = (seen.where(F.col("row_index").between(F.lit(low), F.lit(high)) | F.col("row_index").isNull())
+                .select(F.col("row_index").alias("stored_index")))
+        rows = rows.join(seen, F.col("row_index").eqNullSafe(F.col("stored_index")), "left_anti")
+    write_partition(rows.select(*FEED_COLUMNS).sortWithinPartitions("row_index"), output_dir, "batch_id", batch_id)
+
+
+def start_dedupe_city_feed(feed: DataFrame, output_dir: str, checkpoint_dir: str,
+                           available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Pass each source row on once: every micro-batch adds its new rows to ``output_dir``."""
+    spark = feed.sparkSession
+    writer = feed.writeStream.foreachBatch(lambda df, bid: dedupe_batch(spark, df, bid, output_dir))
+    return _start(writer, checkpoint_dir, available_now, interval)
+
+
+# ---------------------------------------------------------------- current table (upsert)
+
+class CurrentCityReadings:
+    """The current city table below ``root``, merged when it is read.
+
+    Every micro-batch adds the latest usable reading that it has for a known
+    city and month; a repeated one replaces its own part.  Revisions reach back
+    over the whole series, so rewriting the months they change would rewrite
+    most of the table with every extraction.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sites: DataFrame):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/changes"
+        self.sites = sites
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        latest = latest_series(known_cities(batch, self.sites), "city_id", landing=True)
+        write_partition(latest, self.path, "batch_id", batch_id)
+
+    def read(self) -> DataFrame:
+        """city_id, dt, avg_temp, avg_temp_unc, row_index: for each city and month the highest row_index."""
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], "city_id long, dt timestamp_ntz, avg_temp double, avg_temp_unc double, "
+                                                  "row_index long")
+        return latest_series(self.spark.read.parquet(self.path), "city_id")
+
+
+def start_latest_city_readings(feed: DataFrame, table: CurrentCityReadings, checkpoint_dir: str,
+                               available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    return _start(feed.writeStream.foreachBatch(table.merge), checkpoint_dir, available_now, interval)
+
+
 # ---------------------------------------------------------------- quality monitor
 
 def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
