@@ -2,9 +2,8 @@
 
 Many analyses share one definition of a city's monthly series: for each
 (city_id, month) of a known city, the usable reading with the highest source
-row number.  It is built with a single aggregation (``max_by``), which
-combines map-side, so a city that holds a large share of the feed never lands
-on one task as raw rows.  After this step a city has at most one value per
+row number.  The rows move once, by city and month, so a city that holds a large
+share of the feed is spread over as many tasks as it has months.  After this step a city has at most one value per
 month, which bounds every per-city window that follows.
 """
 
@@ -31,10 +30,14 @@ def latest_series(feed: DataFrame, key: str, landing: bool = False) -> DataFrame
     Columns: key, dt, avg_temp, avg_temp_unc, row_index; with ``landing`` also the
     time of that earliest landing, ingested_at.
     """
-    usable = feed.where(F.col(key).isNotNull() & is_usable("avg_temp"))
+    usable = (feed.where(F.col(key).isNotNull() & is_usable("avg_temp"))
+              .select(key, "dt", "row_index", "avg_temp", "avg_temp_unc", "ingested_at"))
     # Two hash aggregations with fixed-width buffers: first one row per landed
     # reading (its earliest landing), then the highest row_index per key and
-    # month.  Both combine map-side before their shuffle.
+    # month.  A reading is rarely landed twice, so combining before the shuffle
+    # would only widen the rows; once they lie by key and month, neither
+    # aggregation moves them again.
+    usable = usable.repartition(key, "dt")
     rows = (usable.groupBy(key, "dt", "row_index")
             .agg(F.min_by("avg_temp", "ingested_at").alias("avg_temp"),
                  F.min_by("avg_temp_unc", "ingested_at").alias("avg_temp_unc"),
