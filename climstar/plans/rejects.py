@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from climstar.operators.keys import dense_index
 from climstar.plans.warehouse import MOST_BYTES, NEVER_NULL, ROW_IDS, WAREHOUSE_TABLES, Warehouse
+from climstar.session import stored
 from climstar.sources.csv import read_staged
 from climstar.sources.files import write_partition
 
@@ -48,12 +49,16 @@ def split_staged(staged: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     row_id = ROW_IDS.get(name)
     if row_id:
         order = F.struct(*[F.col(c) for c in columns if c == "display_name"], "line")
-        # Few ids repeat, so only those are joined back.
-        first = (good.groupBy(row_id).agg(F.min(order)["line"].alias("kept"), F.count(F.lit(1)).alias("n"))
-                 .where("n > 1"))
+        # Few ids repeat.  An id whose hash occurs once does not, so only hashes of all rows
+        # are moved, and only the rows of the others are compared.
+        hashed = good.withColumn("hash", F.xxhash64(row_id))
+        often = stored(hashed.groupBy("hash").count().where("count > 1").select("hash"), "repeated-ids")
+        suspects = hashed.join(often, on="hash", how="left_semi").drop("hash")
+        first = suspects.groupBy(row_id).agg(F.min(order)["line"].alias("kept"))
         repeat = F.array(F.struct(F.lit(row_id).alias("column_name"), F.lit("repeated").alias("reason"),
                                   F.col(row_id).alias("value")))
-        repeated = good.join(first, on=row_id).where("line <> kept").withColumn("faults", repeat).select(*checked.columns)
+        repeated = stored(suspects.join(first, on=row_id).where("line <> kept").withColumn("faults", repeat)
+                          .select(*checked.columns), "repeated-rows")
         good, bad = good.join(repeated.select("line"), on="line", how="left_anti"), bad.unionByName(repeated)
     known = row_id or ("city_id" if name == "city_dimension" else None)
     rejected = bad.select(F.lit(name).alias("table_name"), F.explode("faults").alias("fault"),

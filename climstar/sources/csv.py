@@ -77,7 +77,7 @@ def stage_table(df: DataFrame, path: str) -> None:
             c = F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
         fields.append(c.cast("string").alias(name))
     (df.select(*fields).write.mode("overwrite").options(**STAGED_FORMAT)
-     .option("quoteAll", "true").option("emptyValue", "").csv(path))
+     .option("quoteAll", "true").option("emptyValue", "").option("compression", "gzip").csv(path))
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
