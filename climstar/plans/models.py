@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from climstar.functions.numeric import is_usable
 from climstar.operators.regression import ols_by_group
 from climstar.plans.climate import complete_years, country_series
-from climstar.session import checkpoint_root
+from climstar.session import stored
 
 MONTHS = list(range(1, 13))
 
@@ -36,7 +36,8 @@ def climate_clusters(series: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """city_id, cluster, annual_mean, amplitude: k-means climate types of the
     twelve-month climatologies (clusters numbered by their centre's annual
     mean, coldest first, so the labels are stable)."""
-    vectors = climatology_vectors(series)
+    # Fitting and labelling read the few rows of vectors, not the readings again.
+    vectors = stored(climatology_vectors(series), "climatologies")
     assembled = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features") \
         .transform(vectors)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="raw_cluster").fit(assembled)
@@ -104,8 +105,7 @@ def anomaly_model(series: DataFrame, sites: DataFrame, country_temps: DataFrame,
             .select("city_id", "dt", "avg_temp", "country_temp", "global_temp",
                     F.cos(angle).alias("c"), F.sin(angle).alias("s")))
     # Three fits and the scoring read the joined readings: build them once.
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    rows = stored(rows, "anomaly-model")
 
     season = [F.lit(1.0), F.col("c"), F.col("s")]
     models = {"full": season + [F.col("global_temp"), F.col("country_temp")],
