@@ -54,16 +54,6 @@ def latest_city_series(city_temps: DataFrame, city_sites: DataFrame) -> DataFram
     return latest_series(known_cities(city_temps, city_sites), "city_id")
 
 
-def latest_by_key(rows: DataFrame, keys: list[str], order: str, cols: list[str],
-                  tie_break: str | None = None) -> DataFrame:
-    """For each key, the values of the row with the highest ``order`` (on ties,
-    the lowest ``tie_break``)."""
-    rank = F.col(order) if tie_break is None else F.struct(F.col(order), -F.col(tie_break))
-    return (rows.groupBy(*keys)
-            .agg(F.max_by(F.struct(order, *cols), rank).alias("w"))
-            .select(*keys, *[F.col(f"w.{c}").alias(c) for c in cols], F.col(f"w.{order}").alias(order)))
-
-
 def first_landing(feed: DataFrame, key: str = "row_index", time_col: str = "ingested_at") -> DataFrame:
     """Collapse repeated landings: one row per source row, with the values and
     time of its earliest landing (copies within one landing are equal)."""
@@ -71,7 +61,10 @@ def first_landing(feed: DataFrame, key: str = "row_index", time_col: str = "inge
     # One min_by per column keeps every aggregation buffer a fixed-width value,
     # so Spark plans a hash aggregate (a struct buffer would force a sort-based
     # one); rows tied on the landing time are copies, so the columns agree.
-    return (feed.groupBy(key)
+    # Source rows seldom land twice, so they are dealt out before they are grouped:
+    # combining them in the tasks that read them would hold one buffer for nearly
+    # every row of a file, however large it is.
+    return (feed.repartition(key).groupBy(key)
             .agg(*[F.min_by(c, F.col(time_col)).alias(c) for c in value_cols],
                  F.min(time_col).alias(time_col))
             .select(key, *value_cols, time_col))
