@@ -2,8 +2,8 @@
 
 Group means are computed with an aggregation (partial aggregation runs before
 the shuffle, so a hot key costs one row per map task) and attached back with an
-equi-join.  Adaptive execution turns that join into a broadcast when the
-statistics side is small and splits skewed partitions when it is not.
+equi-join: a broadcast when the statistics side is small; otherwise adaptive
+execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from climstar.functions.numeric import (exact_mean, is_usable, nan_aware_mean,
                                         null_or_nan_to)
+from climstar.session import stored
 
 
 def fill_null_constant(df: DataFrame, cols: Iterable[str], value: float = 0.0) -> DataFrame:
@@ -41,7 +42,8 @@ def impute_group_mean(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     join), a group without values stays NULL and a NaN value is kept and makes
     the group mean NaN.
     """
-    stats = group_mean(df, keys, col, "_group_mean")
+    # Stored, so that Spark knows how small the means are and leaves the rows where they lie.
+    stats = stored(group_mean(df, keys, col, "_group_mean"), "group-means")
     joined = df.join(stats, on=keys, how="inner")
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_group_mean"))).drop("_group_mean")
 

@@ -18,6 +18,7 @@ from climstar.functions.coordinates import signed_coordinate
 from climstar.operators.cleaning import (fill_null_constant, impute_column_mean,
                                          impute_group_mean, round_measures)
 from climstar.operators.series import one_per_row_index
+from climstar.session import stored
 
 GLOBAL_MEASURES = ["land_avg", "land_max", "land_min", "land_ocean_avg"]
 GLOBAL_UNCERTAINTIES = [f"{m}_unc" for m in GLOBAL_MEASURES]
@@ -41,7 +42,8 @@ def _clean_keyed_readings(landed: DataFrame, key: str, low_mark, high_mark) -> D
     cols = ["row_index", key, "dt", "avg_temp", "avg_temp_unc"]
     if "ingested_at" in batch.columns:
         cols.append("ingested_at")
-    batch = one_per_row_index(batch.select(*cols)).where(F.col(key).isNotNull())
+    # The means and the rows they fill both read these rows: remove repeated landings once.
+    batch = stored(one_per_row_index(batch.select(*cols)).where(F.col(key).isNotNull()), "landed-once")
     batch = fill_null_constant(batch, ["avg_temp_unc"], 0.0)
     batch = impute_group_mean(batch, [key], "avg_temp")
     batch = round_measures(batch, ["avg_temp", "avg_temp_unc"])

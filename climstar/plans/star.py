@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from climstar.operators.keys import dense_index, resume_keys
 from climstar.plans.cleaning import GLOBAL_COLUMNS
+from climstar.session import stored
 
 
 def country_names_seen(clean_sites: DataFrame, clean_country: DataFrame) -> DataFrame:
@@ -75,9 +76,10 @@ def build_country_detail(clean_country: DataFrame, country_dim: DataFrame) -> Da
 def city_detail_rows(clean_city: DataFrame, clean_sites: DataFrame,
                      country_dim: DataFrame) -> DataFrame:
     """Readings of known cities with their city's country id and the date."""
-    cities = (clean_sites.select("city_id", "country")
-              .join(country_ids(country_dim), on="country", how="left")
-              .select("city_id", "country_id"))
+    # Stored, so that Spark knows how few they are and leaves the readings where they lie.
+    cities = stored(clean_sites.select("city_id", "country")
+                    .join(country_ids(country_dim), on="country", how="left")
+                    .select("city_id", "country_id"), "city-countries")
     return (clean_city.join(cities, on="city_id", how="inner")
             .select("city_id", F.col("row_index").alias("city_detail_id"), "avg_temp",
                     "avg_temp_unc", "country_id", "dt"))

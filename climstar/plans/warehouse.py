@@ -29,6 +29,7 @@ from climstar.operators.keys import dense_index
 from climstar.plans import cleaning, star
 from climstar.plans.incremental import (KeyStore, LandingArea, extract_after_date,
                                         extract_after_key)
+from climstar.session import stored
 from climstar.sources.csv import read_staged
 from climstar.sources.files import exists, list_names, publish_text, write_partition
 
@@ -330,9 +331,9 @@ def _refresh(spark: SparkSession, sources: SourceTables, root: str, state: Refre
 
     # 4. dimensions, details and fact, appended under this run's load id.
     # The details feed their own tables and the fact, so they are built once.
-    country_rows = star.country_detail_rows(clean["country_temps"], keys).checkpoint(eager=True)
-    city_rows = star.city_detail_rows(clean["city_temps"], clean["city_sites"], keys).checkpoint(eager=True)
-    global_rows = star.global_detail_rows(clean["global_temps"], next_global).checkpoint(eager=True)
+    country_rows = stored(star.country_detail_rows(clean["country_temps"], keys), "country-rows")
+    city_rows = stored(star.city_detail_rows(clean["city_temps"], clean["city_sites"], keys), "city-rows")
+    global_rows = stored(star.global_detail_rows(clean["global_temps"], next_global), "global-rows")
     added_global = global_rows.count()
     Warehouse(spark, f"{root}/warehouse", database).load({
         "country_dimension": name_countries(keys, sources.country_names),
