@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 
+from climstar.operators.keys import dense_index
 from climstar.operators.series import first_landing, latest_series
 from climstar.plans.cleaning import clean_city_readings
+from climstar.plans.models import anomaly_model
 from climstar.plans.rejects import split_staged
+from climstar.sources.csv import read_csv_inferred, write_csv
 
 DAY = dt.datetime(2020, 1, 1)
 
@@ -49,3 +52,11 @@ def test_rows_without_fault_are_not_moved_to_find_repeated_ids(spark):
     assert "hashpartitioning(country_detail_id" not in _plan(good)
     assert sorted(r.avg_temp for r in good.collect()) == ["5.0", "7.0"]
     assert [(r.row_id, r.reason) for r in bad.collect()] == [(1, "repeated")]
+
+
+def test_file_names_are_taken_apart_once_for_each_file(spark):
+    numbered = dense_index(spark.range(40).repartition(12), ["id"], "n", start=5, partitions=12)
+    rows, files = numbered._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)
+    assert "regexp_extract" in files, files
+    assert "regexp_extract" not in rows
+    assert all(r.n == r.id + 5 for r in numbered.collect())
