@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from climstar.functions.text import replace_invalid_utf8
-from climstar.session import fresh_work_dir
+from climstar.session import COMPRESSION, fresh_work_dir
 
 CORRUPT = "_corrupt_record"
+ROWS_OF_A_FILE = 2_000_000
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
@@ -43,7 +44,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
     # here, in the one full-width pass that the staging write performs.
     valid = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
     staging_path = staging_path or f"{fresh_work_dir(spark, 'csv_typed')}/validated"
-    valid.write.mode("overwrite").parquet(staging_path)
+    valid.write.mode("overwrite").parquet(staging_path, compression=COMPRESSION)
     return spark.read.parquet(staging_path)
 
 
@@ -53,8 +54,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with headed, comma-separated files (one per partition)."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Replace ``path`` with headed, comma-separated files, compressed with gzip.
+
+    A compressed file is read by a single task, so a partition with many rows
+    gives several files.
+    """
+    (df.write.mode("overwrite").option("header", "true").option("compression", "gzip")
+     .option("maxRecordsPerFile", ROWS_OF_A_FILE).csv(path))
 
 
 # Form of staged tables.  Every field is quoted, so commas, quotes, line breaks

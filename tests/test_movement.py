@@ -60,3 +60,11 @@ def test_file_names_are_taken_apart_once_for_each_file(spark):
     assert "regexp_extract" in files, files
     assert "regexp_extract" not in rows
     assert all(r.n == r.id + 5 for r in numbered.collect())
+
+
+def test_written_text_files_are_compressed_and_replace_the_former(spark, tmp_path):
+    for rows in (30, 20):
+        write_csv(spark.range(rows), f"{tmp_path}/t")
+    names = [p.name for p in (tmp_path / "t").glob("part-*")]
+    assert names and all(n.endswith(".csv.gz") for n in names)
+    assert sorted(r.id for r in read_csv_inferred(spark, f"{tmp_path}/t").collect()) == list(range(20))
