@@ -116,8 +116,9 @@ def anomaly_model(series: DataFrame, sites: DataFrame, country_temps: DataFrame,
         complete = rows
         for feature in features[len(season):]:
             complete = complete.where(feature.isNotNull())
-        fits = (ols_by_group(complete, ["city_id"], F.col("avg_temp"), features, name)
-                .where(F.col("n") >= min_months).drop("n"))
+        # Stored, like the spreads below, so that Spark knows how small they are and leaves the readings where they lie.
+        fits = stored(ols_by_group(complete, ["city_id"], F.col("avg_temp"), features, name)
+                      .where(F.col("n") >= min_months).drop("n"), "anomaly-fits")
         scored = scored.join(fits, on="city_id", how="left")
     # A missing coefficient or value makes the whole prediction NULL.
     predictions = {name: sum(F.col(name)[i] * f for i, f in enumerate(features))
@@ -126,7 +127,7 @@ def anomaly_model(series: DataFrame, sites: DataFrame, country_temps: DataFrame,
         "city_id", "dt", "avg_temp", F.coalesce(*predictions.values()).alias("expected"),
         F.coalesce(*[F.when(p.isNotNull(), F.lit(name)) for name, p in predictions.items()]).alias("model"))
     scored = scored.withColumn("residual", F.col("avg_temp") - F.col("expected"))
-    spread = scored.groupBy("city_id", "model").agg(F.stddev_pop("residual").alias("sd"))
+    spread = stored(scored.groupBy("city_id", "model").agg(F.stddev_pop("residual").alias("sd")), "anomaly-spreads")
     return (scored.join(spread, on=["city_id", "model"], how="left")
             .select("city_id", "dt", "avg_temp", "expected", "residual",
                     F.when(F.col("sd") > 0, F.col("residual") / F.col("sd")).alias("score"), "model"))

@@ -62,6 +62,18 @@ def test_file_names_are_taken_apart_once_for_each_file(spark):
     assert all(r.n == r.id + 5 for r in numbered.collect())
 
 
+def test_the_anomaly_model_leaves_the_readings_where_they_lie(spark):
+    months = [(c, dt.datetime(1990 + m // 12, m % 12 + 1, 1), 10.0 + m % 12 + c + m * 0.01) for c in (1, 2) for m in range(48)]
+    series = spark.createDataFrame(months, "city_id long, dt timestamp_ntz, avg_temp double")
+    sites = spark.createDataFrame([(1, "A"), (2, "B")], "city_id long, country string")
+    country = spark.createDataFrame([], "row_index long, dt timestamp_ntz, avg_temp double, avg_temp_unc double, "
+                                        "country string, ingested_at timestamp")
+    world = spark.createDataFrame([], "dt timestamp_ntz, land_avg double")
+    scored = anomaly_model(series, sites, country, world)
+    assert "Exchange hashpartitioning" not in _plan(scored)
+    assert [r.model for r in scored.collect()] == ["seasonal"] * 96
+
+
 def test_written_text_files_are_compressed_and_replace_the_former(spark, tmp_path):
     for rows in (30, 20):
         write_csv(spark.range(rows), f"{tmp_path}/t")
