@@ -37,13 +37,14 @@ def batch_after_mark(df: DataFrame, cursor: str, low_mark=None, high_mark=None)
     return df
 
 
-def _clean_keyed_readings(landed: DataFrame, key: str, low_mark, high_mark) -> DataFrame:
+def _clean_keyed_readings(landed: DataFrame, key: str, low_mark, high_mark, landed_once: bool) -> DataFrame:
     batch = batch_after_mark(landed, "row_index", low_mark, high_mark)
     cols = ["row_index", key, "dt", "avg_temp", "avg_temp_unc"]
     if "ingested_at" in batch.columns:
         cols.append("ingested_at")
-    # The means and the rows they fill both read these rows: remove repeated landings once.
-    batch = stored(one_per_row_index(batch.select(*cols)).where(F.col(key).isNotNull()), "landed-once")
+    batch = batch.select(*cols).where(F.col(key).isNotNull()) if landed_once else stored(
+        # The means and the rows they fill both read these rows: remove repeated landings once.
+        one_per_row_index(batch.select(*cols)).where(F.col(key).isNotNull()), "landed-once")
     batch = fill_null_constant(batch, ["avg_temp_unc"], 0.0)
     batch = impute_group_mean(batch, [key], "avg_temp")
     batch = round_measures(batch, ["avg_temp", "avg_temp_unc"])
@@ -51,23 +52,24 @@ def _clean_keyed_readings(landed: DataFrame, key: str, low_mark, high_mark) -> D
 
 
 def clean_city_readings(landed: DataFrame, low_mark: int | None = None,
-                        high_mark: int | None = None) -> DataFrame:
+                        high_mark: int | None = None, landed_once: bool = False) -> DataFrame:
     """Clean the city readings above ``low_mark``.
 
     One row per row_index; NULL city ids are dropped, a NULL or NaN
     uncertainty becomes 0, a NULL temperature becomes its city's mean in this
     batch (NaN if the city has a NaN, NULL if it has no value), then both
-    measures are rounded to 3 decimals.
+    measures are rounded to 3 decimals.  ``landed_once`` tells that ``landed``
+    is a stored table with one row per row_index already, such as a landed batch.
     Columns: row_index, city_id, dt, avg_temp, avg_temp_unc.
     """
-    return _clean_keyed_readings(landed, "city_id", low_mark, high_mark)
+    return _clean_keyed_readings(landed, "city_id", low_mark, high_mark, landed_once)
 
 
 def clean_country_readings(landed: DataFrame, low_mark: int | None = None,
-                           high_mark: int | None = None) -> DataFrame:
+                           high_mark: int | None = None, landed_once: bool = False) -> DataFrame:
     """Clean the country readings above ``low_mark``, imputing by the exact
     country text.  Columns: row_index, country, dt, avg_temp, avg_temp_unc."""
-    return _clean_keyed_readings(landed, "country", low_mark, high_mark)
+    return _clean_keyed_readings(landed, "country", low_mark, high_mark, landed_once)
 
 
 def first_landed_months(landed: DataFrame) -> DataFrame:

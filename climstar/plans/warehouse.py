@@ -29,7 +29,7 @@ from climstar.operators.keys import dense_index
 from climstar.plans import cleaning, star
 from climstar.plans.incremental import (KeyStore, LandingArea, extract_after_date,
                                         extract_after_key)
-from climstar.session import stored
+from climstar.session import COMPRESSION, stored
 from climstar.sources.csv import read_staged
 from climstar.sources.files import exists, list_names, publish_text, write_partition
 
@@ -82,10 +82,11 @@ class Warehouse:
             ddl = ", ".join(f"{c} {t}{notes.get(c, '')}" for c, t in cols)
             if name in SNAPSHOT_TABLES:
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({ddl}) "
-                               f"USING parquet LOCATION '{self.root}/{name}'")
+                               f"USING parquet OPTIONS (compression '{COMPRESSION}') LOCATION '{self.root}/{name}'")
             else:
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({ddl}, load_id bigint) "
-                               f"USING parquet PARTITIONED BY (load_id) LOCATION '{self.root}/{name}'")
+                               f"USING parquet OPTIONS (compression '{COMPRESSION}') "
+                               f"PARTITIONED BY (load_id) LOCATION '{self.root}/{name}'")
                 if exists(self.spark, f"{self.root}/{name}"):
                     self.spark.sql(f"MSCK REPAIR TABLE {self.table(name)}")
 
@@ -313,8 +314,8 @@ def _refresh(spark: SparkSession, sources: SourceTables, root: str, state: Refre
     global_batch = spark.read.parquet(f"{global_area.data_path}/batch_id={run_id}")
     outputs = {
         "city_sites": cleaning.clean_city_sites(sites),
-        "city_temps": cleaning.clean_city_readings(city_batch, city_low, city_high),
-        "country_temps": cleaning.clean_country_readings(country_batch, country_low, country_high),
+        "city_temps": cleaning.clean_city_readings(city_batch, city_low, city_high, landed_once=True),
+        "country_temps": cleaning.clean_country_readings(country_batch, country_low, country_high, landed_once=True),
         "global_temps": cleaning.clean_global_readings(global_batch, global_low, global_high),
     }
     for name, df in outputs.items():
@@ -330,9 +331,10 @@ def _refresh(spark: SparkSession, sources: SourceTables, root: str, state: Refre
     checkpoint("keys")
 
     # 4. dimensions, details and fact, appended under this run's load id.
-    # The details feed their own tables and the fact, so they are built once.
+    # The details feed their own tables and the fact.  Those of the cities are the
+    # clean rows with a country id each, so they are not stored once more.
     country_rows = stored(star.country_detail_rows(clean["country_temps"], keys), "country-rows")
-    city_rows = stored(star.city_detail_rows(clean["city_temps"], clean["city_sites"], keys), "city-rows")
+    city_rows = star.city_detail_rows(clean["city_temps"], clean["city_sites"], keys)
     global_rows = stored(star.global_detail_rows(clean["global_temps"], next_global), "global-rows")
     added_global = global_rows.count()
     Warehouse(spark, f"{root}/warehouse", database).load({

@@ -8,6 +8,8 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from climstar.session import COMPRESSION
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -43,7 +45,7 @@ def write_partition(df: DataFrame, root: str, column: str, value, mode: str = "o
     """Write ``df`` as the ``column=value`` partition of ``root``, replacing a
     previous attempt of the same partition (so a retry never doubles rows)."""
     path = f"{root.rstrip('/')}/{column}={value}"
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(path, compression=COMPRESSION)
     return path
 
 

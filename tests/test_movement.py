@@ -54,6 +54,13 @@ def test_rows_without_fault_are_not_moved_to_find_repeated_ids(spark):
     assert [(r.row_id, r.reason) for r in bad.collect()] == [(1, "repeated")]
 
 
+def test_a_landed_batch_is_cleaned_without_another_copy(feed):
+    batch = feed.dropDuplicates(["row_index"])
+    clean = clean_city_readings(batch, landed_once=True)
+    assert "landed-once" not in _plan(clean)
+    assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, clean_city_readings(feed).collect()))
+
+
 def test_file_names_are_taken_apart_once_for_each_file(spark):
     numbered = dense_index(spark.range(40).repartition(12), ["id"], "n", start=5, partitions=12)
     rows, files = numbered._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)
