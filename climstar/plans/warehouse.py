@@ -29,6 +29,7 @@ from climstar.operators.keys import dense_index
 from climstar.plans import cleaning, star
 from climstar.plans.incremental import (KeyStore, LandingArea, extract_after_date,
                                         extract_after_key)
+from climstar.functions.times import instant
 from climstar.session import COMPRESSION, stored
 from climstar.sources.csv import read_staged
 from climstar.sources.files import exists, list_names, publish_text, write_partition
@@ -361,10 +362,15 @@ def extraction_runs(sources: SourceTables) -> Iterator[SourceTables]:
     # One value per extraction of the feed's history.
     times = {name: [r.t for r in feed.select(F.unix_micros("ingested_at").alias("t")).distinct()
                     .orderBy("t").collect()] for name, feed in feeds.items()}
+
+    def extraction(name: str, k: int) -> DataFrame:
+        micros = times[name][k] if k < len(times[name]) else None
+        # A literal on the column itself, so that the scan skips the files of other extractions.
+        return feeds[name].where(F.lit(False) if micros is None else F.col("ingested_at") == instant(
+            _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=micros)))
+
     for k in range(max(map(len, times.values()))):
-        yield replace(sources, **{
-            name: feed.where(F.unix_micros("ingested_at") == times[name][k]) if k < len(times[name])
-            else feed.where(F.lit(False)) for name, feed in feeds.items()})
+        yield replace(sources, **{name: extraction(name, k) for name in feeds})
 
 
 def replay_runs(spark: SparkSession, sources: SourceTables, root: str) -> DataFrame:

@@ -53,6 +53,12 @@ def test_a_claim_ends_with_its_run_unless_the_process_died(spark, tmp_path):
         pass
 
 
+def test_a_run_reads_only_its_own_extraction(spark, data_root):
+    for batch in extraction_runs(sources(spark, data_root)):
+        plan = batch.city_temps._jdf.queryExecution().executedPlan().toString()
+        assert "EqualTo(ingested_at" in plan
+
+
 def test_rows_that_break_a_limit_are_set_aside(spark, tmp_path):
     # Made-up rows with deliberate faults.
     names = [("A", "1", None), ("A", "1", "Aland"), ("B", None, "x"), ("C", "3", "é" * 129), ("D", "4", "e" * 256), ("E", "five", "")]
