@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from climstar.functions.numeric import exact_mean
 from climstar.plans.published import publish_by_run, rank_sums
 from climstar.plans.rejects import load_with_rejects
-from climstar.plans.warehouse import (RefreshState, RunInProgress, SourceTables, Warehouse, extraction_runs,
+from climstar.plans.warehouse import (RefreshState, RunInProgress, SourceTables, StopRun, Warehouse, extraction_runs,
                                       refresh_warehouse, warehouse_summary)
 from climstar.sources.csv import stage_table
 from climstar.sources.tables import Sources
@@ -53,6 +54,21 @@ def test_a_claim_ends_with_its_run_unless_the_process_died(spark, tmp_path):
         pass
 
 
+def test_a_restarted_run_goes_on_after_its_last_complete_step(spark, data_root, tmp_path):
+    batch = next(extraction_runs(sources(spark, data_root)))
+    refresh_warehouse(spark, batch, f"{tmp_path}/whole")
+    whole = sorted(map(tuple, warehouse_summary(spark, f"{tmp_path}/whole").collect()))
+    # Feeds that have nothing left to give: the restarted run has landed its rows already.
+    drained = replace(batch, **{name: getattr(batch, name).limit(0) for name in ("city_temps", "country_temps", "global_temps")})
+    for step in ("land", "load"):
+        with pytest.raises(StopRun):
+            refresh_warehouse(spark, batch, f"{tmp_path}/{step}", stop_after=step)
+        refresh_warehouse(spark, drained, f"{tmp_path}/{step}")
+        assert sorted(map(tuple, warehouse_summary(spark, f"{tmp_path}/{step}").collect())) == whole
+        marks = [RefreshState(spark, f"{tmp_path}/{name}").last().asDict() for name in (step, "whole")]
+        assert [m.pop("committed_at") for m in marks] and marks[0] == marks[1]
+
+
 def test_a_run_reads_only_its_own_extraction(spark, data_root):
     for batch in extraction_runs(sources(spark, data_root)):
         plan = batch.city_temps._jdf.queryExecution().executedPlan().toString()
