@@ -2,17 +2,21 @@
 
 Many analyses share one definition of a city's monthly series: for each
 (city_id, month) of a known city, the usable reading with the highest source
-row number.  The rows move once, by city and month, so a city that holds a large
+row number.  Rows move by city and month at most once, so a city that holds a large
 share of the feed is spread over as many tasks as it has months.  After this step a city has at most one value per
 month, which bounds every per-city window that follows.
+
+Only readings that may share their key with another are moved (see
+:func:`split_by_key`); all others stay where they lie.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climstar.functions.numeric import is_usable
+from climstar.functions.numeric import is_usable, month_index
+from climstar.session import stored
 
 
 def known_cities(readings: DataFrame, sites: DataFrame, key: str = "city_id") -> DataFrame:
@@ -20,6 +24,25 @@ def known_cities(readings: DataFrame, sites: DataFrame, key: str = "city_id") ->
     return readings.join(sites.select(key).distinct(), on=key, how="left_semi")
 
 
+def split_by_key(rows: DataFrame, place: Column, *group: Column) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those with a key of their own, and those that may share theirs.
+
+    Equal keys have equal ``group`` columns and an equal whole number ``place``.
+    Every 64 neighbouring places of a group are counted together: with more rows
+    than places taken, some of them share one, and all rows there go to the
+    second part.  Feeds lie about in the order of their keys, so the tasks that
+    read them send one count for many rows instead of the rows.
+    """
+    place = F.coalesce(place.cast("long"), F.lit(0))
+    near = {f"_near{i}": c for i, c in enumerate([F.shiftright(place, 6), *group])}
+    taken = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))))
+    crowded = stored(rows.groupBy(*[c.alias(name) for name, c in near.items()])
+                     .agg(F.count(F.lit(1)).alias("rows"), taken.alias("taken"))
+                     .where("rows > taken").select(*near), "shared-keys")
+    placed = rows.withColumns(near)
+    return tuple(placed.join(crowded, on=list(near), how=how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+
+
 def latest_series(feed: DataFrame, key: str, landing: bool = False) -> DataFrame:
     """One row per (``key``, dt): the latest usable revision of a reading.
 
@@ -32,21 +55,20 @@ def latest_series(feed: DataFrame, key: str, landing: bool = False) -> DataFrame
     """
     usable = (feed.where(F.col(key).isNotNull() & is_usable("avg_temp"))
               .select(key, "dt", "row_index", "avg_temp", "avg_temp_unc", "ingested_at"))
+    alone, shared = split_by_key(usable, month_index("dt"), F.col(key))
     # Two hash aggregations with fixed-width buffers: first one row per landed
     # reading (its earliest landing), then the highest row_index per key and
-    # month.  A reading is rarely landed twice, so combining before the shuffle
-    # would only widen the rows; once they lie by key and month, neither
-    # aggregation moves them again.
-    usable = usable.repartition(key, "dt")
-    rows = (usable.groupBy(key, "dt", "row_index")
+    # month.  Combining before the shuffle would only widen the rows; once they
+    # lie by key and month, neither aggregation moves them again.
+    rows = (shared.repartition(key, "dt").groupBy(key, "dt", "row_index")
             .agg(F.min_by("avg_temp", "ingested_at").alias("avg_temp"),
                  F.min_by("avg_temp_unc", "ingested_at").alias("avg_temp_unc"),
-                 *[F.min("ingested_at").alias("ingested_at")] * landing))
-    return (rows.groupBy(key, "dt")
-            .agg(F.max_by("avg_temp", "row_index").alias("avg_temp"),
-                 F.max_by("avg_temp_unc", "row_index").alias("avg_temp_unc"),
-                 *[F.max_by("ingested_at", "row_index").alias("ingested_at")] * landing,
-                 F.max("row_index").alias("row_index")))
+                 F.min("ingested_at").alias("ingested_at")))
+    latest = (rows.groupBy(key, "dt")
+              .agg(*[F.max_by(c, "row_index").alias(c) for c in ("avg_temp", "avg_temp_unc", "ingested_at")],
+                   F.max("row_index").alias("row_index")))
+    columns = [key, "dt", "avg_temp", "avg_temp_unc", *["ingested_at"] * landing, "row_index"]
+    return stored(latest.select(*columns), "latest-readings").unionByName(alone.select(*columns))
 
 
 def latest_city_series(city_temps: DataFrame, city_sites: DataFrame) -> DataFrame:

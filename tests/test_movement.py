@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from climstar.operators.keys import dense_index
 from climstar.operators.series import first_landing, latest_series
@@ -87,3 +88,10 @@ def test_written_text_files_are_compressed_and_replace_the_former(spark, tmp_pat
     names = [p.name for p in (tmp_path / "t").glob("part-*")]
     assert names and all(n.endswith(".csv.gz") for n in names)
     assert sorted(r.id for r in read_csv_inferred(spark, f"{tmp_path}/t").collect()) == list(range(20))
+
+
+def test_readings_with_a_month_of_their_own_stay_where_they_lie(spark, feed):
+    revised = feed.where("row_index = 5").withColumns({"row_index": F.lit(9).cast("long"), "avg_temp": F.lit(7.5)})
+    series = latest_series(feed.unionByName(revised), "city_id")
+    assert "Exchange hashpartitioning" not in _plan(series)
+    assert sorted((r.row_index, r.avg_temp) for r in series.collect()) == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0), (9, 7.5)]
