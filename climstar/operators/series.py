@@ -78,18 +78,22 @@ def latest_city_series(city_temps: DataFrame, city_sites: DataFrame) -> DataFram
 
 def first_landing(feed: DataFrame, key: str = "row_index", time_col: str = "ingested_at") -> DataFrame:
     """Collapse repeated landings: one row per source row, with the values and
-    time of its earliest landing (copies within one landing are equal)."""
+    time of its earliest landing (copies within one landing are equal).
+
+    ``key`` is a whole number."""
     value_cols = [c for c in feed.columns if c not in (key, time_col)]
     # One min_by per column keeps every aggregation buffer a fixed-width value,
     # so Spark plans a hash aggregate (a struct buffer would force a sort-based
     # one); rows tied on the landing time are copies, so the columns agree.
-    # Source rows seldom land twice, so they are dealt out before they are grouped:
+    # Rows that may have landed twice are dealt out before they are grouped:
     # combining them in the tasks that read them would hold one buffer for nearly
-    # every row of a file, however large it is.
-    return (feed.repartition(key).groupBy(key)
-            .agg(*[F.min_by(c, F.col(time_col)).alias(c) for c in value_cols],
-                 F.min(time_col).alias(time_col))
-            .select(key, *value_cols, time_col))
+    # every row, however many there are.
+    alone, shared = split_by_key(feed, F.col(key))
+    landed = (shared.repartition(key).groupBy(key)
+              .agg(*[F.min_by(c, F.col(time_col)).alias(c) for c in value_cols],
+                   F.min(time_col).alias(time_col)))
+    columns = [key, *value_cols, time_col]
+    return stored(landed.select(*columns), "first-landings").unionByName(alone.select(*columns))
 
 
 def one_per_row_index(feed: DataFrame, key: str = "row_index") -> DataFrame:

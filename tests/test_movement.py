@@ -95,3 +95,12 @@ def test_readings_with_a_month_of_their_own_stay_where_they_lie(spark, feed):
     series = latest_series(feed.unionByName(revised), "city_id")
     assert "Exchange hashpartitioning" not in _plan(series)
     assert sorted((r.row_index, r.avg_temp) for r in series.collect()) == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0), (9, 7.5)]
+
+
+def test_rows_landed_once_stay_where_they_lie(spark, feed):
+    later = feed.where("row_index = 3").withColumns({"ingested_at": F.lit(DAY + dt.timedelta(1)), "avg_temp": F.lit(8.5)})
+    unnumbered = feed.where("row_index = 4").withColumn("row_index", F.lit(None).cast("long"))
+    landed = first_landing(feed.unionByName(later).unionByName(unnumbered).unionByName(unnumbered))
+    assert "Exchange hashpartitioning" not in _plan(landed)
+    assert {r.row_index: r.avg_temp for r in landed.collect()} == {None: 4.0, 0: None, 1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0, 5: 5.0}
+    assert landed.count() == 7
