@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from climstar.functions.times import instant
 from climstar.operators.series import known_cities, latest_series
-from climstar.session import fresh_work_dir
+from climstar.session import fresh_work_dir, stored
 from climstar.sources.versions import Version, VersionedTable
 
 KEY = ["city_id", "dt"]
@@ -72,7 +72,7 @@ class CurrentReadings:
         if not decades:
             return base
         kept = self._stored(base, decades).join(changes, on=KEY, how="left_anti")
-        return self.table.replace_parts(base, kept.unionByName(changes), _decade(), decades)
+        return self.table.replace_parts(base, changes, _decade(), decades, kept=kept)
 
     def withdraw(self, extraction: _dt.datetime, feed: DataFrame, sites: DataFrame) -> DataFrame:
         """Take the extraction landed at ``extraction`` back out, restoring what it had replaced.
@@ -84,15 +84,17 @@ class CurrentReadings:
         """
         base = self.table.current()
         faulty = F.col("ingested_at") == instant(extraction)
-        lost = self._stored(base).where(faulty)
-        others = known_cities(feed.where(~faulty), sites).join(lost.select(*KEY), on=KEY, how="left_semi")
+        # One extraction's readings and what it had replaced are few: stored, so that
+        # Spark knows it and neither the table nor the feed is moved to compare them.
+        lost = stored(self._stored(base).where(faulty), "withdrawn")
+        others = stored(known_cities(feed.where(~faulty), sites).join(lost.select(*KEY), on=KEY, how="left_semi"), "replaced")
         new = latest_series(others, "city_id", landing=True)
         both = lost.select(*KEY, *[F.col(c).alias(f"old_{c}") for c in COLUMNS[2:]]).join(new, on=KEY, how="left")
         changes, decades = self._staged(both, "withdrawn-readings")
         if decades:
             restored = changes.where("row_index is not null").select(*COLUMNS, "ingested_at")
             kept = self._stored(base, decades).where(~faulty)
-            self.table.replace_parts(base, kept.unionByName(restored), _decade(), decades)
+            self.table.replace_parts(base, restored, _decade(), decades, kept=kept)
         same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in COLUMNS[2:]]
         return changes.where(~(same[0] & same[1] & same[2])).select(
             *KEY, "old_row_index", F.col("old_avg_temp").alias("old_temp"),

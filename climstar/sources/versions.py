@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from climstar.session import COMPRESSION
 from climstar.sources.files import list_names, publish_text, read_text, remove_own_folder
 
 _WHOLE = ""  # the name of the only part of a table that is not divided
@@ -86,16 +87,20 @@ class VersionedTable:
                 return stored
 
     def replace_parts(self, base: Version | None, rows: DataFrame, part: Column, touched: list[str] | None,
-                      notes: dict | None = None) -> Version:
+                      notes: dict | None = None, kept: DataFrame | None = None) -> Version:
         """Make ``rows`` the content of the parts ``touched`` (None: of all) and keep all other parts as they are.
 
         ``part`` gives the part of a row, never null; ``base`` is the version that
         ``rows`` were worked out from.  A touched part without rows disappears.
+        ``kept`` are further rows of the touched parts, read from ``base``: they lie by
+        part already and are written again from where they lie.
         """
         folder = self._new_folder()
         # Brings the rows of a part together in files of a fair size, however many rows it has.
-        (rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part")
-         .parquet(f"{self.root}/{folder}"))
+        placed = rows.withColumn("part", part).hint("rebalance", "part")
+        if kept is not None:
+            placed = placed.unionByName(kept.withColumn("part", part))
+        placed.write.partitionBy("part").parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         written = {n.removeprefix("part=") for n in list_names(self.spark, f"{self.root}/{folder}") if n.startswith("part=")}
         if touched is not None and not written <= set(touched):
             raise ValueError(f"rows for parts that were not to change: {sorted(written - set(touched))}")

@@ -13,6 +13,7 @@ from climstar.plans.cleaning import clean_city_readings
 from climstar.plans.models import anomaly_model
 from climstar.plans.rejects import split_staged
 from climstar.sources.csv import read_csv_inferred, write_csv
+from climstar.sources.versions import VersionedTable
 
 DAY = dt.datetime(2020, 1, 1)
 
@@ -104,3 +105,12 @@ def test_rows_landed_once_stay_where_they_lie(spark, feed):
     assert "Exchange hashpartitioning" not in _plan(landed)
     assert {r.row_index: r.avg_temp for r in landed.collect()} == {None: 4.0, 0: None, 1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0, 5: 5.0}
     assert landed.count() == 7
+
+
+def test_rows_that_lie_by_part_already_are_written_again_without_moving(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    part = (F.col("id") % 3).cast("string")
+    first = table.replace_parts(None, spark.range(9), part, None)
+    kept = table.read(first, ["1"]).where("id <> 4")
+    second = table.replace_parts(first, spark.range(10, 11), part, ["1"], kept=kept)
+    assert sorted(r.id for r in table.read(second).collect()) == [0, 1, 2, 3, 5, 6, 7, 8, 10]
