@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from climstar.operators.keys import dense_index
 from climstar.operators.series import first_landing, latest_series
 from climstar.plans.cleaning import clean_city_readings
+from climstar.plans.geo import neighbour_gap_fill
 from climstar.plans.models import anomaly_model
 from climstar.plans.rejects import split_staged
 from climstar.sources.csv import read_csv_inferred, write_csv
@@ -114,3 +115,12 @@ def test_rows_that_lie_by_part_already_are_written_again_without_moving(spark, t
     kept = table.read(first, ["1"]).where("id <> 4")
     second = table.replace_parts(first, spark.range(10, 11), part, ["1"], kept=kept)
     assert sorted(r.id for r in table.read(second).collect()) == [0, 1, 2, 3, 5, 6, 7, 8, 10]
+
+
+def test_missing_months_are_found_once_for_sums_and_cities(spark):
+    months = [(c, dt.datetime(1990, m, 1), 10.0 + c) for c in (1, 2) for m in (1, 2, 3) if (c, m) != (1, 2)]
+    series = spark.createDataFrame(months, "city_id long, dt timestamp_ntz, avg_temp double")
+    sites = spark.createDataFrame([(1, "10.0N", "20.0E"), (2, "10.1N", "20.0E")], "city_id long, latitude string, longitude string")
+    filled = neighbour_gap_fill(series, sites)
+    assert "sequence" not in _plan(filled)
+    assert [(r.city_id, r.dt.month, r.donors, round(r.filled_temp, 9)) for r in filled.collect()] == [(1, 2, 1, 12.0)]
