@@ -174,7 +174,8 @@ def reconcile_file_with_feed(obs: DataFrame, city_temps: DataFrame, city_sites:
     feed_side = (latest_city_series(city_temps, city_sites).join(names, on="city_id", how="inner")
                  .select("city", "country", "dt", no_value.alias("file_temp"), no_rank.alias("file_rank"),
                          F.col("avg_temp").alias("feed_temp"), F.col("row_index").alias("feed_rank")))
-    months = (file_side.unionByName(feed_side).groupBy("city", "country", "dt")
+    # A month has a row or two, so combining them before they are dealt out would hold nearly every row.
+    months = (file_side.unionByName(feed_side).repartition("city", "country", "dt").groupBy("city", "country", "dt")
               .agg(F.max_by("file_temp", "file_rank").alias("file"),
                    F.max_by("feed_temp", "feed_rank").alias("feed")))
     file, feed = F.col("file"), F.col("feed")

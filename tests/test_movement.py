@@ -13,6 +13,7 @@ from climstar.plans.cleaning import clean_city_readings
 from climstar.plans.geo import neighbour_gap_fill
 from climstar.plans.models import anomaly_model
 from climstar.plans.rejects import split_staged
+from climstar.plans.revisions import reconcile_file_with_feed
 from climstar.sources.csv import read_csv_inferred, write_csv
 from climstar.sources.versions import VersionedTable
 
@@ -124,3 +125,14 @@ def test_missing_months_are_found_once_for_sums_and_cities(spark):
     filled = neighbour_gap_fill(series, sites)
     assert "sequence" not in _plan(filled)
     assert [(r.city_id, r.dt.month, r.donors, round(r.filled_temp, 9)) for r in filled.collect()] == [(1, 2, 1, 12.0)]
+
+
+def test_months_of_file_and_feed_are_dealt_out_before_they_are_compared(spark, feed):
+    lines = spark.createDataFrame([(1, "1900-02-01", "1.5", "0.1", "Town", "Land", "1.0N", "1.0E")],
+                                  "line_no long, dt string, avg_temp string, avg_temp_unc string, city string, "
+                                  "country string, latitude string, longitude string")
+    sites = spark.createDataFrame([(1, "Town", "Land")], "city_id long, city string, country string")
+    report = reconcile_file_with_feed(lines, feed, sites)
+    dealt = [part for part in _plan(report).split("Exchange") if part.startswith(" hashpartitioning(city") and ", dt" in part[:80]]
+    assert len(dealt) == 1 and "Aggregate" not in dealt[0]
+    assert [(r.file_only, r.feed_only, r.on_both, r.differing) for r in report.collect()] == [(0, 2, 1, 1)]
