@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from climstar.functions.times import instant, mark_literal, utc_aware
 from climstar.operators.cleaning import fill_null_constant, impute_group_mean, round_measures
 from climstar.operators.keys import resume_keys
-from climstar.operators.series import one_per_row_index
+from climstar.operators.series import first_landing, one_per_row_index
 from climstar.plans.cleaning import GLOBAL_COLUMNS
 from climstar.sources.files import exists, write_partition
 
@@ -209,8 +209,8 @@ def clean_feed_by_batches(feed: DataFrame, root: str) -> DataFrame:
     marks = F.broadcast(spark.read.parquet(f"{root}/marks").select("ingested_at", "previous_mark"))
     above = F.col("previous_mark").isNull() | (F.col("row_index") > F.col("previous_mark"))
     batch = (feed.join(marks, on="ingested_at", how="inner").where(above & F.col("city_id").isNotNull())
-             .select("row_index", "city_id", "dt", "avg_temp", "avg_temp_unc", F.col("ingested_at").alias("batch_at"))
-             .dropDuplicates(["row_index"]))
+             .select("row_index", "city_id", "dt", "avg_temp", "avg_temp_unc", F.col("ingested_at").alias("batch_at")))
+    batch = first_landing(batch, time_col="batch_at")
     batch = fill_null_constant(batch, ["avg_temp_unc"], 0.0)
     batch = impute_group_mean(batch, ["batch_at", "city_id"], "avg_temp")
     batch = round_measures(batch, ["avg_temp", "avg_temp_unc"])

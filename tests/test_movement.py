@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from climstar.operators.keys import dense_index
 from climstar.operators.series import first_landing, latest_series
+from climstar.plans import incremental
 from climstar.plans.cleaning import clean_city_readings
 from climstar.plans.geo import neighbour_gap_fill
 from climstar.plans.models import anomaly_model
@@ -136,3 +137,17 @@ def test_months_of_file_and_feed_are_dealt_out_before_they_are_compared(spark, f
     dealt = [part for part in _plan(report).split("Exchange") if part.startswith(" hashpartitioning(city") and ", dt" in part[:80]]
     assert len(dealt) == 1 and "Aggregate" not in dealt[0]
     assert [(r.file_only, r.feed_only, r.on_both, r.differing) for r in report.collect()] == [(0, 2, 1, 1)]
+
+
+def _filled_rows(monkeypatch, module) -> list:
+    """The rows that ``module`` hands to the step that fills in means."""
+    seen, fill = [], module.impute_group_mean
+    monkeypatch.setattr(module, "impute_group_mean", lambda df, *args: seen.append(df) or fill(df, *args))
+    return seen
+
+
+def test_extractions_are_cleaned_where_they_lie(feed, tmp_path, monkeypatch):
+    seen = _filled_rows(monkeypatch, incremental)
+    clean = incremental.clean_feed_by_batches(feed, str(tmp_path))
+    assert "Exchange hashpartitioning" not in _plan(seen[0])
+    assert {r.row_index: r.avg_temp for r in clean.collect()} == {0: 3.0, 1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0, 5: 5.0}
