@@ -216,8 +216,8 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     reached = F.broadcast(extraction_marks(batch).select(
         "ingested_at", F.greatest("previous_mark", F.lit(low).cast("long")).alias("mark")))
     rows = (batch.join(reached, on="ingested_at").where("mark is null or row_index > mark").drop("mark")
-            .withColumnRenamed("ingested_at", "batch_at")
-            .dropDuplicates(["row_index"]).where(F.col("city_id").isNotNull()))
+            .withColumnRenamed("ingested_at", "batch_at"))
+    rows = first_landing(rows, time_col="batch_at").where(F.col("city_id").isNotNull())
     rows = fill_null_constant(rows, ["avg_temp_unc"], 0.0)
     rows = impute_group_mean(rows, ["batch_at", "city_id"], "avg_temp")
     rows = round_measures(rows, ["avg_temp", "avg_temp_unc"])

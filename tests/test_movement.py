@@ -17,6 +17,7 @@ from climstar.plans.rejects import split_staged
 from climstar.plans.revisions import reconcile_file_with_feed
 from climstar.sources.csv import read_csv_inferred, write_csv
 from climstar.sources.versions import VersionedTable
+from climstar.streaming import city_feed
 
 DAY = dt.datetime(2020, 1, 1)
 
@@ -151,3 +152,10 @@ def test_extractions_are_cleaned_where_they_lie(feed, tmp_path, monkeypatch):
     clean = incremental.clean_feed_by_batches(feed, str(tmp_path))
     assert "Exchange hashpartitioning" not in _plan(seen[0])
     assert {r.row_index: r.avg_temp for r in clean.collect()} == {0: 3.0, 1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0, 5: 5.0}
+
+
+def test_a_micro_batch_is_cleaned_where_it_lies(spark, feed, tmp_path, monkeypatch):
+    seen = _filled_rows(monkeypatch, city_feed)
+    city_feed.clean_batch(spark, feed, 0, str(tmp_path))
+    assert "hashpartitioning(row_index" not in _plan(seen[0])
+    assert city_feed.read_clean(spark, str(tmp_path)).count() == 6
