@@ -11,7 +11,7 @@ from __future__ import annotations
 from decimal import Decimal
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climstar.functions.numeric import (exact_mean, is_usable, nan_aware_mean,
@@ -26,7 +26,18 @@ def fill_null_constant(df: DataFrame, cols: Iterable[str], value: float = 0.0) -
 
 def round_measures(df: DataFrame, cols: Iterable[str], scale: int = 3) -> DataFrame:
     """Round every measure in ``cols``; halves go away from zero."""
-    return df.withColumns({c: F.round(F.col(c), scale) for c in cols})
+    kinds = dict(df.dtypes)
+
+    def rounded(name: str) -> Column:
+        value, unit = F.col(name), 10.0 ** scale
+        if kinds[name] != "double":
+            return F.round(value, scale)
+        # Rounding a double goes through its decimal text.  Most readings arrive with
+        # no more decimals than are kept, which plain arithmetic can tell.
+        short = (F.rint(value * unit) / unit == value) & (F.abs(value) * unit < 1e12) & (value != 0)
+        return F.when(short, value).otherwise(F.round(value, scale))
+
+    return df.withColumns({c: rounded(c) for c in cols})
 
 
 def group_mean(df: DataFrame, keys: list[str], col: str, name: str = "group_mean") -> DataFrame:

@@ -21,7 +21,7 @@ import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from climstar.operators.keys import dense_index
 from climstar.plans import cleaning, star
 from climstar.plans.incremental import (KeyStore, LandingArea, extract_after_date,
                                         extract_after_key)
-from climstar.session import COMPRESSION, stored
+from climstar.session import COMPRESSION, stored, together
 from climstar.sources.csv import read_staged
 from climstar.sources.files import exists, list_names, publish_text, write_partition
 
@@ -101,11 +101,17 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, load_id: int) -> None:
         """Append ``df`` as load ``load_id`` (replacing a failed attempt of it)."""
         bound = self._bound(name, df).withColumn("load_id", F.lit(load_id).cast("bigint"))
+        with self._replacing_one_load():
+            bound.write.insertInto(self.table(name), overwrite=True)
+
+    @contextmanager
+    def _replacing_one_load(self) -> Iterator[None]:
+        """Within the block, an insert replaces only the partitions that it writes."""
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
         try:
-            bound.write.insertInto(self.table(name), overwrite=True)
+            yield
         finally:
             self.spark.conf.set(key, previous)
 
@@ -128,12 +134,11 @@ class Warehouse:
 
 
     def load(self, tables: dict[str, DataFrame], load_id: int) -> None:
-        """Load the given tables in warehouse order: snapshots are replaced,
+        """Load the given tables, all at the same time: snapshots are replaced,
         details appended, and fact rows appended with identity keys."""
         self.declare()
-        for name in WAREHOUSE_TABLES:
-            if name not in tables:
-                continue
+
+        def load_one(name: str) -> None:
             if name in SNAPSHOT_TABLES:
                 self.replace(name, tables[name])
             elif name == "temperature_fact":
@@ -141,6 +146,10 @@ class Warehouse:
             else:
                 self.append(name, tables[name], load_id)
 
+        # The setting belongs to the session, so it is held until the last of the tables is written.
+        with self._replacing_one_load():
+            together(self.spark, *[partial(load_one, name) for name in WAREHOUSE_TABLES if name in tables])
+
 
 def name_countries(keys: DataFrame, country_names: DataFrame) -> DataFrame:
     """country, country_id, display_name: every known country with its present
@@ -305,13 +314,15 @@ def _refresh(spark: SparkSession, sources: SourceTables, root: str, state: Refre
     country_area = LandingArea(spark, f"{landing}/country_temps", "row_index")
     global_area = LandingArea(spark, f"{landing}/global_temps", "dt", time_cursor=True)
     if "land" not in complete:
-        write_partition(sources.city_sites, f"{landing}/city_sites", "run_id", run_id)
-        city_area.land(extract_after_key(sources.city_temps, "row_index", city_low, run_at),
-                       batch_id=run_id, landed_at=run_at)
-        country_area.land(extract_after_key(sources.country_temps, "row_index", country_low, run_at),
-                          batch_id=run_id, landed_at=run_at)
-        global_area.land(extract_after_date(sources.global_temps, global_low, run_at),
-                         batch_id=run_id, landed_at=run_at)
+        together(
+            spark,
+            lambda: write_partition(sources.city_sites, f"{landing}/city_sites", "run_id", run_id),
+            lambda: city_area.land(extract_after_key(sources.city_temps, "row_index", city_low, run_at),
+                                   batch_id=run_id, landed_at=run_at),
+            lambda: country_area.land(extract_after_key(sources.country_temps, "row_index", country_low, run_at),
+                                      batch_id=run_id, landed_at=run_at),
+            lambda: global_area.land(extract_after_date(sources.global_temps, global_low, run_at),
+                                     batch_id=run_id, landed_at=run_at))
     city_high, country_high, global_high = (area.last_mark(before=run_id + 1)[1]
                                             for area in (city_area, country_area, global_area))
     checkpoint("land")
@@ -324,13 +335,17 @@ def _refresh(spark: SparkSession, sources: SourceTables, root: str, state: Refre
         country_batch = spark.read.parquet(f"{country_area.data_path}/batch_id={run_id}")
         global_batch = spark.read.parquet(f"{global_area.data_path}/batch_id={run_id}")
         outputs = {
-            "city_sites": cleaning.clean_city_sites(sites),
-            "city_temps": cleaning.clean_city_readings(city_batch, city_low, city_high, landed_once=True),
-            "country_temps": cleaning.clean_country_readings(country_batch, country_low, country_high, landed_once=True),
-            "global_temps": cleaning.clean_global_readings(global_batch, global_low, global_high),
+            "city_sites": lambda: cleaning.clean_city_sites(sites),
+            "city_temps": lambda: cleaning.clean_city_readings(city_batch, city_low, city_high, landed_once=True),
+            "country_temps": lambda: cleaning.clean_country_readings(country_batch, country_low, country_high,
+                                                                     landed_once=True),
+            "global_temps": lambda: cleaning.clean_global_readings(global_batch, global_low, global_high),
         }
-        for name, df in outputs.items():
-            write_partition(df, f"{stage}/{name}", "run_id", run_id)
+
+        def clean_one(name: str) -> None:
+            write_partition(outputs[name](), f"{stage}/{name}", "run_id", run_id)
+
+        together(spark, *[partial(clean_one, name) for name in outputs])
     clean = {name: spark.read.parquet(f"{stage}/{name}/run_id={run_id}")
              for name in ("city_sites", "city_temps", "country_temps", "global_temps")}
     checkpoint("clean")
@@ -350,9 +365,11 @@ def _refresh(spark: SparkSession, sources: SourceTables, root: str, state: Refre
     else:
         # The details feed their own tables and the fact.  Those of the cities are the
         # clean rows with a country id each, so they are not stored once more.
-        country_rows = stored(star.country_detail_rows(clean["country_temps"], keys), "country-rows")
-        city_rows = star.city_detail_rows(clean["city_temps"], clean["city_sites"], keys)
-        global_rows = star.global_detail_rows(clean["global_temps"], next_global)
+        country_rows, city_rows, global_rows = together(
+            spark,
+            lambda: stored(star.country_detail_rows(clean["country_temps"], keys), "country-rows"),
+            lambda: star.city_detail_rows(clean["city_temps"], clean["city_sites"], keys),
+            lambda: star.global_detail_rows(clean["global_temps"], next_global))
         warehouse.load({
             "country_dimension": name_countries(keys, sources.country_names),
             "city_dimension": star.build_city_dimension(clean["city_sites"]),

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from pyspark.sql import functions as F
 
+from climstar.operators.cleaning import round_measures
 from climstar.operators.geo import pairs_within
 from climstar.operators.keys import dense_index
 from climstar.plans.geo import city_neighbour_components, connected_components, district_links, neighbour_gap_fill
@@ -129,3 +131,13 @@ def test_districts_link_like_all_pairs_but_in_bounded_number(spark):
     assert {frozenset(p) for p in found} == {frozenset((home[i], home[j])) for i, j in near if home[i] != home[j]}
     assert all(_haversine(at[i], at[j]) <= 300 for i in home for j in range(i) if home[i] == home[j])
     assert len(near) > 70_000 and len(found) < 600
+
+
+def test_measures_with_few_decimals_are_rounded_like_all_others(spark):
+    values = [0.0, -0.0, 0.0005, -0.0005, 0.1235, 1.0005, 2.675, -7.1, 21.058, 1e9 + 0.0625, 123456789.123, 4e15 + 0.5, 1e300]
+    values += [k / 1000 for k in range(-40000, 40000, 7)] + [k / 10000 for k in range(-40000, 40000, 7)]
+    found = round_measures(spark.createDataFrame([(v,) for v in values], "v double"), ["v"]).collect()
+    assert [repr(r.v) for r in found] == [
+        repr(float(Decimal(repr(v)).quantize(Decimal("0.001"), ROUND_HALF_UP, Context(400))) + 0.0) for v in values]
+    odd = spark.createDataFrame([(float("nan"), 1), (float("inf"), 2), (None, 3)], "v double, n int")
+    assert [(str(r.v), r.n) for r in round_measures(odd, ["v", "n"]).collect()] == [("nan", 1), ("inf", 2), ("None", 3)]

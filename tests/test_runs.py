@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,24 @@ def test_a_restarted_run_goes_on_after_its_last_complete_step(spark, data_root,
         assert [m.pop("committed_at") for m in marks] and marks[0] == marks[1]
 
 
+def test_tables_are_loaded_at_the_same_time(spark, tmp_path, monkeypatch):
+    all_started = Barrier(3, timeout=60)
+    for step in ("append", "replace"):
+        write = getattr(Warehouse, step)
+        monkeypatch.setattr(Warehouse, step, lambda self, *args, write=write: (all_started.wait(), write(self, *args)))
+    warehouse = Warehouse(spark, f"{tmp_path}/wh")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    tables = {"city_dimension": spark.createDataFrame([("Town", "1.0", "1.0", 1)], "city string, latitude string, longitude string, city_id long"),
+              "country_detail": spark.createDataFrame([(5, 1.5, 0.1, 7)], "country_detail_id long, avg_temp double, "
+                                                                          "avg_temp_unc double, country_id long"),
+              "city_detail": spark.createDataFrame([(1, 6, 2.5, 0.1, 7)], "city_id long, city_detail_id long, avg_temp double, "
+                                                                          "avg_temp_unc double, country_id long")}
+    for load_id in (0, 1, 1):  # the last load is repeated and replaces only itself
+        warehouse.load(tables, load_id)
+    assert [warehouse.read(name).count() for name in tables] == [1, 2, 2]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+
+
 def test_a_run_reads_only_its_own_extraction(spark, data_root):
     for batch in extraction_runs(sources(spark, data_root)):
         plan = batch.city_temps._jdf.queryExecution().executedPlan().toString()
