@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climstar.operators.keys import dense_index
+from climstar.operators.series import split_by_key
 from climstar.plans.warehouse import MOST_BYTES, NEVER_NULL, ROW_IDS, WAREHOUSE_TABLES, Warehouse
 from climstar.session import stored
 from climstar.sources.csv import read_staged
@@ -44,16 +45,16 @@ def split_staged(staged: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     smallest display name (NULL first) is loaded, of equal ones the first staged.
     """
     columns = [c for c, _ in WAREHOUSE_TABLES[name] if c != "temp_id"]
-    checked = dense_index(staged.select(*columns, _faults(name).alias("faults")), [], "line")
-    good, bad = checked.where(F.size("faults") == 0), checked.where(F.size("faults") > 0)
+    # Whether a row is faulty is stored beside its faults, so that the scan for the rows to set
+    # aside skips every stretch of the table that has none.
+    marked = staged.select(*columns, _faults(name).alias("faults")).withColumn("faulty", F.size("faults") > 0)
+    checked = dense_index(marked, [], "line", read_often=True)
+    good, bad = checked.where(~F.col("faulty")), checked.where("faulty")
     row_id = ROW_IDS.get(name)
     if row_id:
         order = F.struct(*[F.col(c) for c in columns if c == "display_name"], "line")
-        # Few ids repeat.  An id whose hash occurs once does not, so only hashes of all rows
-        # are moved, and only the rows of the others are compared.
-        hashed = good.withColumn("hash", F.xxhash64(row_id))
-        often = stored(hashed.groupBy("hash").count().where("count > 1").select("hash"), "repeated-ids")
-        suspects = hashed.join(often, on="hash", how="left_semi").drop("hash")
+        # Few ids repeat, so only rows whose neighbouring ids are not all different are compared.
+        _, suspects = split_by_key(good, F.col(row_id).try_cast("long"))
         first = suspects.groupBy(row_id).agg(F.min(order)["line"].alias("kept"))
         repeat = F.array(F.struct(F.lit(row_id).alias("column_name"), F.lit("repeated").alias("reason"),
                                   F.col(row_id).alias("value")))

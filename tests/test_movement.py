@@ -60,6 +60,20 @@ def test_rows_without_fault_are_not_moved_to_find_repeated_ids(spark):
     assert [(r.row_id, r.reason) for r in bad.collect()] == [(1, "repeated")]
 
 
+def test_checked_rows_are_counted_once_and_the_scan_skips_to_faulty_ones(spark):
+    # Made-up rows; ids are compared as they are written.
+    rows = [("7", "a"), ("07", "b"), ("8", "c"), ("8", "c"), ("8", "b"), (None, "d"), ("9", None), ("9", "")]
+    staged = spark.createDataFrame([("x", *r) for r in rows], "country string, country_id string, display_name string")
+    good, bad = split_staged(staged.coalesce(1), "country_dimension")
+    assert "Aggregate" not in _plan(good)
+    assert "EqualTo(faulty,true)" in _plan(bad)
+    assert {(r.country_id, r.display_name) for r in good.collect()} == {("7", "a"), ("07", "b"), ("8", "b"), ("9", None)}
+    assert sorted((r.row_id or 0, r.reason) for r in bad.collect()) == [
+        (0, "null"), (8, "repeated"), (8, "repeated"), (9, "repeated")]
+    nothing = split_staged(staged.limit(0), "country_dimension")
+    assert [part.count() for part in nothing] == [0, 0]
+
+
 def test_a_landed_batch_is_cleaned_without_another_copy(feed):
     batch = feed.dropDuplicates(["row_index"])
     clean = clean_city_readings(batch, landed_once=True)
