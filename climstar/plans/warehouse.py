load_staged_tables: decode fields once and count ids in one scan

Symptom: load_staged_tables decoded every staged field several times, and read each loaded table once per column to audit it.
Evidence: the plan repeated the change of encoding for every use of a field, and ten scans of the two largest tables counted their columns, moving nearly every id to find how many differ.
Fix: decode a staged field in a step of its own, and only if it has more than ASCII characters; count all whole-number columns of a table in one scan, 64 neighbouring values together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3339 -> 2269 s, shuffle 3.11 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 77 -> 26 s, peak JVM execution memory of a task 705 -> 373 MB; at 6 GB of input CPU 17160 -> 12248 s, shuffle 18.47 -> 13.48 GB, spill 24.92 -> 3.67 GB, read 28.02 -> 28.01 GB, longest task 129 -> 74 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 2363 -> 2296 s, shuffle 3.06 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 705 -> 373 MB.

@@ -182,14 +182,27 @@ def load_staged_tables(warehouse: Warehouse, paths: dict[str, str], load_id: int
 def audit_columns(table: DataFrame, name: str) -> DataFrame:
     """table_name, column_name, rows, non_null and distinct_values of each column.
 
-    Each column is counted on its own, so only its values are read and moved;
-    counting all columns together would repeat every row once per column.
+    Whole numbers are counted in one scan, 64 neighbouring values together: ids
+    lie about in order, so few counts are moved.  Any other column is counted on
+    its own, so only its values are read, held and moved at a time.
     """
+    whole = [c for c, kind in table.dtypes if kind == "bigint"]
+    value = F.col("value")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+    near = (table.unpivot([], whole, "column_name", "value").groupBy("column_name", F.shiftright(value, 6).alias("near"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(value).alias("non_null"),
+                 F.bit_count(F.bit_or(bit)).alias("distinct_values")))
+    counts = near.groupBy("column_name").agg(*[F.sum(c).alias(c) for c in ("rows", "non_null", "distinct_values")])
+    # An empty table has no counts, but a row for each column.
+    named = table.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, whole))).alias("column_name"))
+    ids = named.join(counts, on="column_name", how="left").na.fill(0).select(F.lit(name).alias("table_name"), "*")
+
     def audit(column: str) -> DataFrame:
         return table.select(column).agg(F.count(F.lit(1)).alias("rows"), F.count(column).alias("non_null"),
                                         F.count_distinct(column).alias("distinct_values"))
-    audits = [audit(c).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*") for c in table.columns]
-    return reduce(DataFrame.unionByName, audits)
+    audits = [audit(c).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*")
+              for c in table.columns if c not in whole]
+    return reduce(DataFrame.unionByName, audits, ids)
 
 
 # ---------------------------------------------------------------- refresh run

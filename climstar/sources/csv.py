@@ -9,7 +9,7 @@ see different rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,8 +94,16 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.options(**STAGED_FORMAT).option("multiLine", "true")
            .option("encoding", "ISO-8859-1").csv(path))
-    fields = []
-    for name in raw.columns:
-        c = replace_invalid_utf8(F.encode(F.col(f"`{name}`"), "ISO-8859-1").cast("string"))
-        fields.append(F.when(c.startswith("\\"), F.substring(c, F.lit(2), F.length(c))).otherwise(c).alias(name))
-    return raw.select(*fields)
+
+    def decoded(c: Column) -> Column:
+        # Text of ASCII characters alone is the same in both encodings, which its lengths tell.
+        return F.when(F.octet_length(c) == F.char_length(c), c).otherwise(
+            replace_invalid_utf8(F.encode(c, "ISO-8859-1").cast("string")))
+
+    def unmarked(c: Column) -> Column:
+        return F.when(c.startswith("\\"), F.substring(c, F.lit(2), F.length(c))).otherwise(c)
+
+    # Two steps, so that a field is decoded once and not for each use of its text.
+    for step in (decoded, unmarked):
+        raw = raw.select(*[step(F.col(f"`{name}`")).alias(name) for name in raw.columns])
+    return raw

@@ -15,7 +15,8 @@ from climstar.plans.geo import neighbour_gap_fill
 from climstar.plans.models import anomaly_model
 from climstar.plans.rejects import split_staged
 from climstar.plans.revisions import reconcile_file_with_feed
-from climstar.sources.csv import read_csv_inferred, write_csv
+from climstar.plans.warehouse import audit_columns
+from climstar.sources.csv import read_csv_inferred, read_staged, stage_table, write_csv
 from climstar.sources.versions import VersionedTable
 from climstar.streaming import city_feed
 
@@ -74,6 +75,26 @@ def test_checked_rows_are_counted_once_and_the_scan_skips_to_faulty_ones(spark):
     assert [part.count() for part in nothing] == [0, 0]
 
 
+def test_loaded_ids_are_counted_in_one_scan(spark, tmp_path):
+    rows = [(-1, 0.0, 5), (-64, -0.0, 5), (63, float("nan"), None), (64, float("nan"), None), (64, None, None)]
+    spark.createDataFrame(rows, "id long, value double, other long").write.parquet(f"{tmp_path}/loaded")
+    table = spark.read.parquet(f"{tmp_path}/loaded")
+    audit = audit_columns(table, "loaded")
+    assert _plan(audit).count("FileScan parquet") == 2
+    assert sorted(map(tuple, audit.collect())) == [
+        ("loaded", "id", 5, 5, 4), ("loaded", "other", 5, 2, 1), ("loaded", "value", 5, 4, 2)]
+    assert {tuple(r)[2:] for r in audit_columns(table.limit(0), "loaded").collect()} == {(0, 0, 0)}
+
+
+def test_staged_fields_are_decoded_once(spark, tmp_path):
+    # Made-up texts.
+    names = ["plain", "", None, "\\N", "\\é", "Århus, \"x\"\n", " "]
+    stage_table(spark.createDataFrame([(n,) for n in names], "name string"), f"{tmp_path}/staged")
+    staged = read_staged(spark, f"{tmp_path}/staged")
+    assert not [line for line in _plan(staged).split("\n") if "substring" in line and "ISO-8859-1" in line]
+    assert sorted(r.name or str(r.name) for r in staged.collect()) == sorted(n or str(n) for n in names)
+
+
 def test_a_landed_batch_is_cleaned_without_another_copy(feed):
     batch = feed.dropDuplicates(["row_index"])
     clean = clean_city_readings(batch, landed_once=True)
