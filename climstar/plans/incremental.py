@@ -19,6 +19,7 @@ from climstar.operators.cleaning import fill_null_constant, impute_group_mean, r
 from climstar.operators.keys import resume_keys
 from climstar.operators.series import first_landing, one_per_row_index
 from climstar.plans.cleaning import GLOBAL_COLUMNS
+from climstar.session import stored
 from climstar.sources.files import exists, write_partition
 
 MARK_SCHEMA_LONG = "batch_id long, high_mark long, previous_mark long, landed_at timestamp"
@@ -31,7 +32,8 @@ def extract_after_key(source: DataFrame, cursor: str, mark, run_at: _dt.datetime
     filter is pushed to the source scan (Parquet or JDBC)."""
     rows = source
     if mark is not None:
-        rows = rows.where(F.col(cursor) > mark_literal(mark))
+        # Few rows of a large source: store them, so that the steps below do not each search the source.
+        rows = stored(rows.where(F.col(cursor) > mark_literal(mark)), "new-rows")
     cols = rows.columns
     rows = one_per_row_index(rows, cursor)
     return (rows.select(*[c for c in cols if c != "ingested_at"])

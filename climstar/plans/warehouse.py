@@ -33,7 +33,7 @@ from climstar.plans.incremental import (KeyStore, LandingArea, extract_after_dat
                                         extract_after_key)
 from climstar.session import COMPRESSION, stored, together
 from climstar.sources.csv import read_staged
-from climstar.sources.files import exists, list_names, publish_text, write_partition
+from climstar.sources.files import exists, list_names, list_partition_values, publish_text, write_partition
 
 # Warehouse tables in load order, with their columns and types.
 WAREHOUSE_TABLES = {
@@ -122,9 +122,17 @@ class Warehouse:
     def next_temp_id(self, load_id: int) -> int:
         """First free identity key for load ``load_id``: after every stored
         key of earlier loads (a failed attempt of this load is ignored)."""
-        top = (self.read("temperature_fact").where(F.col("load_id") < F.lit(load_id))
-               .agg(F.max("temp_id")).collect()[0][0])
-        return 1 if top is None else int(top) + 1
+        def top(rows: DataFrame) -> int | None:
+            return rows.agg(F.max("temp_id")).collect()[0][0]
+
+        earlier = self.read("temperature_fact").where(F.col("load_id") < F.lit(load_id))
+        loads = [int(n) for n in list_partition_values(self.spark, f"{self.root}/temperature_fact", "load_id")
+                 if n.isdigit() and int(n) < load_id]
+        last = top(earlier.where(F.col("load_id") == max(loads))) if loads else None
+        # The last load nearly always has the highest key; the others are only searched for a
+        # higher one, which the statistics of their files rule out without reading them.
+        higher = top(earlier if last is None else earlier.where(F.col("temp_id") > last))
+        return max((t for t in (last, higher) if t is not None), default=0) + 1
 
     def append_fact(self, fact: DataFrame, load_id: int) -> None:
         """Append fact rows with identity keys continuing after the stored ones."""
@@ -438,12 +446,12 @@ def replay_runs(spark: SparkSession, sources: SourceTables, root: str) -> DataFr
                "country_rows": wh.read("country_detail"), "city_rows": wh.read("city_detail"),
                "global_rows": wh.read("global_detail"), "fact_rows": wh.read("temperature_fact")}
     for name, table in counted.items():
-        added = table.groupBy(F.col("load_id").cast("long").alias("load_id")).agg(F.count(F.lit(1)).alias(name))
+        top = [F.max("temp_id").alias("top")] if name == "fact_rows" else []
+        added = table.groupBy(F.col("load_id").cast("long").alias("load_id")).agg(F.count(F.lit(1)).alias(name), *top)
         report = report.join(added, on="load_id", how="left")
-    top = wh.read("temperature_fact").groupBy("load_id").agg(F.max("temp_id").alias("top"))
     # One row per run, so the single window partition stays small.
     so_far = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, 0)
-    return report.join(top, on="load_id", how="left").select(
+    return report.select(
         (F.col("load_id") + 1).cast("int").alias("run"),
         *[F.coalesce(name, F.lit(0)).alias(name) for name in counted],
         F.max("top").over(so_far).alias("last_temp_id"))

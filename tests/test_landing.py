@@ -10,6 +10,7 @@ import pytest
 
 from climstar.functions.parsing import date_is_valid, measure_is_valid
 from climstar.plans.incremental import LandingArea, extract_after_date, extract_after_key
+from climstar.plans.warehouse import Warehouse
 
 RUN_AT = dt.datetime(2020, 1, 2, 3)
 
@@ -55,3 +56,20 @@ def test_marks_and_stamps_do_not_follow_the_local_clock(spark, far_east):
 def test_trailing_line_break_is_invalid(spark):
     row = spark.createDataFrame([("12.5\n", "1901-03-01\n")], "m string, d string")
     assert row.select(measure_is_valid("m"), date_is_valid("d")).first()[:] == (False, False)
+
+
+def test_new_rows_are_taken_from_the_source_once(spark, tmp_path):
+    feed(spark, 1, 9).write.parquet(f"{tmp_path}/source")
+    source = spark.read.parquet(f"{tmp_path}/source")
+    batch = extract_after_key(source.unionByName(source), "row_index", 6, RUN_AT)
+    assert f"{tmp_path}/source" not in "".join(batch.inputFiles())
+    assert batch.count() == batch.where("row_index > 6").select("row_index").distinct().count() > 0
+
+
+def test_keys_of_a_load_follow_the_highest_of_all_earlier_ones(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/wh")
+    fact = spark.range(5).selectExpr("timestamp_ntz'2000-01-01' as dt", "id as country_detail_id",
+                                     "id as global_detail_id", "id as city_detail_id")
+    for load_id, rows in [(0, 2), (2, 1), (1, 5), (3, 0)]:
+        warehouse.load({"temperature_fact": fact.limit(rows)}, load_id)
+    assert [warehouse.next_temp_id(n) for n in range(5)] == [1, 3, 8, 8, 8]
